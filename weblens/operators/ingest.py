@@ -380,3 +380,46 @@ def layout_inventory(resolved: DataFrame) -> DataFrame:
         "records",
         (F.col("anchor").isNull() & F.col("layout").isNotNull()).alias("inherited"),
     )
+
+
+def upload_outcomes(resolved: DataFrame, uploads: DataFrame) -> DataFrame:
+    """One row per upload: files, accepted files, rows it gives, apply order and outcome.
+
+    Uploads are applied in order of their last arrival time (ties by id);
+    an upload giving no row is ``refused``, any other ``replaced``.
+    """
+    manifest = ingest_manifest(resolved, uploads).select("file", "accepted", "rows")
+    per_upload = uploads.join(manifest, "file").groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if("accepted").alias("accepted_files"),
+        F.sum("rows").cast("long").alias("rows"),
+        F.max("uploaded_at").alias("last_uploaded_at"),
+    )
+    order = Window.orderBy("last_uploaded_at", "upload_id")
+    return per_upload.select(
+        "upload_id",
+        F.row_number().over(order).cast("long").alias("seq"),
+        "files",
+        "accepted_files",
+        "rows",
+        F.when(F.col("rows") > 0, F.lit("replaced")).otherwise(F.lit("refused")).alias("outcome"),
+        "last_uploaded_at",
+    )
+
+
+def latest_loaded_upload(outcomes: DataFrame) -> int | None:
+    """The upload a full replacement keeps: latest arrival among uploads giving rows (ties to the larger id)."""
+    best = (
+        outcomes.where(F.col("rows") > 0)
+        .orderBy(F.col("last_uploaded_at").desc(), F.col("upload_id").desc())
+        .select("upload_id")
+        .limit(1)
+        .collect()
+    )
+    return best[0][0] if best else None
+
+
+def load_upload(lines: DataFrame, uploads: DataFrame, upload_id: int, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Typed rows of one upload alone, ids restarting at 1."""
+    mine = uploads.where(F.col("upload_id") == F.lit(upload_id))
+    return ingest_w3c_logs(lines.join(mine.select("file"), "file", "left_semi"), mine, lines_per_chunk)

@@ -122,7 +122,15 @@ class LogStore:
         seq = (cur["seq"] if cur else 0) + 1
         version = version or f"{seq:08d}-{uuid.uuid4().hex[:12]}"
         table = f"{self.version_path(version)}/table"
-        rows.select(*[f.name for f in LOG_SCHEMA.fields]).write.mode("overwrite").partitionBy("log_day").parquet(table)
+        # Rebalance lets adaptive execution split a heavy day over several
+        # writers and merge light days, instead of one task per day.
+        (
+            rows.select(*[f.name for f in LOG_SCHEMA.fields])
+            .hint("rebalance", "log_day")
+            .write.mode("overwrite")
+            .partitionBy("log_day")
+            .parquet(table)
+        )
         if manifest is not None:
             manifest.write.mode("overwrite").parquet(f"{self.version_path(version)}/manifest")
         written = self.spark.read.schema(LOG_SCHEMA).parquet(table).count()
@@ -151,6 +159,7 @@ class LogStore:
         shifted = rows.withColumn("id", F.col("id") + F.lit(top))
         (
             shifted.select(*[f.name for f in LOG_SCHEMA.fields])
+            .hint("rebalance", "log_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("log_day")
