@@ -125,9 +125,18 @@ def extract_field_layouts(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def resolve_layouts(lines: DataFrame, uploads: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def resolve_layouts(
+    lines: DataFrame,
+    uploads: DataFrame,
+    lines_per_chunk: int = LINES_PER_CHUNK,
+    initial_layouts: DataFrame | None = None,
+) -> DataFrame:
     """Every line of the accepted files with the layout in effect for it.
 
+    ``initial_layouts`` (``upload_id, fields``) gives the layout already in
+    effect before these lines, per upload -- used when an upload's files
+    arrive over several streaming batches.
+
     Columns: ``upload_id, uploaded_at, file, chunk, line_no, line, text, kind,
     fields`` (layout in effect, NULL when none), ``anchor`` (line number of
     the latest ``#Fields:`` line earlier in the same file, NULL when the
@@ -158,10 +167,18 @@ def resolve_layouts(lines: DataFrame, uploads: DataFrame, lines_per_chunk: int =
     )
     in_file = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     layout_struct = F.when(F.col("last_fields_line").isNotNull(), F.struct(F.col("chunk_layout").alias("f")))
+    carried = F.last(layout_struct, ignorenulls=True).over(in_upload)
+    if initial_layouts is not None:
+        chunks = chunks.join(
+            F.broadcast(initial_layouts.select("upload_id", F.col("fields").alias("initial_layout"))), "upload_id", "left"
+        )
+        carry_layout = F.when(carried.isNotNull(), carried["f"]).otherwise(F.col("initial_layout"))
+    else:
+        carry_layout = carried["f"]
     carry = chunks.select(
         "file",
         "chunk",
-        F.last(layout_struct, ignorenulls=True).over(in_upload)["f"].alias("carry_layout"),
+        carry_layout.alias("carry_layout"),
         F.last("last_fields_line", ignorenulls=True).over(in_file).alias("carry_anchor"),
     )
 
@@ -423,3 +440,18 @@ def load_upload(lines: DataFrame, uploads: DataFrame, upload_id: int, lines_per_
     """Typed rows of one upload alone, ids restarting at 1."""
     mine = uploads.where(F.col("upload_id") == F.lit(upload_id))
     return ingest_w3c_logs(lines.join(mine.select("file"), "file", "left_semi"), mine, lines_per_chunk)
+
+
+def final_layouts(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``upload_id, fields``: the layout in effect after the last accepted line of each upload.
+
+    Only uploads with a ``#Fields:`` line among ``lines`` appear; reads the
+    layout lines alone, which are few.
+    """
+    fields = (
+        lines.join(text_uploads(uploads), "file")
+        .withColumn("text", line_text())
+        .where(line_kind() == "fields")
+        .select("upload_id", F.struct("uploaded_at", "file", "line_no").alias("at"), field_list().alias("fields"))
+    )
+    return fields.groupBy("upload_id").agg(F.max_by("fields", "at").alias("fields"))
