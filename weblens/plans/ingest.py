@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.operators import ingest as I
+from weblens.plans.sql_common import LOG_TS_SQL
 from weblens.plans.store import LogStore
+from weblens.schema import KNOWN_FIELD_NAMES, W3C_FIELDS
 from weblens.session import fresh_dir
 from weblens.sources.tables import lines_in, logs_in, uploads_in
 
@@ -106,4 +108,126 @@ def scan_log_table(spark: SparkSession, folder: str) -> DataFrame:
     return logs_in(spark, folder)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), used by tests. It resolves layouts with one
+# window per upload over all lines -- fine for checking, not how the jobs run.
+# ---------------------------------------------------------------------------
+
+_WS = "[ \\t\\n\\r\\f\\x0b]+"
+_TEXT = (
+    "regexp_replace(CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END, "
+    "'^[ \\t\\n\\r\\x00\\x0b]+|[ \\t\\n\\r\\x00\\x0b]+$', '', 'g')"
+)
+_KIND = (
+    "CASE WHEN text = '' THEN 'blank' "
+    "WHEN translate(left(text, 8), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') = '#fields:' THEN 'fields' "
+    "WHEN starts_with(text, '#') THEN 'directive' ELSE 'record' END"
+)
+_FIELDS = f"list_filter(regexp_split_to_array(substr(text, 9), '{_WS}'), lambda x: x <> '')"
+_KNOWN = "[" + ", ".join(f"'{n}'" for n in KNOWN_FIELD_NAMES) + "]"
+
+CLASSIFIED_SQL = f"SELECT file, line_no, line, text, {_KIND} AS kind FROM (SELECT *, {_TEXT} AS text FROM log_lines)"
+
+RESOLVED_SQL = f"""
+WITH k AS (
+  SELECT c.*, u.upload_id, u.uploaded_at, CASE WHEN c.kind = 'fields' THEN {_FIELDS} END AS layout
+  FROM ({CLASSIFIED_SQL}) c JOIN uploads u ON c.file = u.file WHERE u.mime_type = 'text/plain'),
+r AS (
+  SELECT *,
+    last_value(CASE WHEN kind = 'fields' THEN struct_pack(f := layout) END IGNORE NULLS) OVER (
+      PARTITION BY upload_id ORDER BY uploaded_at, file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS eff,
+    last_value(CASE WHEN kind = 'fields' THEN line_no END IGNORE NULLS) OVER (
+      PARTITION BY file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS anchor
+  FROM k)
+SELECT *, eff.f AS fields,
+  CASE WHEN kind <> 'record' THEN NULL
+       WHEN eff IS NULL OR len(eff.f) = 0 THEN 'no_layout'
+       WHEN NOT list_has_any(eff.f, {_KNOWN}) THEN 'no_known_field' END AS status
+FROM r
+"""
+
+
+def _token(name: str) -> str:
+    pos = f"list_position(list_reverse(fields), '{name}')"
+    return f"CASE WHEN {pos} IS NOT NULL THEN coalesce(tokens[len(fields) - {pos} + 1], '-') END"
+
+
+MAPPED_SQL = (
+    "SELECT file, line_no, upload_id, uploaded_at, "
+    + ", ".join(f"{_token(name)} AS {col}" for name, col in W3C_FIELDS)
+    + f" FROM (SELECT *, regexp_split_to_array(text, '{_WS}') AS tokens FROM ({RESOLVED_SQL}) "
+    "WHERE kind = 'record' AND status IS NULL)"
+)
+
+_DATE = (
+    "CASE WHEN date_part IS NOT NULL AND time_part IS NOT NULL THEN date_part || ' ' || time_part "
+    "ELSE coalesce(date_part, time_part) END"
+)
+_INT = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+_DURATION = (
+    "CASE WHEN duration IS NULL THEN NULL WHEN regexp_full_match(duration, '[0-9]+(\\.[0-9]+)?') "
+    "THEN CAST(duration AS DOUBLE) ELSE 0.0 END"
+)
+_LOG_DAY = "CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN left(date, 10) END"
+
+CONFORMED_SQL = f"""
+SELECT date, server, method, request, param, {_INT.format(c='port')} AS port, "user", client, agent, referer,
+       {_INT.format(c='status')} AS status, {_INT.format(c='substatus')} AS substatus, win32,
+       {_DURATION} AS duration, {LOG_TS_SQL} AS ts, {_LOG_DAY} AS log_day, file, line_no, upload_id, uploaded_at
+FROM (SELECT *, {_DATE} AS date FROM ({MAPPED_SQL}))
+"""
+
+SCAN_LOG_LINES_SQL = """
+SELECT row_number() OVER (ORDER BY u.uploaded_at NULLS FIRST, u.upload_id NULLS FIRST, l.file, l.line_no) AS seq,
+       l.file, l.line_no, l.line, u.upload_id, u.uploaded_at
+FROM log_lines l LEFT JOIN uploads u ON l.file = u.file
+"""
+FILTER_TEXT_FILES_SQL = (
+    "SELECT file, line_no, line FROM log_lines WHERE file IN (SELECT file FROM uploads WHERE mime_type = 'text/plain')"
+)
+CLASSIFY_LINES_SQL = f"SELECT file, line_no, text, kind FROM ({CLASSIFIED_SQL})"
+EXTRACT_FIELD_LAYOUTS_SQL = f"SELECT file, line_no, {_FIELDS} AS fields FROM ({CLASSIFIED_SQL}) WHERE kind = 'fields'"
+ATTACH_FIELD_LAYOUT_SQL = (
+    f"SELECT file, line_no, text, fields FROM ({RESOLVED_SQL}) "
+    "WHERE kind = 'record' AND fields IS NOT NULL AND len(fields) > 0"
+)
+MAP_LOG_FIELDS_SQL = (
+    "SELECT file, line_no, " + ", ".join(col for _, col in W3C_FIELDS) + f" FROM ({MAPPED_SQL})"
+)
+MERGE_DATE_TIME_SQL = f"SELECT file, line_no, date, ts, log_day FROM ({CONFORMED_SQL})"
+CONFORM_LOG_SCHEMA_SQL = f"""
+SELECT date, server, method, request, param, port, "user", client, agent, referer, status, substatus, win32,
+       duration, ts, log_day, file, line_no FROM ({CONFORMED_SQL})
+"""
+ASSIGN_ROW_IDS_SQL = (
+    f"SELECT file, line_no, row_number() OVER (ORDER BY upload_id, uploaded_at, file, line_no) AS id FROM ({CONFORMED_SQL})"
+)
+INGEST_W3C_LOGS_SQL = f"""
+SELECT row_number() OVER (ORDER BY upload_id, uploaded_at, file, line_no) AS id, date, server, method, request, param,
+       port, "user", client, agent, referer, status, substatus, win32, duration, ts, log_day
+FROM ({CONFORMED_SQL})
+"""
+INGEST_MANIFEST_SQL = f"""
+SELECT u.file, u.upload_id, coalesce(u.mime_type = 'text/plain', FALSE) AS accepted,
+       CASE WHEN u.mime_type = 'text/plain' THEN coalesce(c.rows, 0) ELSE 0 END AS rows,
+       CASE WHEN u.mime_type = 'text/plain' THEN coalesce(c.dropped, 0) ELSE 0 END AS dropped
+FROM uploads u LEFT JOIN (
+  SELECT file, count(*) FILTER (WHERE kind = 'record' AND status IS NULL) AS rows,
+         count(*) FILTER (WHERE status IS NOT NULL) AS dropped
+  FROM ({RESOLVED_SQL}) GROUP BY file) c ON u.file = c.file
+"""
+QUARANTINE_REJECTED_LINES_SQL = f"""
+SELECT file, line_no, line, 'file_not_text' AS reason FROM ({CLASSIFIED_SQL})
+WHERE kind = 'record' AND file NOT IN (SELECT file FROM uploads WHERE mime_type = 'text/plain')
+UNION ALL
+SELECT file, line_no, line, status AS reason FROM ({RESOLVED_SQL}) WHERE status IS NOT NULL
+"""
+LAYOUT_INVENTORY_SQL = f"""
+SELECT file, min(line_no) AS first_line, max(line_no) AS last_line, layout AS fields, count(*) AS records,
+       anchor IS NULL AND layout IS NOT NULL AS inherited
+FROM (SELECT file, line_no, anchor, CASE WHEN len(fields) > 0 THEN fields END AS layout
+      FROM ({RESOLVED_SQL}) WHERE kind = 'record')
+GROUP BY file, anchor, layout
+"""
