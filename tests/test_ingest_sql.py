@@ -20,3 +20,22 @@ def test_matches_sql(spark, sf_mid, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     same_rows(getattr(P, name)(spark, odd_dir), odd_dir, getattr(P, name.upper() + "_SQL"))
+
+
+WRITING = [
+    ("weblens.plans.ingest", "scan_log_table"),
+    ("weblens.plans.storage", "replace_log_table"),
+    ("weblens.plans.storage", "daily_partition_upsert"),
+    ("weblens.plans.storage", "merge_rollup_increment"),
+    ("weblens.plans.storage", "replay_uploads_after_restart"),
+    ("weblens.plans.streams", "stream_minute_rollup"),
+    ("weblens.plans.streams", "stream_ingest_log_lines"),
+]
+
+
+@pytest.mark.parametrize("module,name", WRITING, ids=[w[1] for w in WRITING])
+def test_writing_jobs_match_sql(spark, sf_mid, module, name):
+    import importlib
+
+    mod = importlib.import_module(module)
+    same_rows(getattr(mod, name)(spark, sf_mid), sf_mid, getattr(mod, name.upper() + "_SQL"))

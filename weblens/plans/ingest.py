@@ -231,3 +231,20 @@ FROM (SELECT file, line_no, anchor, CASE WHEN len(fields) > 0 THEN fields END AS
       FROM ({RESOLVED_SQL}) WHERE kind = 'record')
 GROUP BY file, anchor, layout
 """
+
+SCAN_LOG_TABLE_SQL = (
+    f"SELECT *, {LOG_TS_SQL} AS ts, "
+    "CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN left(date, 10) END AS log_day FROM request_log"
+)
+
+# Rows each upload gives on its own, ids restarting at 1 (layouts never cross uploads).
+_LOG_COLS = 'date, server, method, request, param, port, "user", client, agent, referer, status, substatus, win32, duration, ts, log_day'
+LATEST_UPLOAD_ROWS_SQL = f"""
+WITH c AS ({CONFORMED_SQL}),
+per AS (SELECT upload_id, max(uploaded_at) AS last_at FROM uploads GROUP BY upload_id),
+n AS (SELECT upload_id, count(*) AS n FROM c GROUP BY upload_id),
+latest AS (SELECT per.upload_id FROM per JOIN n ON per.upload_id = n.upload_id WHERE n.n > 0
+           ORDER BY per.last_at DESC, per.upload_id DESC LIMIT 1)
+SELECT row_number() OVER (ORDER BY uploaded_at, file, line_no) AS id, {_LOG_COLS}
+FROM c WHERE upload_id = (SELECT upload_id FROM latest)
+"""

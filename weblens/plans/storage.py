@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weblens.operators import ingest as I
 from weblens.operators import rollup as U
+from weblens.plans.ingest import INGEST_MANIFEST_SQL, LATEST_UPLOAD_ROWS_SQL, SCAN_LOG_TABLE_SQL
 from weblens.plans.reports import REQUEST_DRILLDOWN_DAY_SQL, REQUEST_OVERVIEW_SQL, STANDARD_PARAM, STANDARD_REQUEST
 from weblens.plans.sql_common import KEYS_SQL, LOGS_WITH_TS_SQL
 from weblens.plans.store import EmptyLoadError, LogStore
@@ -143,3 +144,31 @@ FROM {LOGS_WITH_TS_SQL} GROUP BY ALL
 # Answers from the rollup must equal the answers from raw rows.
 OVERVIEW_FROM_ROLLUP_SQL = REQUEST_OVERVIEW_SQL
 DRILLDOWN_FROM_ROLLUP_DAY_SQL = REQUEST_DRILLDOWN_DAY_SQL
+
+REPLACE_LOG_TABLE_SQL = LATEST_UPLOAD_ROWS_SQL
+
+DAILY_PARTITION_UPSERT_SQL = f"""
+WITH new AS ({LATEST_UPLOAD_ROWS_SQL}), stored AS ({SCAN_LOG_TABLE_SQL})
+SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.log_day IS NOT DISTINCT FROM s.log_day)
+UNION ALL
+SELECT id + (SELECT max(id) FROM request_log) AS id, date, server, method, request, param, port, "user", client,
+       agent, referer, status, substatus, win32, duration, ts, log_day FROM new
+"""
+
+MERGE_ROLLUP_INCREMENT_SQL = f"""
+SELECT left(date, 13) AS date_hour, strftime(ts, '%Y-%m-%d %H:%M') AS minute, {KEYS_SQL},
+       count(*) AS hits, sum(duration) AS duration_sum, count(duration) AS duration_count
+FROM (SELECT date, ts, {KEYS_SQL}, duration FROM ({SCAN_LOG_TABLE_SQL})
+      UNION ALL SELECT date, ts, {KEYS_SQL}, duration FROM ({LATEST_UPLOAD_ROWS_SQL}))
+GROUP BY ALL
+"""
+
+REPLAY_UPLOADS_AFTER_RESTART_SQL = f"""
+WITH m AS ({INGEST_MANIFEST_SQL}),
+per AS (SELECT u.upload_id, count(*) AS files, count(*) FILTER (WHERE m.accepted) AS accepted_files,
+               sum(m.rows) AS rows, max(u.uploaded_at) AS last_at
+        FROM uploads u JOIN m ON u.file = m.file GROUP BY u.upload_id)
+SELECT upload_id, row_number() OVER (ORDER BY last_at, upload_id) AS seq, files, accepted_files, rows,
+       CASE WHEN rows > 0 THEN 'replaced' ELSE 'refused' END AS outcome
+FROM per
+"""

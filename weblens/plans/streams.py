@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weblens.plans.ingest import CONFORMED_SQL
+from weblens.plans.storage import MATERIALIZE_ROLLUP_SQL
 from weblens.session import fresh_dir
 from weblens.sources.tables import uploads_in
 from weblens.streaming import alerts, ingest, rollup
@@ -51,3 +53,10 @@ SELECT minute, request, errors, hits FROM (
   WHERE ts IS NOT NULL GROUP BY ALL)
 WHERE errors >= 5
 """
+
+STREAM_MINUTE_ROLLUP_SQL = MATERIALIZE_ROLLUP_SQL
+
+STREAM_INGEST_LOG_LINES_SQL = f"""
+SELECT date, server, method, request, param, port, "user", client, agent, referer, status, substatus, win32,
+       duration, ts, log_day, file, line_no, upload_id FROM ({CONFORMED_SQL})
+"""

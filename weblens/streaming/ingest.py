@@ -13,12 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from weblens.operators import ingest as I
-from weblens.schema import LOG_LINES_SCHEMA
+from weblens.schema import LOG_LINES_SCHEMA, LOG_SCHEMA
 from weblens.streaming.common import read_batches, run, write_batch
 
 STATE_SCHEMA = "upload_id long, fields array<string>, batch_id long"
+TABLE_SCHEMA = StructType(
+    [f for f in LOG_SCHEMA.fields if f.name != "id"]
+    + [
+        StructField("file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("upload_id", LongType()),
+        StructField("batch_id", LongType()),
+    ]
+)
 ROW_COLUMNS = (
     "date", "server", "method", "request", "param", "port", "user", "client", "agent", "referer",
     "status", "substatus", "win32", "duration", "ts", "log_day", "file", "line_no", "upload_id",
@@ -56,7 +66,7 @@ def start_ingest_stream(
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The appended table without its batch column."""
-    return spark.read.parquet(f"{root}/table").select(*ROW_COLUMNS)
+    return read_batches(spark, f"{root}/table", TABLE_SCHEMA).select(*ROW_COLUMNS)
 
 
 def lines_stream_of(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
