@@ -48,23 +48,25 @@ FILE_NOT_TEXT = "file_not_text"
 # ---------------------------------------------------------------------------
 
 
-def scan_log_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+def scan_log_lines(lines: DataFrame, uploads: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Every raw line with its upload, numbered 1..N in upload order.
 
     Lines of files missing from ``uploads`` keep NULL upload fields. ``seq``
-    comes from a per-file line count and a running offset over files, so no
-    window spans the lines themselves.
+    comes from per-chunk line counts and a running offset over the chunk
+    summary, so no window ever spans a whole file.
     """
     meta = uploads.select("file", "upload_id", "uploaded_at")
-    with_meta = lines.join(meta, "file", "left")
-    per_file = with_meta.groupBy("file", "upload_id", "uploaded_at").agg(F.count(F.lit(1)).alias("n"))
+    with_meta = lines.join(meta, "file", "left").withColumn(
+        "chunk", F.floor((F.col("line_no") - 1) / F.lit(lines_per_chunk)).cast("long")
+    )
+    per_chunk = with_meta.groupBy("file", "chunk", "upload_id", "uploaded_at").agg(F.count(F.lit(1)).alias("n"))
     order = Window.orderBy(
-        F.col("uploaded_at").asc_nulls_first(), F.col("upload_id").asc_nulls_first(), "file"
+        F.col("uploaded_at").asc_nulls_first(), F.col("upload_id").asc_nulls_first(), "file", "chunk"
     ).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("file", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("file_offset"))
-    in_file = Window.partitionBy("file").orderBy("line_no")
-    return with_meta.join(offsets, "file").select(
-        (F.col("file_offset") + F.row_number().over(in_file)).alias("seq"),
+    offsets = per_chunk.select("file", "chunk", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("offset"))
+    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
+    return with_meta.join(offsets, ["file", "chunk"]).select(
+        (F.col("offset") + F.row_number().over(in_chunk)).alias("seq"),
         "file",
         "line_no",
         "line",
@@ -143,22 +145,20 @@ def resolve_layouts(
     layout came from before the file) and ``status`` (NULL for a record that
     gives a row, else why it gives none; NULL for non-records too).
     """
-    classified = (
-        lines.join(text_uploads(uploads), "file")
-        .withColumn("text", line_text())
-        .withColumn("kind", line_kind())
-        .withColumn("chunk", F.floor((F.col("line_no") - 1) / F.lit(lines_per_chunk)).cast("long"))
+    accepted = lines.join(text_uploads(uploads), "file").withColumn(
+        "chunk", F.floor((F.col("line_no") - 1) / F.lit(lines_per_chunk)).cast("long")
     )
+    classified = accepted.withColumn("text", line_text()).withColumn("kind", line_kind())
     is_fields = F.col("kind") == "fields"
 
-    # One row per chunk: the last layout line in it, if any.
-    chunks = classified.groupBy("upload_id", "uploaded_at", "file", "chunk").agg(
-        F.max(F.when(is_fields, F.col("line_no"))).alias("last_fields_line")
-    )
-    layouts = classified.where(is_fields).select(
-        "file", F.col("line_no").alias("last_fields_line"), field_list().alias("chunk_layout")
+    # One row per chunk (read from file and line number only), with the last
+    # layout line inside it taken from the few layout lines.
+    chunk_list = accepted.select("upload_id", "uploaded_at", "file", "chunk").distinct()
+    layout_lines = classified.where(is_fields).select("file", "chunk", "line_no", field_list().alias("layout"))
+    last_in_chunk = layout_lines.groupBy("file", "chunk").agg(
+        F.max("line_no").alias("last_fields_line"), F.max_by("layout", "line_no").alias("chunk_layout")
     )
-    chunks = chunks.join(layouts, ["file", "last_fields_line"], "left")
+    chunks = chunk_list.join(last_in_chunk, ["file", "chunk"], "left")
 
     # Carry-in per chunk: the last layout of any earlier chunk of the upload,
     # and the last layout line of any earlier chunk of the same file.
@@ -299,23 +299,36 @@ def conform_log_schema(mapped: DataFrame) -> DataFrame:
     return mapped.select(*conform_columns(), "file", "line_no")
 
 
-def assign_row_ids(resolved: DataFrame) -> DataFrame:
-    """``file, line_no, id`` numbering the rows 1..N in upload order.
+ORDER_COLUMNS = ("upload_id", "uploaded_at", "file", "chunk", "line_no")
+
+
+def number_rows(rows: DataFrame) -> DataFrame:
+    """Add ``id`` 1..N in upload order to rows carrying :data:`ORDER_COLUMNS`.
 
     Rows are counted per chunk (one small row each); a running sum over the
-    chunk summary in upload order gives each chunk's first id. That global
-    window holds one row per chunk only.
+    chunk summary in upload order gives each chunk's first id, and the row
+    number inside the chunk finishes it. The global window holds one row per
+    chunk only. ``rows`` is read twice (counts, then ids), so pass a stored
+    table -- see ``weblens.plans.ingest.stage`` -- rather than a long lineage.
     """
-    rows = rows_of(resolved)
     counts = rows.groupBy("upload_id", "uploaded_at", "file", "chunk").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("upload_id", "uploaded_at", "file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("file", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("id_offset"))
     in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
-    return rows.join(offsets, ["file", "chunk"]).select(
-        "file", "line_no", (F.col("id_offset") + F.row_number().over(in_chunk)).alias("id"), *[
-            c for c in rows.columns if c not in ("file", "line_no")
-        ]
-    )
+    return rows.join(offsets, ["file", "chunk"]).withColumn(
+        "id", F.col("id_offset") + F.row_number().over(in_chunk)
+    ).drop("id_offset")
+
+
+def typed_rows(resolved: DataFrame) -> DataFrame:
+    """Typed log rows of the records that give one, with :data:`ORDER_COLUMNS`."""
+    mapped = rows_of(resolved).select(*ORDER_COLUMNS, *mapped_fields())
+    return mapped.select(*ORDER_COLUMNS, *conform_columns())
+
+
+def assign_row_ids(resolved: DataFrame) -> DataFrame:
+    """Typed rows with ``id`` 1..N in upload order (lazy; see :func:`number_rows`)."""
+    return number_rows(typed_rows(resolved))
 
 
 LOG_OUTPUT = (
@@ -325,10 +338,9 @@ LOG_OUTPUT = (
 
 
 def ingest_w3c_logs(lines: DataFrame, uploads: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Typed request rows of all accepted files, ids 1..N in upload order."""
-    resolved = resolve_layouts(lines, uploads, lines_per_chunk)
-    numbered = assign_row_ids(resolved)
-    return numbered.select("id", *mapped_fields()).select("id", *conform_columns())
+    """Typed request rows of all accepted files, ids 1..N in upload order (lazy)."""
+    numbered = assign_row_ids(resolve_layouts(lines, uploads, lines_per_chunk))
+    return numbered.select(*LOG_OUTPUT)
 
 
 def ingest_with_lineage(lines: DataFrame, uploads: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -436,12 +448,6 @@ def latest_loaded_upload(outcomes: DataFrame) -> int | None:
     return best[0][0] if best else None
 
 
-def load_upload(lines: DataFrame, uploads: DataFrame, upload_id: int, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Typed rows of one upload alone, ids restarting at 1."""
-    mine = uploads.where(F.col("upload_id") == F.lit(upload_id))
-    return ingest_w3c_logs(lines.join(mine.select("file"), "file", "left_semi"), mine, lines_per_chunk)
-
-
 def final_layouts(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """``upload_id, fields``: the layout in effect after the last accepted line of each upload.
 

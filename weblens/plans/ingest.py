@@ -63,9 +63,27 @@ def conform_log_schema(spark: SparkSession, folder: str) -> DataFrame:
     return I.conform_log_schema(I.map_log_fields(_resolved(spark, folder)))
 
 
+def stage(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` once to ``folder`` and read them back, so later steps reread stored columns."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def numbered_rows(spark: SparkSession, lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Typed rows of ``lines`` with ids, parsed once into a staging table and numbered from it."""
+    staged = stage(I.typed_rows(I.resolve_layouts(lines, uploads)), fresh_dir(spark, "staging"))
+    return I.number_rows(staged)
+
+
+def upload_rows(spark: SparkSession, lines: DataFrame, uploads: DataFrame, upload_id: int) -> DataFrame:
+    """Numbered rows of one upload alone (ids restart at 1)."""
+    mine = uploads.where(F.col("upload_id") == F.lit(upload_id))
+    return numbered_rows(spark, lines.join(mine.select("file"), "file", "left_semi"), mine).select(*I.LOG_OUTPUT)
+
+
 def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Row ids 1..N in upload order per loaded record."""
-    return I.assign_row_ids(_resolved(spark, folder)).select("file", "line_no", "id")
+    return numbered_rows(spark, lines_in(spark, folder), uploads_in(spark, folder)).select("file", "line_no", "id")
 
 
 def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +98,9 @@ def layout_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_into(store: LogStore, lines: DataFrame, uploads: DataFrame, allow_empty: bool = False) -> dict:
     """Parse ``lines`` and commit the rows and manifest as the store's new version."""
-    resolved = I.resolve_layouts(lines, uploads)
-    numbered = I.assign_row_ids(resolved)
-    rows = numbered.select("id", *I.mapped_fields()).select("id", *I.conform_columns())
-    manifest = I.ingest_manifest(resolved, uploads)
+    spark = store.spark
+    rows = numbered_rows(spark, lines, uploads).select(*I.LOG_OUTPUT)
+    manifest = I.ingest_manifest(I.resolve_layouts(lines, uploads), uploads)
     return store.replace(rows, manifest, allow_empty=allow_empty)
 
 

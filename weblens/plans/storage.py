@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weblens.operators import ingest as I
 from weblens.operators import rollup as U
-from weblens.plans.ingest import INGEST_MANIFEST_SQL, LATEST_UPLOAD_ROWS_SQL, SCAN_LOG_TABLE_SQL
+from weblens.plans.ingest import INGEST_MANIFEST_SQL, LATEST_UPLOAD_ROWS_SQL, SCAN_LOG_TABLE_SQL, upload_rows
 from weblens.plans.reports import REQUEST_DRILLDOWN_DAY_SQL, REQUEST_OVERVIEW_SQL, STANDARD_PARAM, STANDARD_REQUEST
 from weblens.plans.sql_common import KEYS_SQL, LOGS_WITH_TS_SQL
 from weblens.plans.store import EmptyLoadError, LogStore
@@ -35,7 +35,7 @@ def latest_upload_rows(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     latest = I.latest_loaded_upload(outcomes)
     if latest is None:
         raise EmptyLoadError("no upload gives a row; the stored table is unchanged")
-    return I.load_upload(lines, uploads, latest)
+    return upload_rows(lines.sparkSession, lines, uploads, latest)
 
 
 def replace_log_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def replay_uploads(
     last = pending.where(F.col("outcome") == "replaced").orderBy(F.col("seq").desc()).select("upload_id").limit(1).collect()
     if last:
         upload_id = last[0][0]
-        store.replace(I.load_upload(lines, uploads, upload_id), note=f"upload {upload_id}")
+        store.replace(upload_rows(spark, lines, uploads, upload_id), note=f"upload {upload_id}")
     pending.coalesce(1).write.mode("append").parquet(applied_path)
     return spark.read.schema(outcomes.schema).parquet(applied_path)
 
