@@ -152,6 +152,19 @@ def grain_rows(rollup: DataFrame, grain: str) -> DataFrame:
     return grouped
 
 
+def requested_endpoint_rows(requests: DataFrame, logs: DataFrame) -> DataFrame:
+    """Rows of the endpoints some valid drill-down or chart request names.
+
+    A semi-join on (request, param) against the distinct requested pairs:
+    the rollup behind bulk answers is then built from those rows only.
+    """
+    v = validate_report_arguments(requests)
+    wanted = v.where(
+        F.col("route").isin("/search", "/chart") & F.col("valid") & (F.col("request") != "") & (F.col("param") != "")
+    ).select("request", "param").distinct()
+    return logs.join(wanted, ["request", "param"], "left_semi")
+
+
 def _valid(requests: DataFrame, route: str) -> DataFrame:
     v = validate_report_arguments(requests)
     return v.where((F.col("route") == route) & F.col("valid") & (F.col("request") != "") & (F.col("param") != ""))

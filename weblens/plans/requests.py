@@ -35,19 +35,21 @@ def answer_overview_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_drilldown_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid drill-down request answered from the minute rollup."""
-    return Q.answer_drilldown_requests(requests_in(spark, folder), materialize_rollup(logs_in(spark, folder)))
+    """Every valid drill-down request answered from the minute rollup of the requested endpoints."""
+    reqs = requests_in(spark, folder)
+    return Q.answer_drilldown_requests(reqs, materialize_rollup(Q.requested_endpoint_rows(reqs, logs_in(spark, folder))))
 
 
 def answer_chart_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid chart request answered with its arrays."""
-    return Q.answer_chart_requests(requests_in(spark, folder), materialize_rollup(logs_in(spark, folder)))
+    reqs = requests_in(spark, folder)
+    return Q.answer_chart_requests(reqs, materialize_rollup(Q.requested_endpoint_rows(reqs, logs_in(spark, folder))))
 
 
 def answer_report_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid report request answered as report rows."""
-    logs = logs_in(spark, folder)
-    return Q.answer_report_requests(requests_in(spark, folder), logs, materialize_rollup(logs))
+    reqs, logs = requests_in(spark, folder), logs_in(spark, folder)
+    return Q.answer_report_requests(reqs, logs, materialize_rollup(Q.requested_endpoint_rows(reqs, logs)))
 
 
 def period_summary_all_endpoints(spark: SparkSession, folder: str) -> DataFrame:
