@@ -142,14 +142,30 @@ def answer_overview_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def grain_rows(rollup: DataFrame, grain: str) -> DataFrame:
-    """Rollup re-aggregated to a grain's detail bucket, keyed by endpoint and period prefix."""
-    grouped = rollup.groupBy(
-        period_prefix(grain).alias("prefix"),
-        DETAIL_FROM_MINUTE[grain](F.col("minute")).alias("datetime"),
-        *KEYS,
+def grain_rows(rollup: DataFrame) -> DataFrame:
+    """Rollup rows re-aggregated to every grain's detail bucket in one pass.
+
+    Each rollup row is expanded into three (grain, period prefix, bucket)
+    keys -- month, day and hour -- and grouped once, so all three grains
+    share one scan and one shuffle. Output: ``grain, prefix, datetime,
+    keys…, mean, number``, joinable on (grain, request, param, prefix).
+    """
+    keys = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(g).alias("grain"),
+                    period_prefix(g).alias("prefix"),
+                    DETAIL_FROM_MINUTE[g](F.col("minute")).alias("datetime"),
+                )
+                for g in GRAINS
+            ]
+        )
+    ).alias("g")
+    exploded = rollup.select(keys, *KEYS, "hits", "duration_sum", "duration_count")
+    return exploded.groupBy(
+        F.col("g.grain").alias("grain"), F.col("g.prefix").alias("prefix"), F.col("g.datetime").alias("datetime"), *KEYS
     ).agg(rollup_mean().alias("mean"), F.sum("hits").cast("long").alias("number"))
-    return grouped
 
 
 def requested_endpoint_rows(requests: DataFrame, logs: DataFrame) -> DataFrame:
@@ -172,33 +188,21 @@ def _valid(requests: DataFrame, route: str) -> DataFrame:
 
 def answer_drilldown_requests(requests: DataFrame, rollup: DataFrame) -> DataFrame:
     """Every valid logged drill-down request with its report rows."""
-    asked = _valid(requests, "/search")
-    parts = []
-    for grain in GRAINS:
-        rows = grain_rows(rollup, grain)
-        mine = asked.where(F.col("grain") == grain).select("req_id", "request", "param", F.col("period").alias("prefix"))
-        parts.append(
-            mine.join(rows, ["request", "param", "prefix"]).select(
-                "req_id", "datetime", *KEYS, F.col("mean").alias("duration"), "number"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    asked = _valid(requests, "/search").select("req_id", "grain", "request", "param", F.col("period").alias("prefix"))
+    return asked.join(grain_rows(rollup), ["grain", "request", "param", "prefix"]).select(
+        "req_id", "datetime", *KEYS, F.col("mean").alias("duration"), "number"
+    )
 
 
 def _chart_rows(requests: DataFrame, rollup: DataFrame) -> DataFrame:
-    asked = _valid(requests, "/chart").withColumn("status_no", F.col("status").try_cast("long"))
-    parts = []
-    for grain in GRAINS:
-        rows = grain_rows(rollup, grain).withColumn("status_no", F.col("status").cast("long"))
-        mine = asked.where(F.col("grain") == grain).select(
-            "req_id", "grain", "request", "param", "status_no", F.col("period").alias("prefix")
-        )
-        parts.append(
-            mine.join(rows, ["request", "param", "status_no", "prefix"]).select(
-                "req_id", "grain", "datetime", *KEYS, "number", F.col("mean").alias("average")
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    asked = _valid(requests, "/chart").select(
+        "req_id", "grain", "request", "param", F.col("status").try_cast("long").alias("status_no"),
+        F.col("period").alias("prefix"),
+    )
+    rows = grain_rows(rollup).withColumn("status_no", F.col("status").cast("long"))
+    return asked.join(rows, ["grain", "request", "param", "status_no", "prefix"]).select(
+        "req_id", "grain", "datetime", *KEYS, "number", F.col("mean").alias("average")
+    )
 
 
 def answer_chart_requests(requests: DataFrame, rollup: DataFrame) -> DataFrame:
