@@ -10,7 +10,7 @@ NAMES = [
     "error_rate_hourly", "top_clients_month", "server_hourly_load", "distinct_clients_exact",
     "endpoint_case_variants", "duplicate_request_rows", "error_code_breakdown", "slow_requests",
     "user_activity_month", "referer_top_sources", "hour_of_day_profile", "late_rows_report",
-    "client_sessions", "latency_spike_hours", "drill_to_peak_minute",
+    "client_sessions", "latency_spike_hours", "drill_to_peak_minute", "bot_traffic_share", "endpoint_status_trend",
 ]
 
 

@@ -1,6 +1,5 @@
 """Store-backed jobs: replacement, day upsert, replay with restart, and rollups."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -319,3 +319,50 @@ def drill_to_peak_minute(logs: DataFrame, month: str) -> DataFrame:
         .join(minute, [*ENDPOINT])
         .select("request", "param", "peak_day", "day_hits", "peak_hour", "hour_hits", "peak_minute", "minute_hits")
     )
+
+
+# Agent substrings (ASCII case ignored) that mark automated clients: crawlers,
+# bots, uptime and health monitors.
+BOT_MARKERS = ("bot", "crawler", "spider", "probe", "monitor", "uptime", "synthmon")
+
+
+def is_bot_agent(agent: Column | str = "agent") -> Column:
+    """True when the user agent contains one of :data:`BOT_MARKERS`; False for NULL."""
+    lowered = ascii_lower(F.col(agent) if isinstance(agent, str) else agent)
+    hit = F.lit(False)
+    for marker in BOT_MARKERS:
+        hit = hit | lowered.contains(marker)
+    return F.coalesce(hit, F.lit(False))
+
+
+def bot_traffic_share(logs: DataFrame) -> DataFrame:
+    """Per month and path: hits, hits from automated agents, and their share."""
+    rows = _month(logs)
+    stats = rows.groupBy("month", "request").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if(is_bot_agent()).alias("bot_hits")
+    )
+    return stats.withColumn("bot_share", F.col("bot_hits") / F.col("hits"))
+
+
+def status_family(status: Column | str = "status") -> Column:
+    """``2xx`` … ``5xx`` for statuses 200-599, ``other`` for anything else or NULL."""
+    s = F.col(status) if isinstance(status, str) else status
+    return F.when(s.between(200, 599), F.concat((s / 100).cast("int").cast("string"), F.lit("xx"))).otherwise(
+        F.lit("other")
+    )
+
+
+def endpoint_status_trend(logs: DataFrame) -> DataFrame:
+    """Weekly hits per path and status family with the family's share of that week's path traffic.
+
+    Weeks start on Monday (wall-clock, no zone). A rising ``5xx`` share flags
+    a path that is degrading.
+    """
+    rows = logs.where(F.col("ts").isNotNull()).withColumn(
+        "week_start", F.date_format(F.date_trunc("week", F.col("ts")), "yyyy-MM-dd")
+    )
+    counts = rows.groupBy("week_start", "request", status_family().alias("status_family")).agg(
+        F.count(F.lit(1)).alias("hits")
+    )
+    total = F.sum("hits").over(Window.partitionBy("week_start", "request"))
+    return counts.withColumn("share", F.col("hits") / total)

@@ -272,3 +272,32 @@ m AS (SELECT request, param, peak_minute, minute_hits FROM (
 SELECT d.request, d.param, peak_day, day_hits, peak_hour, hour_hits, peak_minute, minute_hits
 FROM d JOIN h USING (request, param) JOIN m USING (request, param)
 """
+
+
+def bot_traffic_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of traffic from automated agents per month and path."""
+    return A.bot_traffic_share(logs_in(spark, folder))
+
+
+def endpoint_status_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly status-family mix per path."""
+    return A.endpoint_status_trend(logs_in(spark, folder))
+
+
+_BOT = " OR ".join(
+    f"contains({_FOLD.format(x='agent')}, '{m}')" for m in A.BOT_MARKERS
+)
+BOT_TRAFFIC_SHARE_SQL = f"""
+SELECT month, request, hits, bot_hits, bot_hits / hits AS bot_share FROM (
+  SELECT {_M} AS month, request, count(*) AS hits, count(*) FILTER (WHERE coalesce({_BOT}, FALSE)) AS bot_hits
+  FROM {_L} WHERE ts IS NOT NULL GROUP BY ALL)
+"""
+
+ENDPOINT_STATUS_TREND_SQL = f"""
+SELECT week_start, request, status_family, hits, hits / sum(hits) OVER (PARTITION BY week_start, request) AS share
+FROM (SELECT strftime(date_trunc('week', ts), '%Y-%m-%d') AS week_start, request,
+             CASE WHEN status BETWEEN 200 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'other' END
+               AS status_family,
+             count(*) AS hits
+      FROM {_L} WHERE ts IS NOT NULL GROUP BY ALL)
+"""

@@ -7,7 +7,6 @@ A folder of tables holds ``request_log``, ``log_lines``, ``uploads`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weblens.functions.time import log_day, parse_log_time
 from weblens.schema import (
@@ -73,6 +72,3 @@ def uploads_in(spark: SparkSession, folder: str) -> DataFrame:
 def requests_in(spark: SparkSession, folder: str) -> DataFrame:
     return read_report_requests(spark, table_path(folder, "report_requests"))
 
-
-def column_list(*names: str):
-    return [F.col(n) for n in names]
