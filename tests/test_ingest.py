@@ -56,3 +56,10 @@ def test_row_ids_do_not_depend_on_chunking(spark, case):
     a = I.assign_row_ids(I.resolve_layouts(lines, uploads, 2)).select("file", "line_no", "id")
     b = I.assign_row_ids(I.resolve_layouts(lines.repartition(13), uploads, 1 << 20)).select("file", "line_no", "id")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_manifest_from_staged_records_matches(spark, case):
+    lines, uploads, (_, manifest, _, _), _ = case
+    records = I.typed_records(I.resolve_layouts(lines, uploads, 6))
+    got = I.manifest_from_records(records, uploads).collect()
+    assert {r.file: (r.upload_id, r.accepted, r.rows, r.dropped) for r in got} == manifest

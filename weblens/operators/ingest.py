@@ -142,7 +142,7 @@ def resolve_layouts(
     Columns: ``upload_id, uploaded_at, file, chunk, line_no, line, text, kind,
     fields`` (layout in effect, NULL when none), ``anchor`` (line number of
     the latest ``#Fields:`` line earlier in the same file, NULL when the
-    layout came from before the file) and ``status`` (NULL for a record that
+    layout came from before the file) and ``drop_reason`` (NULL for a record that
     gives a row, else why it gives none; NULL for non-records too).
     """
     accepted = lines.join(text_uploads(uploads), "file").withColumn(
@@ -204,7 +204,7 @@ def resolve_layouts(
         .when(F.col("fields").isNull() | (F.size("fields") == 0), F.lit(NO_LAYOUT))
         .when(~F.arrays_overlap(F.col("fields"), known), F.lit(NO_KNOWN_FIELD))
     )
-    return resolved.withColumn("status", status)
+    return resolved.withColumn("drop_reason", status)
 
 
 def attach_field_layout(resolved: DataFrame) -> DataFrame:
@@ -240,7 +240,7 @@ def map_log_fields(resolved: DataFrame) -> DataFrame:
 
 def rows_of(resolved: DataFrame) -> DataFrame:
     """Records that give a row (a layout naming at least one known field)."""
-    return resolved.where((F.col("kind") == "record") & F.col("status").isNull())
+    return resolved.where((F.col("kind") == "record") & F.col("drop_reason").isNull())
 
 
 def merged_date(date_part: Column | str = "date_part", time_part: Column | str = "time_part") -> Column:
@@ -326,6 +326,24 @@ def typed_rows(resolved: DataFrame) -> DataFrame:
     return mapped.select(*ORDER_COLUMNS, *conform_columns())
 
 
+def typed_records(resolved: DataFrame) -> DataFrame:
+    """Every record line with its ``drop_reason`` (NULL when it gives a row) and typed columns.
+
+    Staging this once serves both the numbered rows and the manifest.
+    """
+    records = resolved.where(F.col("kind") == "record").select(*ORDER_COLUMNS, "drop_reason", *mapped_fields())
+    return records.select(*ORDER_COLUMNS, F.col("drop_reason"), *conform_columns())
+
+
+def manifest_from_records(records: DataFrame, uploads: DataFrame) -> DataFrame:
+    """:func:`ingest_manifest` computed from :func:`typed_records` output."""
+    per_file = records.groupBy("file").agg(
+        F.count_if(F.col("drop_reason").isNull()).alias("rows"),
+        F.count_if(F.col("drop_reason").isNotNull()).alias("dropped"),
+    )
+    return _manifest(per_file, uploads)
+
+
 def assign_row_ids(resolved: DataFrame) -> DataFrame:
     """Typed rows with ``id`` 1..N in upload order (lazy; see :func:`number_rows`)."""
     return number_rows(typed_rows(resolved))
@@ -359,9 +377,13 @@ def ingest_with_lineage(lines: DataFrame, uploads: DataFrame, lines_per_chunk: i
 def ingest_manifest(resolved: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per uploaded file: accepted, rows given and records dropped (0 and 0 when not accepted)."""
     per_file = resolved.groupBy("file").agg(
-        F.count_if((F.col("kind") == "record") & F.col("status").isNull()).alias("rows"),
-        F.count_if(F.col("status").isNotNull()).alias("dropped"),
+        F.count_if((F.col("kind") == "record") & F.col("drop_reason").isNull()).alias("rows"),
+        F.count_if(F.col("drop_reason").isNotNull()).alias("dropped"),
     )
+    return _manifest(per_file, uploads)
+
+
+def _manifest(per_file: DataFrame, uploads: DataFrame) -> DataFrame:
     accepted = F.coalesce(F.col("mime_type") == F.lit(TEXT_MIME), F.lit(False))
     return uploads.join(per_file, "file", "left").select(
         "file",
@@ -380,8 +402,8 @@ def quarantine_rejected_lines(lines: DataFrame, uploads: DataFrame, resolved: Da
         .where(line_kind(line_text()) == "record")
         .select("file", "line_no", "line", F.lit(FILE_NOT_TEXT).alias("reason"))
     )
-    dropped = resolved.where(F.col("status").isNotNull()).select(
-        "file", "line_no", "line", F.col("status").alias("reason")
+    dropped = resolved.where(F.col("drop_reason").isNotNull()).select(
+        "file", "line_no", "line", F.col("drop_reason").alias("reason")
     )
     return skipped.unionByName(dropped)
 

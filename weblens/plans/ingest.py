@@ -69,10 +69,15 @@ def stage(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def numbered_rows(spark: SparkSession, lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Typed rows of ``lines`` with ids, parsed once into a staging table and numbered from it."""
-    staged = stage(I.typed_rows(I.resolve_layouts(lines, uploads)), fresh_dir(spark, "staging"))
-    return I.number_rows(staged)
+def staged_records(spark: SparkSession, lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Every record of ``lines`` parsed once (with its drop reason) into a staging table."""
+    return stage(I.typed_records(I.resolve_layouts(lines, uploads)), fresh_dir(spark, "staging"))
+
+
+def numbered_rows(spark: SparkSession, lines: DataFrame, uploads: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Typed rows of ``lines`` with ids 1..N, numbered from the staged records."""
+    records = records if records is not None else staged_records(spark, lines, uploads)
+    return I.number_rows(records.where(F.col("drop_reason").isNull()))
 
 
 def upload_rows(spark: SparkSession, lines: DataFrame, uploads: DataFrame, upload_id: int) -> DataFrame:
@@ -99,8 +104,9 @@ def layout_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def load_into(store: LogStore, lines: DataFrame, uploads: DataFrame, allow_empty: bool = False) -> dict:
     """Parse ``lines`` and commit the rows and manifest as the store's new version."""
     spark = store.spark
-    rows = numbered_rows(spark, lines, uploads).select(*I.LOG_OUTPUT)
-    manifest = I.ingest_manifest(I.resolve_layouts(lines, uploads), uploads)
+    records = staged_records(spark, lines, uploads)
+    rows = numbered_rows(spark, lines, uploads, records).select(*I.LOG_OUTPUT)
+    manifest = I.manifest_from_records(records, uploads)
     return store.replace(rows, manifest, allow_empty=allow_empty)
 
 
