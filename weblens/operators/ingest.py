@@ -34,7 +34,9 @@ from weblens.functions.text import ascii_lower, trim_chars
 from weblens.functions.time import log_day, parse_log_time
 from weblens.schema import KNOWN_FIELD_NAMES, W3C_FIELDS
 
-LINES_PER_CHUNK = 1 << 20
+# Lines per chunk: bounds every per-chunk window and sets the parallelism of a
+# single large file (one summary row per chunk).
+LINES_PER_CHUNK = 1 << 17
 TEXT_MIME = "text/plain"
 
 # Record lines that give no row, by reason.
@@ -214,28 +216,31 @@ def attach_field_layout(resolved: DataFrame) -> DataFrame:
     ).select("file", "line_no", "text", "fields")
 
 
-def _tokens() -> Column:
-    return F.split(F.col("text"), r"\s+")
+def map_fields(records: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns plus one raw token column per known field.
 
-
-def mapped_fields(fields: Column | str = "fields", tokens: Column | None = None) -> list[Column]:
-    """One raw token column per known field: the token at the name's last position.
-
-    ``-`` when the line is too short; NULL when the layout lacks the name.
+    A field's value is the token at the last position of its exact,
+    case-sensitive name in ``fields``; ``-`` when the line is too short; NULL
+    when the layout lacks the name. The line is split once and the reversed
+    layout built once per row (as their own columns, which Spark does not
+    re-inline), then each field is a cheap array lookup.
     """
-    fields = F.col(fields) if isinstance(fields, str) else fields
-    tokens = _tokens() if tokens is None else tokens
-    out = []
+    pre = records.select(
+        *keep,
+        F.split(F.col("text"), r"\s+").alias("_tokens"),
+        F.reverse(F.col("fields")).alias("_rfields"),
+        F.size(F.col("fields")).alias("_nfields"),
+    )
+    values = []
     for name, column in W3C_FIELDS:
-        p = F.array_position(F.reverse(fields), F.lit(name))
-        value = F.when(p > 0, F.coalesce(F.get(tokens, F.size(fields) - p), F.lit("-")))
-        out.append(value.alias(column))
-    return out
+        p = F.array_position(F.col("_rfields"), F.lit(name))
+        values.append(F.when(p > 0, F.coalesce(F.get(F.col("_tokens"), F.col("_nfields") - p), F.lit("-"))).alias(column))
+    return pre.select(*keep, *values)
 
 
 def map_log_fields(resolved: DataFrame) -> DataFrame:
     """Records that give a row, with each known field's raw token."""
-    return rows_of(resolved).select("file", "line_no", *mapped_fields())
+    return map_fields(rows_of(resolved), "file", "line_no")
 
 
 def rows_of(resolved: DataFrame) -> DataFrame:
@@ -252,11 +257,7 @@ def merged_date(date_part: Column | str = "date_part", time_part: Column | str =
 
 def merge_date_time(mapped: DataFrame) -> DataFrame:
     """``file, line_no, date, ts, log_day`` of mapped records."""
-    return (
-        mapped.select("file", "line_no", merged_date().alias("date"))
-        .withColumn("ts", parse_log_time("date"))
-        .withColumn("log_day", log_day("date"))
-    )
+    return conform(mapped, "file", "line_no").select("file", "line_no", "date", "ts", "log_day")
 
 
 def _int_token(c: str) -> Column:
@@ -271,11 +272,19 @@ def _duration_token(c: str) -> Column:
     ).otherwise(F.lit(0.0))
 
 
-def conform_columns() -> list[Column]:
-    """Typed log columns from mapped tokens (needs ``date_part`` … ``duration`` token columns)."""
-    date = merged_date()
-    return [
-        date.alias("date"),
+TOKEN_COLUMNS = tuple(column for _, column in W3C_FIELDS)
+
+
+def conform(mapped: DataFrame, *keep: str) -> DataFrame:
+    """Typed log columns (``date`` … ``log_day``) from raw token columns, plus ``keep``.
+
+    ``date`` is merged once and then parsed; port, status and sub-status
+    become int only for an optional sign and ASCII digits in int range;
+    duration is a number for digits with an optional fraction, else 0.0.
+    """
+    dated = mapped.select(*keep, *TOKEN_COLUMNS, merged_date().alias("date"))
+    return dated.select(
+        "date",
         F.col("server"),
         F.col("method"),
         F.col("request"),
@@ -289,14 +298,15 @@ def conform_columns() -> list[Column]:
         _int_token("substatus").alias("substatus"),
         F.col("win32"),
         _duration_token("duration").alias("duration"),
-        parse_log_time(date).alias("ts"),
-        log_day(date).alias("log_day"),
-    ]
+        parse_log_time("date").alias("ts"),
+        log_day("date").alias("log_day"),
+        *keep,
+    )
 
 
 def conform_log_schema(mapped: DataFrame) -> DataFrame:
     """Mapped records fitted to the fixed typed schema, with ``file, line_no``."""
-    return mapped.select(*conform_columns(), "file", "line_no")
+    return conform(mapped, "file", "line_no")
 
 
 ORDER_COLUMNS = ("upload_id", "uploaded_at", "file", "chunk", "line_no")
@@ -322,8 +332,7 @@ def number_rows(rows: DataFrame) -> DataFrame:
 
 def typed_rows(resolved: DataFrame) -> DataFrame:
     """Typed log rows of the records that give one, with :data:`ORDER_COLUMNS`."""
-    mapped = rows_of(resolved).select(*ORDER_COLUMNS, *mapped_fields())
-    return mapped.select(*ORDER_COLUMNS, *conform_columns())
+    return conform(map_fields(rows_of(resolved), *ORDER_COLUMNS), *ORDER_COLUMNS)
 
 
 def typed_records(resolved: DataFrame) -> DataFrame:
@@ -331,8 +340,8 @@ def typed_records(resolved: DataFrame) -> DataFrame:
 
     Staging this once serves both the numbered rows and the manifest.
     """
-    records = resolved.where(F.col("kind") == "record").select(*ORDER_COLUMNS, "drop_reason", *mapped_fields())
-    return records.select(*ORDER_COLUMNS, F.col("drop_reason"), *conform_columns())
+    records = resolved.where(F.col("kind") == "record")
+    return conform(map_fields(records, *ORDER_COLUMNS, "drop_reason"), *ORDER_COLUMNS, "drop_reason")
 
 
 def manifest_from_records(records: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -364,9 +373,7 @@ def ingest_w3c_logs(lines: DataFrame, uploads: DataFrame, lines_per_chunk: int =
 def ingest_with_lineage(lines: DataFrame, uploads: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Typed rows with ``file``, ``line_no`` and ``upload_id`` kept, without ids."""
     resolved = resolve_layouts(lines, uploads, lines_per_chunk)
-    return rows_of(resolved).select("file", "line_no", "upload_id", *mapped_fields()).select(
-        *conform_columns(), "file", "line_no", "upload_id"
-    )
+    return conform(map_fields(rows_of(resolved), "file", "line_no", "upload_id"), "file", "line_no", "upload_id")
 
 
 # ---------------------------------------------------------------------------

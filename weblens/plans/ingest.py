@@ -110,6 +110,22 @@ def load_into(store: LogStore, lines: DataFrame, uploads: DataFrame, allow_empty
     return store.replace(rows, manifest, allow_empty=allow_empty)
 
 
+def load_text_logs(store: LogStore, paths, uploads: DataFrame | None = None, allow_empty: bool = False) -> dict:
+    """Load raw W3C log files into a new committed version of ``store``.
+
+    The text is read once: its numbered lines are staged as Parquet in the
+    shared folder, and every later step (layout carry, numbering, manifest)
+    rereads only the columns it needs. Without ``uploads`` all files count
+    as one plain-text upload, ordered by path.
+    """
+    from weblens.sources.text_logs import read_text_logs, uploads_for_files
+
+    spark = store.spark
+    lines = stage(read_text_logs(spark, paths), fresh_dir(spark, "lines"))
+    uploads = uploads if uploads is not None else uploads_for_files(spark, lines)
+    return load_into(store, lines, uploads, allow_empty=allow_empty)
+
+
 def ingest_w3c_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Load every accepted file into a new committed table version and return that table."""
     store = LogStore(spark, fresh_dir(spark, "ingest"))

@@ -47,8 +47,8 @@ def ingest_batch(lines: DataFrame, uploads: DataFrame, root: str, batch_id: int)
     state_path, table_path = f"{root}/layout_state", f"{root}/table"
     before = layouts_before(spark, state_path, batch_id)
     resolved = I.resolve_layouts(lines, uploads, initial_layouts=before)
-    rows = I.rows_of(resolved).select("file", "line_no", "upload_id", *I.mapped_fields())
-    typed = rows.select(*I.conform_columns(), "file", "line_no", "upload_id")
+    keep = ("file", "line_no", "upload_id")
+    typed = I.conform(I.map_fields(I.rows_of(resolved), *keep), *keep)
     write_batch(typed, table_path, batch_id, partition_by=("log_day",))
     write_batch(I.final_layouts(lines, uploads), state_path, batch_id)
 
