@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weblens.llm.decontamination import find_leaks
+from weblens.llm.jaccard import jaccard_components
 from weblens.llm.mixing import mix_sources, word_count
 from weblens.llm.quality import score_documents
 from weblens.llm.staging import scratch_path, stage
+from weblens.llm.substrings import remove_repeated_passages
 from weblens.llm.token_counts import count_tokens
 from weblens.llm.token_files import id_checksums, read_token_files, write_token_files
 from weblens.llm.tokens import default_tokenizer
@@ -61,3 +64,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     first = F.get("placements", 0)["position"]
     result = mixed.select("document.doc_id", "size", "source_size", "target", "taken", first.alias("position"))
     return result.repartitionByRange("position").sortWithinPartitions("position", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found inside a document, with the number of shingles they share."""
+    return find_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat long passages of earlier ones, and a digest of the rest."""
+    kept = remove_repeated_passages(_documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return jaccard_components(_documents(spark, folder))

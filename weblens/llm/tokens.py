@@ -17,7 +17,7 @@ import sys
 from array import array
 from functools import lru_cache
 
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 600_000
 
 
 def default_tokenizer() -> str:
