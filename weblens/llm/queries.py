@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weblens.llm.chat import repair_conversations
 from weblens.llm.decontamination import find_leaks
 from weblens.llm.jaccard import jaccard_components
+from weblens.llm.lines import remove_repeated_lines
 from weblens.llm.mixing import mix_sources, word_count
 from weblens.llm.quality import score_documents
 from weblens.llm.staging import scratch_path, stage
@@ -80,3 +82,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return jaccard_components(_documents(spark, folder))
+
+
+def chat_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with a legal order of roles, rendered for chat training."""
+    return repair_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document repeat earlier runs of three lines, and a digest of the rest."""
+    kept = remove_repeated_lines(_documents(spark, folder))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
