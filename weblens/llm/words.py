@@ -18,7 +18,7 @@ U64 = np.uint64
 # Odd multipliers with well-spread bits; any odd values would do.
 BYTE_STEP = 0x9E3779B97F4A7C15
 WORD_STEP = 0xC2B2AE3D27D4EB4F
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
