@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weblens.llm.decontamination import drop_leaks
 from weblens.llm.jaccard import jaccard_components
 from weblens.llm.mixing import in_training_order, mix_sources, word_count
-from weblens.llm.quality import score_documents
+from weblens.llm.quality import keep_good_documents
 from weblens.llm.queries import END_OF_DOCUMENT, curriculum_schedule
 from weblens.llm.staging import scratch_path
 from weblens.llm.token_files import id_checksums, read_token_files, write_token_files
@@ -17,7 +17,7 @@ from weblens.llm.tokens import default_tokenizer
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return score_documents(docs).filter("kept").select("document.*")
+    return keep_good_documents(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from weblens.llm.quality import Rule, score_documents
+from weblens.llm.quality import Rule, keep_good_documents, score_documents
 
 SPACE = "\x20\x09-\x0d"
 
@@ -36,7 +36,6 @@ def test_rules_are_thresholds(spark):
     plain = "the cat sat on a mat and it was happy to be there with all of its friends that day"
     rows = [(1, plain), (2, plain.upper()), (3, " ".join(f"{w} #|" for w in plain.split()))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert [r[0] for r in score_documents(docs).filter("kept").select("document.doc_id").collect()] == [1]
-    strict = score_documents(docs, [Rule("n_words", most=5)])
-    assert strict.filter("kept").count() == 0
+    assert [tuple(row) for row in keep_good_documents(docs).collect()] == [(1, plain)]
+    assert keep_good_documents(docs, [Rule("n_words", most=5)]).count() == 0
     assert score_documents(docs.limit(0)).count() == 0

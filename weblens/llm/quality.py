@@ -139,3 +139,15 @@ def score_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column:
     for rule in rules:
         verdict = verdict & rule.passes()
     return ratios.withColumn("kept", verdict)
+
+
+def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The documents that :func:`score_documents` keeps, with their own columns.
+
+    The counts observed on the way also hold the filter above the measures. The
+    optimizer would otherwise move it below them and replace every use of a
+    measure by a copy of its whole expression.
+    """
+    scored = score_documents(docs, rules)
+    counted = scored.observe("quality rules", F.count("*").alias("documents"), F.count_if("kept").alias("kept"))
+    return counted.filter("kept").select("document.*")
