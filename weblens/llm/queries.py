@@ -65,7 +65,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix_sources(rows, curriculum_schedule(rows), F.col("size"), order=F.col("mark"))
     first = F.get("placements", 0)["position"]
     result = mixed.select("document.doc_id", "size", "source_size", "target", "taken", first.alias("position"))
-    return result.repartitionByRange("position").sortWithinPartitions("position", "doc_id")
+    return result.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
