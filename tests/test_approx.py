@@ -55,11 +55,9 @@ def test_heavy_hitters_meet_bounds(spark, logs):
         assert abs(est - counts[(m, req)]) <= 0.005 * totals[m]
 
 
-def test_misra_gries_is_exact_when_counters_suffice(spark):
-    # Made-up rows for the test: one group with three items, one of them missing.
-    df = spark.createDataFrame([("g", "a")] * 5 + [("g", "b")] * 2 + [("g", None)] * 3, "grp string, item string")
-    out = df.mapInPandas(X._misra_gries(10), "grp string, item string, c long").groupBy("item").sum("c").collect()
-    assert sorted((r.item or "", r["sum(c)"]) for r in out) == [("", 3), ("a", 5), ("b", 2)]
+def test_missing_paths_are_heavy_hitters_too(spark):
+    logs = spark.sql("SELECT timestamp_ntz'2024-01-05 10:00:00' AS ts, if(id % 3 = 0, NULL, '/a') AS request FROM range(300)")
+    assert {(r.request, r.hits_est) for r in X.approx_top_endpoints(logs).collect()} == {(None, 100), ("/a", 200)}
 
 
 def test_sampled_overview_scales_up(logs):
@@ -69,20 +67,20 @@ def test_sampled_overview_scales_up(logs):
     assert abs(sum(r.hits_est for r in est) - total) <= 0.2 * total
 
 
-def test_forecast_is_mean_of_recent_hours(spark, logs):
-    fc = X.hourly_hits_forecast(logs)
-    rows = fc.collect()
-    assert rows and all(0 <= r.hour_of_day <= 23 for r in rows)
-    per_request = Counter(r.request for r in rows)
-    assert set(per_request.values()) == {24}
-    import datetime as dt
-
-    last = logs.where("ts is not null").selectExpr("max(to_date(ts))").collect()[0][0]
-    first = last - dt.timedelta(days=6)
-    req = max(per_request)
-    recent = logs.where("ts is not null").where(f"to_date(ts) >= date'{first}'").where(
-        logs.request.eqNullSafe(req)).selectExpr("hour(ts) as h").collect()
-    by_hour = Counter(r.h for r in recent)
+def test_forecast_weighs_all_past_days_by_age(spark, logs):
+    rows = X.hourly_hits_forecast(logs).collect()
+    assert rows and set(Counter(r.request for r in rows).values()) == {24}
+    seen = logs.where("ts is not null").selectExpr("request", "to_date(ts) AS day", "hour(ts) AS hour").collect()
+    last, first = max(r.day for r in seen), min(r.day for r in seen)
+    expected = defaultdict(float)
+    for r in seen:
+        expected[(r.request, r.hour)] += 0.5 ** ((last - r.day).days / 7)
+    total = sum(0.5 ** (age / 7) for age in range((last - first).days + 1))
     for r in rows:
-        if r.request == req:
-            assert r.hits_forecast == pytest.approx(by_hour.get(r.hour_of_day, 0) / 7)
+        assert r.hits_forecast == pytest.approx(expected[(r.request, r.hour_of_day)] / total)
+
+
+def test_forecast_of_missing_paths_and_of_nothing(spark):
+    logs = spark.sql("SELECT timestamp_ntz'2024-01-05 10:00:00' AS ts, CAST(NULL AS string) AS request FROM range(50)")
+    assert {r.hour_of_day: r.hits_forecast for r in X.hourly_hits_forecast(logs).collect()}[10] == 50
+    assert X.hourly_hits_forecast(logs.limit(0)).count() == 0

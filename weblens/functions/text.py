@@ -95,4 +95,4 @@ def parse_status_arg(value: str | None) -> int | None:
     return None
 
 
-STATUS_ARG_PATTERN = r"^[+-]?[0-9]+$"
+STATUS_ARG_PATTERN = r"^[+-]?[0-9]+\z"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # `date` text that reads as a real time: a day, optionally with HH:mm and
 # optionally :ss with a fraction. The cast then rejects impossible days/hours.
-LOG_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+LOG_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
 LOG_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # Report grains, in drill-down order.
@@ -131,9 +131,9 @@ def period_grain(period: Column | str) -> Column:
     p = _col(period)
     real_day = F.substring(p, 1, 10).try_cast("date").isNotNull()
     return (
-        F.when(p.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), F.lit("month"))
-        .when(p.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & real_day, F.lit("day"))
-        .when(p.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])$") & real_day, F.lit("hour"))
+        F.when(p.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"), F.lit("month"))
+        .when(p.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & real_day, F.lit("day"))
+        .when(p.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])\z") & real_day, F.lit("hour"))
     )
 
 

@@ -6,9 +6,6 @@ a hot group is reduced map-side before any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,34 +16,15 @@ def _month(logs: DataFrame) -> DataFrame:
     return logs.withColumn("month", time_bucket("ts", "month")).where(F.col("month").isNotNull())
 
 
-def approx_distinct_clients(logs: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
+def approx_distinct_clients(logs: DataFrame, sketch_bits: int = 12) -> DataFrame:
     """Distinct clients per month and endpoint within 10%, with exact hit counts.
 
-    Every group gets a HyperLogLog++ sketch (mergeable, map-side). Groups
-    whose estimate is below ``exact_below`` -- where a relative bound is
-    tight and a single miss would break it -- are recounted exactly; their
-    distinct pairs are few by construction, so the heavy groups that hold
-    most rows are never deduplicated row by row.
+    One HyperLogLog sketch per group, merged map-side. It counts small groups
+    exactly in practice and gives 0 where every client is NULL.
     """
-    keys = ["month", "request", "param"]
-    rows = _month(logs).select(*keys, "client")
-    sketch = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("client", rsd).alias("est"), F.count(F.lit(1)).alias("hits")
-    )
-    small = sketch.where(F.col("est") < exact_below).select(*keys)
-    r, s = rows.alias("r"), small.alias("s")
-    on = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-    exact = (
-        r.join(s, on, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("client").alias("exact"))
-    )
-    sk, ex = sketch.alias("sk"), exact.alias("ex")
-    joined = sk.join(ex, [F.col(f"sk.{k}").eqNullSafe(F.col(f"ex.{k}")) for k in keys], "left")
-    return joined.select(
-        *[F.col(f"sk.{k}").alias(k) for k in keys],
-        F.coalesce(F.col("ex.exact"), F.col("sk.est")).alias("clients_est"),
-        F.col("sk.hits").alias("hits"),
+    clients = F.hll_sketch_estimate(F.hll_sketch_agg("client", sketch_bits))
+    return _month(logs).groupBy("month", "request", "param").agg(
+        F.coalesce(clients, F.lit(0)).alias("clients_est"), F.count(F.lit(1)).alias("hits")
     )
 
 
@@ -60,49 +38,25 @@ def approx_latency_quantiles(logs: DataFrame, quantiles=(0.5, 0.95, 0.99), accur
     return agg.select("month", "request", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summaries of (group, item) pairs, at most ``k`` counters per group.
+def approx_top_endpoints(logs: DataFrame, support: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Heavy-hitter paths per month from one pass that keeps at most ``counters`` paths per month.
 
-    Each counter underestimates its item's count by at most (rows of the
-    group in the partition) / (k + 1); summed over partitions the error stays
-    below N / (k + 1) for a group of N rows.
+    Lists every path with at least ``support`` of its month's rows and none with
+    less than half of that. NULL paths are counted beside the sketch, which skips them.
     """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for batch in batches:
-            sizes = batch.groupby(["grp", "item"], dropna=False, sort=False).size()
-            for (grp, item), c in sizes.items():
-                key = None if isinstance(item, float) and pd.isna(item) else item
-                group = counters.setdefault(grp, {})
-                group[key] = group.get(key, 0) + int(c)
-            for grp, group in counters.items():
-                if len(group) > k:
-                    cut = sorted(group.values(), reverse=True)[k]
-                    counters[grp] = {i: c - cut for i, c in group.items() if c > cut}
-        rows = [(g, i, c) for g, group in counters.items() for i, c in group.items()]
-        yield pd.DataFrame(rows, columns=["grp", "item", "c"])
-
-    return summarise
-
-
-def approx_top_endpoints(logs: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Heavy-hitter paths per month in one bounded-memory pass (Misra-Gries).
-
-    Lists every path with at least ``support`` of its month's rows and none
-    with less than half of that; estimates are at most ``error`` x N low.
-    """
-    k = int(1 / error)
-    rows = _month(logs).select(F.col("month").alias("grp"), F.col("request").alias("item"))
-    summaries = rows.mapInPandas(_misra_gries(k), "grp string, item string, c long")
-    estimates = summaries.groupBy("grp", "item").agg(F.sum("c").alias("hits_est"))
-    totals = rows.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
-    threshold = F.lit(0.75 * support) * F.col("n")
-    return (
-        estimates.join(totals, "grp")
-        .where(F.col("hits_est") >= threshold)
-        .select(F.col("grp").alias("month"), F.col("item").alias("request"), F.col("hits_est").cast("long"))
+    most = int(2 / support)
+    months = _month(logs).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("request").isNull()).alias("nameless"),
+        F.expr(f"approx_top_k(request, {most}, {counters})").alias("top"),
+    )
+    named = F.transform(
+        F.filter("top", lambda x: x["item"].isNotNull()), lambda x: F.struct(x["item"].alias("item"), x["count"].alias("count"))
     )
+    nameless = F.array(F.struct(F.lit(None).cast("string").alias("item"), F.col("nameless").alias("count")))
+    rows = months.select("month", "n", F.explode(F.concat(named, nameless)).alias("top"))
+    listed = rows.where(F.col("top.count") >= F.lit(0.75 * support) * F.col("n"))
+    return listed.select("month", F.col("top.item").alias("request"), F.col("top.count").alias("hits_est"))
 
 
 def sampled_overview(logs: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
@@ -114,34 +68,26 @@ def sampled_overview(logs: DataFrame, fraction: float = 0.01, seed: int = 17) ->
     )
 
 
-def hourly_hits_forecast(logs: DataFrame, history_days: int = 7, min_hits_per_hour: float = 1.0) -> DataFrame:
-    """Next day's hits per hour for busy paths: the mean of the same hour over the last days.
+def hourly_hits_forecast(logs: DataFrame, half_life_days: float = 7.0, min_hits_per_hour: float = 1.0) -> DataFrame:
+    """Next day's hits per hour for busy paths: the mean of the same hour over all past days, recent days weighing more.
 
-    The forecast day follows the last day with traffic. A path is busy when
-    it averaged at least ``min_hits_per_hour`` over the history window; hours
-    without traffic count as zero.
+    The forecast day follows the last day with traffic. A day's weight halves
+    every ``half_life_days``; hours without traffic count as zero. A path is
+    busy when it is forecast at least ``min_hits_per_hour`` on average.
     """
     rows = logs.where(F.col("ts").isNotNull())
-    last_day = rows.agg(F.max(F.to_date("ts"))).collect()[0][0]
-    if last_day is None:
-        return rows.sparkSession.createDataFrame(
-            [], "request string, forecast_day string, hour_of_day int, hits_forecast double, history_days int"
-        )
-    start = F.date_sub(F.lit(last_day), history_days - 1)
-    window = rows.where(F.to_date("ts") >= start)
-    hourly = window.groupBy("request", F.hour("ts").alias("hour_of_day")).agg(F.count(F.lit(1)).alias("hits"))
-    busy = (
-        hourly.groupBy("request")
-        .agg(F.sum("hits").alias("total"))
-        .where(F.col("total") >= F.lit(min_hits_per_hour * 24 * history_days))
-        .select("request")
-    )
-    hours = busy.select("request", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
-    filled = hours.join(hourly, ["request", "hour_of_day"], "left")
-    return filled.select(
+    first_day, last_day = rows.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
+    days = (last_day - first_day).days + 1 if last_day else 0
+    total = sum(0.5 ** (age / half_life_days) for age in range(days)) or 1.0
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last_day).cast("date"), F.to_date("ts")) / F.lit(half_life_days))
+    hours = [F.sum(F.when(F.hour("ts") == hour, weight).otherwise(0.0)) / F.lit(total) for hour in range(24)]
+    paths = rows.groupBy("request").agg(F.array(*hours).alias("hours"))
+    busy = paths.where(F.aggregate("hours", F.lit(0.0), lambda a, b: a + b) >= F.lit(24 * min_hits_per_hour))
+    forecast = busy.select("request", F.posexplode("hours").alias("hour_of_day", "hits_forecast"))
+    return forecast.select(
         "request",
-        F.date_format(F.date_add(F.lit(last_day), 1), "yyyy-MM-dd").alias("forecast_day"),
+        F.date_add(F.lit(last_day).cast("date"), 1).cast("string").alias("forecast_day"),
         "hour_of_day",
-        (F.coalesce(F.col("hits"), F.lit(0)) / F.lit(float(history_days))).alias("hits_forecast"),
-        F.lit(history_days).alias("history_days"),
+        "hits_forecast",
+        F.lit(days).alias("history_days"),
     )

@@ -262,13 +262,13 @@ def merge_date_time(mapped: DataFrame) -> DataFrame:
 
 def _int_token(c: str) -> Column:
     tok = F.col(c)
-    return F.when(tok.rlike(r"^[+-]?[0-9]+$"), tok.try_cast("int"))
+    return F.when(tok.rlike(r"^[+-]?[0-9]+\z"), tok.try_cast("int"))
 
 
 def _duration_token(c: str) -> Column:
     tok = F.col(c)
     return F.when(tok.isNull(), F.lit(None).cast("double")).when(
-        tok.rlike(r"^[0-9]+(\.[0-9]+)?$"), tok.cast("double")
+        tok.rlike(r"^[0-9]+(\.[0-9]+)?\z"), tok.try_cast("double")
     ).otherwise(F.lit(0.0))
 
 
