@@ -100,3 +100,19 @@ def test_alert_job_matches_sql(spark, data_root, folder_name):
 def test_with_log_time_is_idempotent(spark, sf_mid):
     logs = logs_in(spark, sf_mid)
     assert with_log_time(logs).columns == logs.columns
+
+
+def test_tables_may_be_folders_of_files(spark, sf_small, tmp_path):
+    # Lines arrive in the order of their log files, so their folder keeps them in one part.
+    for name, parts in (("request_log", 3), ("log_lines", 1), ("uploads", 2)):
+        table = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        (table.coalesce(1) if parts == 1 else table.repartition(parts)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    # Made-up errors for the test, so that there is something to alert on.
+    logs = spark.read.schema(STORED_LOG_SCHEMA).parquet(f"{sf_small}/request_log.parquet").limit(6)
+    errors = logs.selectExpr("* EXCEPT (date, request, status)", "'2024-02-01 10:00:00' AS date", "'/down' AS request", "500 AS status")
+    errors.select(*STORED_LOG_SCHEMA.names).write.mode("append").parquet(str(tmp_path / "request_log.parquet"))
+    alerted = P.stream_error_alerts(spark, str(tmp_path)).collect()
+    assert [r.errors for r in alerted if r.request == "/down"] == [6]
+    _same(P.stream_minute_rollup(spark, str(tmp_path)).select("minute", "request", "hits"),
+          materialize_rollup(logs_in(spark, str(tmp_path))).select("minute", "request", "hits"))
+    assert P.stream_ingest_log_lines(spark, str(tmp_path)).count() == P.stream_ingest_log_lines(spark, sf_small).count() > 0

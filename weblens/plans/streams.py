@@ -1,8 +1,8 @@
 """Streaming jobs run over a folder of tables.
 
-The table file itself is the stream source (a file source filtered to the
-table's name), drained with an available-now trigger; the same job runs
-unchanged on a folder where new files keep arriving.
+The table itself, a single file or a folder of files, is the stream source. It is
+drained with an available-now trigger; the same job runs unchanged on a folder
+where new files keep arriving.
 """
 
 from __future__ import annotations
@@ -16,10 +16,15 @@ from weblens.sources.tables import uploads_in
 from weblens.streaming import alerts, ingest, rollup
 
 
+def _either(folder: str, table: str) -> str:
+    """The table's path as a pattern of one name: a plain path would have to be a folder."""
+    return f"{folder}/{{{table}.parquet}}"
+
+
 def stream_ingest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``log_lines`` into an appended, day-partitioned table and return it."""
     root = fresh_dir(spark, "stream-ingest")
-    source = ingest.lines_stream_of(spark, folder, pattern="log_lines.parquet")
+    source = ingest.lines_stream_of(spark, _either(folder, "log_lines"))
     ingest.start_ingest_stream(source, uploads_in(spark, folder), root, f"{root}/_checkpoint")
     return ingest.read_ingested(spark, root)
 
@@ -27,7 +32,7 @@ def stream_ingest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``request_log`` into the minute rollup and return the stored rollup."""
     root = fresh_dir(spark, "stream-rollup")
-    source = rollup.log_stream_of(spark, folder, pattern="request_log.parquet")
+    source = rollup.log_stream_of(spark, _either(folder, "request_log"))
     rollup.start_rollup_stream(source, root, f"{root}/_checkpoint")
     return rollup.read_rollup(spark, root)
 
@@ -35,7 +40,7 @@ def stream_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_error_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``request_log`` through the per-minute error alerting and return the alert table."""
     root = fresh_dir(spark, "stream-alerts")
-    source = rollup.log_stream_of(spark, folder, pattern="request_log.parquet")
+    source = rollup.log_stream_of(spark, _either(folder, "request_log"))
     alerts.start_alert_stream(source, root, f"{root}/_checkpoint")
     return alerts.read_alerts(spark, root)
 
