@@ -224,18 +224,19 @@ def late_rows_report(logs: DataFrame, block_rows: int = 1 << 20, tolerance_secon
 def client_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits per (client, agent): a gap of more than ``gap_minutes`` starts a new one.
 
-    Rows are sessionised inside hourly blocks per visitor; a block's first
-    visit continues the previous block's last one when the gap between them
-    is small, which a window over one summary row per block resolves. A very
-    busy visitor therefore never sorts in a single task.
+    Rows are first counted per visitor, time and path, so that windows run over
+    a visitor's distinct times, in hourly blocks. A block's first visit
+    continues the previous block's last one when the gap between them is small,
+    which a window over one summary row per block resolves.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     visitor = ["client", "agent"]
-    rows = logs.where(F.col("client").isNotNull() & F.col("ts").isNotNull()).select(
-        *visitor, "ts", "request", time_bucket("ts", "hour").alias("block")
-    )
+    rows = logs.where(F.col("client").isNotNull() & F.col("ts").isNotNull())
+    paths = rows.groupBy(*visitor, "ts", "request").agg(F.count(F.lit(1)).alias("hits"))
+    times = paths.groupBy(*visitor, "ts").agg(F.collect_list(F.struct("request", "hits")).alias("paths"))
+    times = times.withColumn("block", time_bucket("ts", "hour"))
     in_block = Window.partitionBy(*visitor, "block").orderBy("ts")
-    local = rows.withColumn("prev", F.lag("ts").over(in_block)).withColumn(
+    local = times.withColumn("prev", F.lag("ts").over(in_block)).withColumn(
         "starts", (F.col("prev").isNull() | (F.col("ts") > F.col("prev") + gap)).cast("int")
     ).withColumn("local_no", F.sum("starts").over(in_block.rangeBetween(Window.unboundedPreceding, 0)))
     blocks = local.groupBy(*visitor, "block").agg(
@@ -255,14 +256,14 @@ def client_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).select(
         *[F.col(f"l.{c}").alias(c) for c in visitor],
         F.col("l.ts").alias("ts"),
-        F.col("l.request").alias("request"),
+        F.explode("l.paths").alias("path"),
         (F.col("b.offset") + F.col("l.local_no") - F.col("b.cont")).cast("int").alias("session_no"),
     )
     return numbered.groupBy(*visitor, "session_no").agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct("request").alias("endpoints"),
+        F.sum("path.hits").alias("hits"),
+        F.count_distinct("path.request").alias("endpoints"),
     )
 
 
