@@ -37,7 +37,7 @@ class ItemIndex:
         words = Words(pa.array(texts, pa.string()), lower=True)
         values, at = words.windows(SHINGLE)
         owners = np.searchsorted(words.bounds, at, side="right") - 1
-        self.items = [np.unique(values[owners == i]) for i in range(len(texts))]
+        self.items = [np.unique(own) for own in np.split(values, np.searchsorted(owners, np.arange(1, len(texts))))]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.classes = []
         sizes = np.array([len(item) for item in self.items])
