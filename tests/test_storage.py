@@ -83,6 +83,40 @@ def test_replay_resumes_without_repeats(spark, sf_mid, expected):
     assert [tuple(r) for r in resumed.read().orderBy("id").collect()] == latest_rows
 
 
+def test_replay_stopped_between_two_uploads_keeps_the_first(spark, sf_mid, monkeypatch):
+    lines, uploads = lines_in(spark, sf_mid), uploads_in(spark, sf_mid)
+    store = LogStore(spark, fresh_dir(spark, "test-replay-stop"))
+    commit = store.commit
+
+    def stop_after_first(previous, **changes):
+        if previous:
+            raise InterruptedError
+        return commit(previous, **changes)
+
+    monkeypatch.setattr(store, "commit", stop_after_first)
+    with pytest.raises(InterruptedError):
+        P.replay_uploads(store, lines, uploads)
+    outcomes = I.upload_outcomes(I.resolve_layouts(lines, uploads), uploads)
+    first = outcomes.orderBy("seq").first()
+    assert [r.upload_id for r in store.commits().collect()] == [first.upload_id]
+    want = P.upload_rows(spark, lines, uploads, first.upload_id).select(*COLS)
+    assert sorted(map(str, store.read().select(*COLS).collect())) == sorted(map(str, want.collect()))
+
+
+def test_failed_upsert_leaves_the_old_days_and_second_writer_fails(spark, sf_mid, monkeypatch):
+    store = P.stored_log_table(spark, sf_mid)
+    old, count = store.current(), store.read().count()
+    new = store.read().where("log_day = '2024-02-14' OR log_day IS NULL").limit(5)
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "commit", lambda *_, **__: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            store.upsert_days(new)
+    assert store.current() == old and store.read().count() == count
+    store.commit(old, note="first writer")
+    with pytest.raises(Exception, match="exist"):
+        store.commit(old, note="second writer")
+
+
 @pytest.mark.parametrize("name", ["materialize_rollup", "overview_from_rollup", "drilldown_from_rollup_day"])
 def test_rollup_jobs_match_sql(spark, sf_mid, name):
     same_rows(getattr(P, name)(spark, sf_mid), sf_mid, getattr(P, name.upper() + "_SQL"))

@@ -312,8 +312,8 @@ def conform_log_schema(mapped: DataFrame) -> DataFrame:
 ORDER_COLUMNS = ("upload_id", "uploaded_at", "file", "chunk", "line_no")
 
 
-def number_rows(rows: DataFrame) -> DataFrame:
-    """Add ``id`` 1..N in upload order to rows carrying :data:`ORDER_COLUMNS`.
+def number_rows(rows: DataFrame, per_upload: bool = False) -> DataFrame:
+    """Add ``id`` 1..N in upload order to rows carrying :data:`ORDER_COLUMNS`; ``per_upload`` restarts at 1 for each.
 
     Rows are counted per chunk (one small row each); a running sum over the
     chunk summary in upload order gives each chunk's first id, and the row
@@ -322,7 +322,8 @@ def number_rows(rows: DataFrame) -> DataFrame:
     table -- see ``weblens.plans.ingest.stage`` -- rather than a long lineage.
     """
     counts = rows.groupBy("upload_id", "uploaded_at", "file", "chunk").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy("upload_id", "uploaded_at", "file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    uploads = Window.partitionBy("upload_id") if per_upload else Window
+    before = uploads.orderBy("upload_id", "uploaded_at", "file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("file", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("id_offset"))
     in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
     return rows.join(offsets, ["file", "chunk"]).withColumn(

@@ -12,20 +12,27 @@ from pyspark.sql import functions as F
 
 from weblens.operators import ingest as I
 from weblens.operators import rollup as U
-from weblens.plans.ingest import INGEST_MANIFEST_SQL, LATEST_UPLOAD_ROWS_SQL, SCAN_LOG_TABLE_SQL, upload_rows
+from weblens.plans.ingest import (
+    INGEST_MANIFEST_SQL,
+    LATEST_UPLOAD_ROWS_SQL,
+    SCAN_LOG_TABLE_SQL,
+    stage,
+    staged_records,
+    upload_rows,
+)
 from weblens.plans.reports import REQUEST_DRILLDOWN_DAY_SQL, REQUEST_OVERVIEW_SQL, STANDARD_PARAM, STANDARD_REQUEST
 from weblens.plans.sql_common import KEYS_SQL, LOGS_WITH_TS_SQL
 from weblens.plans.store import EmptyLoadError, LogStore
 from weblens.session import fresh_dir
-from weblens.sources.tables import lines_in, logs_in, uploads_in
+from weblens.sources.tables import lines_in, table_path, uploads_in
 
 OUTCOME_COLUMNS = ("upload_id", "seq", "files", "accepted_files", "rows", "outcome")
 
 
 def stored_log_table(spark: SparkSession, folder: str) -> LogStore:
-    """A new store whose first committed version holds ``request_log`` of ``folder``."""
+    """A new store whose table is ``request_log`` of ``folder``, read where it lies."""
     store = LogStore(spark, fresh_dir(spark, "store"))
-    store.replace(logs_in(spark, folder), allow_empty=True, note="initial")
+    store.register(table_path(folder, "request_log"))
     return store
 
 
@@ -57,36 +64,34 @@ def replay_uploads(
 ) -> DataFrame:
     """Apply uploads in order as full replacements, resuming after the last committed one.
 
-    Every applied upload gets a commit marker (a row in ``<store>/applied``).
-    Pending uploads are those without a marker; when ``max_uploads`` is set
-    only that many are applied in this run (a stop). Because each upload
-    fully replaces the table, the pending run's net effect is its last
-    ``replaced`` upload: that one is written and committed as a new version,
-    then the markers of all pending uploads are appended in one file. A
-    refused upload leaves the table as it was. Re-running after a stop at
-    any point gives the same markers and the same final table.
+    One job writes the rows of all pending uploads, a folder for each. Then
+    every upload is committed in its turn: its commit record switches readers
+    to its rows and marks it as applied in one step. A refused upload is marked
+    and leaves the table as it was. After a stop at any point the next run goes
+    on with the first upload without a mark. ``max_uploads`` applies only so
+    many in this run. Returns the outcome of every upload applied so far.
     """
     spark = store.spark
-    applied_path = f"{store.root}/applied"
     outcomes = I.upload_outcomes(I.resolve_layouts(lines, uploads), uploads).select(*OUTCOME_COLUMNS)
-    try:
-        applied = spark.read.schema(outcomes.schema).parquet(applied_path)
-        done = applied.select("upload_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        done = spark.createDataFrame([], "upload_id long")
-    pending = outcomes.join(done, "upload_id", "left_anti")
-    if max_uploads is not None:
-        first = pending.agg(F.min("seq")).collect()[0][0]
-        if first is not None:
-            pending = pending.where(F.col("seq") < F.lit(first + max_uploads))
-    last = pending.where(F.col("outcome") == "replaced").orderBy(F.col("seq").desc()).select("upload_id").limit(1).collect()
-    if last:
-        upload_id = last[0][0]
-        store.replace(upload_rows(spark, lines, uploads, upload_id), note=f"upload {upload_id}")
-    pending.coalesce(1).write.mode("append").parquet(applied_path)
-    return spark.read.schema(outcomes.schema).parquet(applied_path)
+    outcomes = stage(outcomes, fresh_dir(spark, "outcomes"))
+    applied = lambda: store.commits().where("upload_id IS NOT NULL").select("upload_id")
+    pending = outcomes.join(applied(), "upload_id", "left_anti").orderBy("seq")
+    pending = stage(pending if max_uploads is None else pending.limit(max_uploads), fresh_dir(spark, "pending"))
+
+    mine = uploads.join(pending.select("upload_id"), "upload_id", "left_semi")
+    records = staged_records(spark, lines.join(mine.select("file"), "file", "left_semi"), mine)
+    rows = I.number_rows(records.where("drop_reason IS NULL"), per_upload=True).select("upload_id", *I.LOG_OUTPUT)
+    path = fresh_dir(spark, "uploads")
+    rows.hint("rebalance", "upload_id").write.partitionBy("upload_id").parquet(path)
+
+    state = store.current()
+    for upload in pending.orderBy("seq").toLocalIterator():
+        change = {}
+        if upload["outcome"] == "replaced":
+            part = {"path": f"{path}/upload_id={upload['upload_id']}", "external": False, "replaced_days": []}
+            change = {"parts": [part], "rows": upload["rows"], "rollup": None}
+        state = store.commit(state, upload_id=upload["upload_id"], note=upload["outcome"], **change)
+    return outcomes.join(applied(), "upload_id", "left_semi").select(*OUTCOME_COLUMNS)
 
 
 def replay_uploads_after_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +110,7 @@ def _with_rollup(spark: SparkSession, folder: str) -> LogStore:
 
 
 def materialize_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute the minute rollup and store it inside the table version it came from."""
+    """Compute the minute rollup and commit it with the table that it came from."""
     return _with_rollup(spark, folder).read_rollup()
 
 
@@ -121,15 +126,11 @@ def drilldown_from_rollup_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_rollup_increment(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the latest upload's rollup into the stored rollup by key and store the result."""
+    """Add the latest upload to the stored table and merge its rollup into the stored one by key."""
     store = _with_rollup(spark, folder)
-    increment = U.materialize_rollup(latest_upload_rows(lines_in(spark, folder), uploads_in(spark, folder)))
-    merged = U.merge_rollups(store.read_rollup(), increment)
-    path = fresh_dir(spark, "rollup")
-    merged.write.parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
-
-
+    new = latest_upload_rows(lines_in(spark, folder), uploads_in(spark, folder))
+    store.append(new, rollup=U.merge_rollups(store.read_rollup(), U.materialize_rollup(new)))
+    return store.read_rollup()
 
 
 # ---------------------------------------------------------------------------

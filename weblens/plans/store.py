@@ -2,38 +2,35 @@
 
 Layout under a store root (any Hadoop-compatible path)::
 
-    versions/<seq>-<uuid>/table     request rows, partitioned by log_day
-    versions/<seq>-<uuid>/manifest  per-file ingest manifest
-    versions/<seq>-<uuid>/rollup    minute rollup of that same version
-    commits/                        commit log: one JSON record per committed version
-
-A replacement writes a complete new version directory first and only then
-appends its commit record, so readers (which take the highest committed
-sequence number) see the old table or the new one, never a mix or nothing.
-A failed or refused write leaves no commit record and the previous version
-stays current. Day upserts rewrite only the affected ``log_day`` partitions
-of the current version with Spark's dynamic partition overwrite.
+    versions/<seq>-<uuid>/table     request rows that one write added
+    versions/<seq>-<uuid>/manifest  per-file ingest manifest of a load
+    versions/<seq>-<uuid>/rollup    minute rollup of the whole table
+    commits/<seq>.json              one record per committed state of the table
+
+Files are never changed once written. A commit record names the folders that
+make up the table, the days of each that later writes replaced, and the rollup
+that belongs to them. Readers take the newest record, so they see the old state
+or the new one; a write that fails before its record leaves readers on the old
+state. A record is created only if its number is free, so of two writers that
+started from the same state the second one fails.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from weblens.schema import LOG_SCHEMA, MANIFEST_SCHEMA, ROLLUP_SCHEMA
+from weblens.sources.tables import scan_log_table
 
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("version", StringType()),
-        StructField("rows", LongType()),
-        StructField("committed_at", TimestampNTZType()),
-        StructField("note", StringType()),
-    ]
+COMMIT_SCHEMA = (
+    "seq long, version string, parts array<struct<path: string, external: boolean, replaced_days: array<string>>>, "
+    "rollup string, rows long, upload_id long, committed_at timestamp_ntz, note string"
 )
 
 
@@ -41,8 +38,13 @@ class EmptyLoadError(RuntimeError):
     """A load gave no rows; the stored table was left as it was."""
 
 
+def _day() -> Column:
+    """A row's day; rows without one share the empty day."""
+    return F.coalesce("log_day", F.lit(""))
+
+
 class LogStore:
-    """A request table kept as committed versions under ``root``."""
+    """A request table kept as committed states under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,22 +66,9 @@ class LogStore:
             raise
 
     def current(self) -> dict | None:
-        """The latest committed version record, or None."""
-        latest = self.commits().orderBy(F.col("seq").desc()).limit(1).collect()
-        return latest[0].asDict() if latest else None
-
-    def _commit(self, seq: int, version: str, rows: int, note: str = "") -> None:
-        record = [(seq, version, rows, _dt.datetime.now(), note)]
-        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commits_path)
-
-    # -- paths --------------------------------------------------------------
-
-    def version_path(self, version: str) -> str:
-        return f"{self.root}/versions/{version}"
-
-    def table_path(self, version: str | None = None) -> str:
-        version = version or self._require_current()["version"]
-        return f"{self.version_path(version)}/table"
+        """The newest commit record, or None."""
+        latest = self.commits().orderBy(F.col("seq").desc_nulls_last()).limit(1).collect()
+        return latest[0].asDict(recursive=True) if latest else None
 
     def _require_current(self) -> dict:
         cur = self.current()
@@ -87,82 +76,114 @@ class LogStore:
             raise FileNotFoundError(f"no committed table under {self.root}")
         return cur
 
+    def commit(self, previous: dict | None, **changes) -> dict:
+        """Make ``previous`` with ``changes`` the table's new state; fails if another writer came first."""
+        state = previous or {"seq": 0, "version": None, "parts": [], "rollup": None, "rows": 0}
+        record = state | {"upload_id": None, "note": "", "committed_at": _dt.datetime.now().isoformat()} | changes
+        record["seq"] = state["seq"] + 1
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/{record['seq']:08d}.json")
+        out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path, False)
+        try:
+            out.write(bytearray(json.dumps(record, default=str).encode()))
+        finally:
+            out.close()
+        return record
+
     # -- reads --------------------------------------------------------------
 
-    def read(self, version: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The committed request table with its explicit schema."""
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.table_path(version))
+        parts = [self._read_part(part) for part in self._require_current()["parts"]]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _read_part(self, part: dict) -> DataFrame:
+        if part["external"]:
+            rows = scan_log_table(self.spark, part["path"]).select(*LOG_SCHEMA.names)
+        else:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(part["path"])
+        return rows.where(~_day().isin(part["replaced_days"])) if part["replaced_days"] else rows
+
+    def read_manifest(self) -> DataFrame:
+        """The per-file manifest of the latest load."""
+        version = self._require_current()["version"]
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/versions/{version}/manifest")
+
+    def read_rollup(self) -> DataFrame:
+        """The rollup of the committed table; an error when the table changed since it was built."""
+        path = self._require_current()["rollup"]
+        if path is None:
+            raise FileNotFoundError(f"the table under {self.root} has no rollup of its current rows")
+        return self.spark.read.schema(ROLLUP_SCHEMA).parquet(path)
 
-    def read_manifest(self, version: str | None = None) -> DataFrame:
-        version = version or self._require_current()["version"]
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.version_path(version)}/manifest")
+    # -- writes -------------------------------------------------------------
 
-    def read_rollup(self, version: str | None = None) -> DataFrame:
-        version = version or self._require_current()["version"]
-        return self.spark.read.schema(ROLLUP_SCHEMA).parquet(f"{self.version_path(version)}/rollup")
+    def _new_version(self, previous: dict | None) -> str:
+        return f"{(previous['seq'] if previous else 0) + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    # -- writes -------------------------------------------------------------
+    def _write_rows(self, rows: DataFrame, version: str) -> tuple[dict, DataFrame]:
+        path = f"{self.root}/versions/{version}/table"
+        # Rebalance lets adaptive execution split a heavy day over several
+        # writers and merge light days, instead of one task per day.
+        rows.select(*LOG_SCHEMA.names).hint("rebalance", "log_day").write.partitionBy("log_day").parquet(path)
+        part = {"path": path, "external": False, "replaced_days": []}
+        return part, self._read_part(part)
+
+    def _write_rollup(self, rollup: DataFrame, version: str) -> str:
+        path = f"{self.root}/versions/{version}/rollup"
+        rollup.write.parquet(path)
+        return path
 
-    def replace(
-        self,
-        rows: DataFrame,
-        manifest: DataFrame | None = None,
-        allow_empty: bool = False,
-        version: str | None = None,
-        note: str = "",
-    ) -> dict:
-        """Write ``rows`` as a new version and switch readers to it after the write commits.
+    def register(self, path: str) -> dict:
+        """Make the request table at ``path`` the current one, where it lies and without a copy."""
+        part = {"path": path, "external": True, "replaced_days": []}
+        rows = self._read_part(part).count()
+        return self.commit(self.current(), parts=[part], rows=rows, rollup=None, note="registered")
+
+    def replace(self, rows: DataFrame, manifest: DataFrame | None = None, allow_empty: bool = False, note: str = "") -> dict:
+        """Write ``rows`` as the whole new table and switch readers to it.
 
         An empty load is refused (``EmptyLoadError``) unless ``allow_empty``,
-        and the previous version stays current. ``version`` names the new
-        version folder; reusing a name overwrites that uncommitted folder,
-        which makes a retried step idempotent.
+        and the previous table stays current.
         """
         cur = self.current()
-        seq = (cur["seq"] if cur else 0) + 1
-        version = version or f"{seq:08d}-{uuid.uuid4().hex[:12]}"
-        table = f"{self.version_path(version)}/table"
-        # Rebalance lets adaptive execution split a heavy day over several
-        # writers and merge light days, instead of one task per day.
-        (
-            rows.select(*[f.name for f in LOG_SCHEMA.fields])
-            .hint("rebalance", "log_day")
-            .write.mode("overwrite")
-            .partitionBy("log_day")
-            .parquet(table)
-        )
+        version = self._new_version(cur)
+        part, written = self._write_rows(rows, version)
         if manifest is not None:
-            manifest.write.mode("overwrite").parquet(f"{self.version_path(version)}/manifest")
-        written = self.spark.read.schema(LOG_SCHEMA).parquet(table).count()
-        if written == 0 and not allow_empty:
+            manifest.write.parquet(f"{self.root}/versions/{version}/manifest")
+        count = written.count()
+        if count == 0 and not allow_empty:
             raise EmptyLoadError("the load gave no rows; the stored table is unchanged")
-        self._commit(seq, version, written, note)
-        return {"seq": seq, "version": version, "rows": written}
-
-    def write_rollup(self, rollup: DataFrame, version: str | None = None) -> str:
-        """Store a rollup inside the table version it was computed from."""
-        version = version or self._require_current()["version"]
-        path = f"{self.version_path(version)}/rollup"
-        rollup.write.mode("overwrite").parquet(path)
-        return path
+        return self.commit(cur, version=version, parts=[part], rows=count, rollup=None, note=note)
+
+    def append(self, rows: DataFrame, rollup: DataFrame | None = None) -> dict:
+        """Add ``rows``, numbered after the largest stored id, together with the ``rollup`` of the grown table."""
+        cur = self._require_current()
+        version = self._new_version(cur)
+        part, written = self._write_rows(self._numbered_after(rows), version)
+        path = self._write_rollup(rollup, version) if rollup is not None else None
+        return self.commit(cur, version=version, parts=[*cur["parts"], part], rows=cur["rows"] + written.count(), rollup=path)
+
+    def write_rollup(self, rollup: DataFrame) -> dict:
+        """Store the rollup of the current table."""
+        cur = self._require_current()
+        return self.commit(cur, rollup=self._write_rollup(rollup, self._new_version(cur)))
 
-    def upsert_days(self, rows: DataFrame) -> int:
-        """Replace only the ``log_day`` partitions present in ``rows`` in the current version.
+    def upsert_days(self, rows: DataFrame) -> dict:
+        """Replace the days present in ``rows``; other days keep their files.
 
-        Untouched days keep their files. New rows are numbered after the
-        largest stored id. Spark's dynamic partition overwrite stages the new
-        partitions and swaps them in at job commit.
+        New rows are numbered after the largest stored id. They are written
+        beside the old files, and one commit record switches all days at once.
         """
         cur = self._require_current()
-        stored = self.read(cur["version"])
-        top = stored.agg(F.max("id")).collect()[0][0] or 0
-        shifted = rows.withColumn("id", F.col("id") + F.lit(top))
-        (
-            shifted.select(*[f.name for f in LOG_SCHEMA.fields])
-            .hint("rebalance", "log_day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("log_day")
-            .parquet(self.table_path(cur["version"]))
-        )
-        return top
+        version = self._new_version(cur)
+        part, written = self._write_rows(self._numbered_after(rows), version)
+        days = [day for (day,) in written.select(_day()).distinct().collect()]
+        kept = [old | {"replaced_days": sorted({*old["replaced_days"], *days})} for old in cur["parts"]]
+        state = [*kept, part]
+        count = reduce(DataFrame.unionByName, [self._read_part(x) for x in state]).count()
+        return self.commit(cur, version=version, parts=state, rows=count, rollup=None)
+
+    def _numbered_after(self, rows: DataFrame) -> DataFrame:
+        top = self.read().agg(F.max("id")).first()[0] or 0
+        return rows.withColumn("id", F.col("id") + F.lit(top))
