@@ -167,3 +167,18 @@ def test_text_files_round_trip(spark, sf_mid, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert splits > len(chunks), "files should be read by several tasks each"
     assert got_rows == [tuple(r)[1:15] for r in usable]
+
+
+def test_load_text_logs_commits_rows_and_manifest(spark, tmp_path):
+    """The log lines are made up for the test."""
+    from weblens.plans.ingest import load_text_logs
+
+    (tmp_path / "a.log").write_text("#Fields: date time cs-uri-stem sc-status\n2024-01-01 10:00:00 /a 200\n2024-01-02 10:00:00 /b 404\n")
+    (tmp_path / "b.log").write_text("#Fields: cs-uri-stem time-taken\n/c 15\n")
+    store = LogStore(spark, fresh_dir(spark, "test-text"))
+    assert load_text_logs(store, str(tmp_path))["rows"] == 3
+    got = store.read().orderBy("id").select("id", "date", "request", "status", "duration").collect()
+    assert [tuple(r) for r in got] == [
+        (1, "2024-01-01 10:00:00", "/a", 200, None), (2, "2024-01-02 10:00:00", "/b", 404, None), (3, None, "/c", None, 15.0)
+    ]
+    assert sorted((r["rows"], r["dropped"]) for r in store.read_manifest().collect()) == [(1, 0), (2, 0)]
