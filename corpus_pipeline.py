@@ -32,15 +32,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents as the source weights ask, in training order; a copy taken in part stays whole."""
+    """Repeat or leave out documents as the source weights ask; a copy taken in part stays whole.
+
+    ``position`` is the moment at which training reads a copy, and the table's order.
+    """
     mixed = mix_sources(docs, curriculum_schedule(docs), word_count("text"), order=F.xxhash64("doc_id", "text"))
-    return in_training_order(mixed).select("document.*")
+    return in_training_order(mixed).select(*[f"document.{name}" for name in docs.columns if name != "position"], "position")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the token files and report each document's place, length and checksum in them."""
+    """Write the token files in training order and report each document's place, length and checksum in them."""
     path = scratch_path(spark, "corpus_tokens")
-    write_token_files(docs, path, default_tokenizer(), END_OF_DOCUMENT)
+    write_token_files(docs, path, default_tokenizer(), END_OF_DOCUMENT, order_column="position")
     return id_checksums(read_token_files(spark, path))
 
 

@@ -3,7 +3,8 @@
 Documents are range-partitioned and sorted by id, so every file, stripe and row
 group covers a narrow span of ids. ORC keeps integers run-length encoded, with
 minima and maxima per row group and a Bloom filter on the ids: a reader asking
-for a few documents skips all other stripes by metadata alone.
+for a few documents skips all other stripes by metadata alone. Files for training
+may have the order in which a run reads them instead; the Bloom filter still helps.
 """
 
 from __future__ import annotations
@@ -31,12 +32,19 @@ TOKEN_ROWS = "part int, doc_id long, offset long, n_tokens long, ids array<int>"
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    end_id: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    order_column: str | None = None,
 ) -> None:
-    """Encode every whole text, append ``end_id`` and write the ids in ascending document order.
+    """Encode every whole text, append ``end_id`` and write the ids in ascending order of ``order_column``.
 
-    A null text counts as empty and gives the end id alone. Rows with equal ids
-    are kept and ordered by text; rows with a null id come first. An empty
+    Without an ``order_column``, and where its values are equal, documents are
+    ordered by id. A null text counts as empty and gives the end id alone. Rows
+    with equal ids are kept and ordered by text; nulls come first. An empty
     table gives an empty set of files. Other columns are ignored.
     """
 
@@ -60,8 +68,10 @@ def write_token_files(
             )
             offset += int(bounds[-1])
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    place = F.col(order_column or id_column).alias("place")
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), place)
+    order = ["place", "doc_id"] if order_column else ["doc_id"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order, "text").select("doc_id", "text")
     ordered.mapInArrow(encode, TOKEN_ROWS).write.format("orc").options(**ORC_OPTIONS).save(f"{path}/tokens")
     parts = docs.sparkSession.read.schema(TOKEN_ROWS).orc(f"{path}/tokens").groupBy("part")
     totals = parts.agg(F.sum("n_tokens").alias("n_tokens"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
