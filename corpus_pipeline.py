@@ -10,7 +10,7 @@ from weblens.llm.jaccard import jaccard_components
 from weblens.llm.mixing import in_training_order, mix_sources, word_count
 from weblens.llm.quality import keep_good_documents
 from weblens.llm.queries import END_OF_DOCUMENT, curriculum_schedule
-from weblens.llm.staging import scratch_path
+from weblens.llm.staging import number_rows, scratch_path
 from weblens.llm.token_files import id_checksums, read_token_files, write_token_files
 from weblens.llm.tokens import default_tokenizer
 
@@ -21,9 +21,15 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates; rows without an id all stay."""
-    extra = jaccard_components(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near duplicates: the one with the least id, or any if none has an id.
+
+    Rows are told apart by their place in the table, as ids may be missing or repeated.
+    """
+    rows = number_rows(docs, "row_number")
+    groups = jaccard_components(rows, id_column="row_number").select(F.col("doc_id").alias("row_number"), "component_id")
+    choice = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
+    first = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(choice.alias("row_number"))
+    return rows.join(first, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,3 +26,12 @@ def test_token_files_keep_the_training_order(spark, documents, tokenizer, stored
     assert len(set(wanted)) < len(wanted) and wanted != sorted(wanted)
     tokens = corpus_pipeline.write_tokens(spark, mixed, str(tmp_path))
     assert [row.doc_id for row in tokens.orderBy("start").collect()] == wanted
+
+
+def test_one_row_stays_of_each_group_whatever_the_ids(spark, stored, tmp_path):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc")
+    rows = [(7, a), (3, a), (3, a), (None, a + " end"), (None, b), (None, b), (5, c), (5, "other words"), (None, None), (None, None)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "documents")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()
+    wanted = [(3, a), (None, b), (5, c), (5, "other words"), (None, None), (None, None)]
+    assert sorted(map(tuple, kept), key=str) == sorted(wanted, key=str)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import atexit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from weblens.session import fresh_dir
 
@@ -29,3 +30,17 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     path = scratch_path(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def number_rows(table: DataFrame, column: str) -> DataFrame:
+    """Add ``column``, each row's number from 0 in a table read from Parquet files.
+
+    Numbers follow the files by path and the rows in them, so every later
+    reading of the same files gives the same ones and no copy of the table is needed.
+    """
+    file, start = f"{column}_file", f"{column}_start"
+    placed = table.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(column))
+    earlier = Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)  # a row per file
+    starts = placed.groupBy(file).agg(F.count("*").alias("n")).select(file, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(start))
+    numbered = placed.join(F.broadcast(stage(starts, "file_starts")), file)
+    return numbered.select(*table.columns, (F.col(start) + F.col(column)).alias(column))
