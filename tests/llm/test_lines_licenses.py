@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from weblens.llm.licenses import scan_licenses
+from weblens.llm.licenses import match_notices, scan_licenses
 from weblens.llm.lines import remove_repeated_lines
 
 
@@ -58,3 +58,27 @@ def test_licenses_pass_down_the_folders(spark):
         None: (None, None),
     }
     assert scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_notices_are_found_whatever_stands_around_them(spark):
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    mit = 'to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software'
+    lesser = "under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of"
+    wanted = {
+        apache: "Apache-2.0",
+        "word " * 500 + apache + " word" * 500: "Apache-2.0",
+        "This tool is small. Released under the MIT License. Have fun with it.": "MIT",
+        f"Permission is hereby granted, free of charge, {mit} without restriction": "MIT",
+        "# SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "# SPDX-License-Identifier: Zlib": None,
+        "licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "licensed under the GNU General Public License, version 4": None,
+        "licensed under the GNU General Public License": "GPL-3.0",
+        f"/* you can redistribute it {lesser} the License": "LGPL-2.1",
+        "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+    }
+    files = spark.createDataFrame([(text, text) for text in wanted], "path string, text string")
+    found = {row.path: row.license for row in match_notices(files).collect()}
+    assert {text: found.get(text) for text in wanted} == wanted

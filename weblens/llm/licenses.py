@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -9,56 +10,179 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Short public notices, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+# Names that follow "under the" in notices, by SPDX identifier; of each name without its version the last one counts.
+NAMES = {
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "Apache-1.1": "Apache Software License, Version 1.1",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "EPL-1.0": "Eclipse Public License, version 1.0",
+    "EPL-2.0": "Eclipse Public License, version 2.0",
+    "GFDL-1.1": "GNU Free Documentation License, version 1.1",
+    "GFDL-1.2": "GNU Free Documentation License, version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License, version 1.3",
+    "GPL-1.0": "GNU General Public License, version 1",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "ISC": "ISC License",
+    "LGPL-2.0": "GNU Library General Public License, version 2",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "MIT": "MIT License",
+    "MPL-1.1": "Mozilla Public License, version 1.1",
+    "MPL-2.0": "Mozilla Public License, v. 2.0",
 }
-NOTICE_LINE = r"(?i)licen[sc]e|permission|redistribution|creative commons"
+COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+NAMES |= {f"CC-{k}-{v}": f"Creative Commons {name} {v}" for k, name in COMMONS.items() for v in ("2.0", "2.5", "3.0", "4.0")}
+# Passages that only the licence texts themselves have.
+PASSAGES = [
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD-2-Clause", "other materials provided with the distribution. This software is provided by the copyright holders and contributors"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("Artistic-1.0", "The intent of this document is to state the conditions under which a Package may be copied"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GFDL-1.1", "GNU Free Documentation License Version 1.1, March 2000"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+]
+NOTICE_TEXT = r"(?i)licen[sc]e|permission|redistribution|creative commons|\bunder\b.{0,20}(?:\bcc\b|gpl|mpl|apache)|public domain"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([.-].*)?$"
 LEAST_COSINE = 0.6
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+TAG = "spdx-license-identifier"
+# Spellings made alike, in lower case: GPLv3 and GPL-3, v. 2 and version 2, 2.0 and 2, CC BY and CC-BY.
+ALIKE = [
+    (r"licence", "license"),
+    (r"(?<=gpl)[\s,-]*(?:v(?:ersion|\.)?)?[\s-]*(?=\d)", "-"),
+    (r"\bv(?:ersion|\.)?\s*(?=\d)", "version "),
+    (r"(?<=\bcc)\s+(?=by\b)", "-"),
+    (r"(?<=\bcc-by)((?:-[a-z]{2})*)\s+(?=\d)", "{1}-"),
+    (r"(?<=\d)(?:\.0)+(?![\d.]*\d)", ""),
+    (r"(?<=\d)(?:-only\b|-or-later\b|\+)", ""),
+]
+# A version may stand this many terms before or after the words that are compared.
+NEAR = 4
+
+
+def _terms(text: str) -> list[str]:
+    text = text.lower()
+    for pattern, spelling in ALIKE:
+        text = re.sub(pattern, spelling.replace("{1}", r"\1"), text)
+    return re.findall(TERM, text)
+
+
+def _notices() -> list[tuple[str, list[str], list[str], bool]]:
+    """(identifier, terms, terms that must be near, whether no version may be near) of every notice."""
+    found, bare = [], {}
+    versions = lambda terms: [term for term in terms if re.search(r"\d", term)]
+    under = lambda title: f"under {'a' if title.startswith('Creative') else 'the'} {title}"
+    for name, title in NAMES.items():
+        texts = [under(title), f"licensed under {name}", f"under the {name}"]
+        if title.startswith("GNU"):
+            kind, version = title.split(", version ")
+            texts.append(f"under the terms of the {kind} as published by the Free Software Foundation, either version {version} of the License")
+        found += [(name, _terms(text), versions(_terms(text)), False) for text in texts]
+        unversioned = re.sub(r",? (?:(?i:version|v\.) )?\d\.?\d?$", "", title)
+        if unversioned != title:
+            bare[unversioned] = name
+    found += [(name, _terms(text), versions(_terms(text)), False) for name, text in PASSAGES]
+    found += [(name, [TAG, *_terms(name)], [TAG], False) for name in sorted({name for name, *_ in found})]
+    return found + [(name, _terms(under(title)), [], True) for title, name in bare.items()]
+
+
+_NOTICES = _notices()
+_SPREAD = Counter(term for _, term in {(name, term) for name, terms, *_ in _NOTICES for term in terms})
+_LICENSES = sorted({name for name, *_ in _NOTICES})
+# Weight of a term by how few licences have it; a term of no notice weighs as one of a single licence.
+RARE = math.log(1 + len(_LICENSES))
+IDF = {term: math.log(1 + len(_LICENSES) / n) for term, n in sorted(_SPREAD.items())}
+
+
+def _as_rows() -> list[dict]:
+    """Every notice with its weights at length 1 and its anchor, its rarest term, by which it is laid on a text."""
+    rows = []
+    for name, terms, needs, bare in _NOTICES:
+        weights = {term: n * IDF[term] for term, n in Counter(terms).items()}
+        length = math.sqrt(sum(w * w for w in weights.values()))
+        anchor = max(terms, key=lambda term: (IDF[term], len(term)))
+        row = {"license": name, "rank": -_LICENSES.index(name), "anchor": anchor, "before": terms.index(anchor), "size": len(terms)}
+        rows.append(row | {"needs": needs, "bare": bare, "weights": {term: w / length for term, w in weights.items()}})
+    return rows
+
 
-_COUNTS = {name: Counter(re.findall(TERM, notice.lower())) for name, notice in NOTICES.items()}
-_SPREAD = Counter(term for counts in _COUNTS.values() for term in counts)
-# Weight of a term by how few notices have it; a term of no notice weighs as one of a single notice.
-RARE = math.log(1 + len(NOTICES))
-IDF = {term: math.log(1 + len(NOTICES) / n) for term, n in sorted(_SPREAD.items())}
+_ROWS = _as_rows()
+_ROW_TYPE = "license string, rank int, anchor string, before int, size int, needs array<string>, bare boolean, weights map<string,double>"
+REACH = max(row["size"] for row in _ROWS) + NEAR
 
 
-def _lookup(values: dict[str, float], default: float) -> Column:
-    pairs = [F.lit(x) for pair in values.items() for x in pair]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col("term")), F.lit(default))
+def _cosine(window: Column, weights: Column) -> Column:
+    idf = F.from_json(F.lit(json.dumps(IDF)), "map<string,double>")
+    weighed = F.transform(
+        F.array_distinct(window),
+        lambda term: F.struct(
+            (F.size(F.filter(window, lambda x: x == term)) * F.coalesce(F.try_element_at(idf, term), F.lit(RARE))).alias("w"),
+            F.coalesce(F.try_element_at(weights, term), F.lit(0.0)).alias("v"),
+        ),
+    )
+    total = lambda value: F.aggregate(weighed, F.lit(0.0), lambda sum_, x: sum_ + value(x))
+    return F.round(total(lambda x: x["w"] * x["v"]) / F.sqrt(total(lambda x: x["w"] * x["w"])), 6)
 
 
 def match_notices(files: DataFrame) -> DataFrame:
-    """``path, license, cosine`` for each file (``path``, ``text``) with a line close to a known notice.
+    """``path, license, cosine`` for each file (``path``, ``text``) with words close to a known notice.
 
-    Every line that speaks of licences is compared with every notice by the
-    cosine of their sparse TF-IDF vectors. The closest pair decides; ties go to
-    the identifier that sorts first.
+    Each notice is laid on the text wherever its rarest term occurs, whatever
+    the line breaks, and compared with as many words by the cosine of their
+    sparse TF-IDF vectors. A version that a notice names must be near, and a
+    notice without one stands for the licence's last version. The closest pair
+    decides; ties go to the identifier that sorts first.
     """
-    lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(NOTICE_LINE))
-    found = files.select("path", F.explode(F.array_distinct(lines)).alias("line"))
-    terms = found.select("path", "line", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(f"({TERM})"))).alias("term"))
-    weights = terms.groupBy("path", "line", "term").agg(F.count("*").alias("n")).withColumn("w", F.col("n") * _lookup(IDF, RARE))
-    products = []
-    for name, counts in _COUNTS.items():
-        vector = {term: n * IDF[term] for term, n in counts.items()}
-        length = math.sqrt(sum(w * w for w in vector.values()))
-        products.append(F.sum(F.col("w") * _lookup({term: w / length for term, w in vector.items()}, 0.0)).alias(name))
-    lengths = weights.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"), *products)
-    scores = [
-        F.struct((F.col(f"`{name}`") / F.col("length")).alias("cosine"), F.lit(-k).alias("rank"), F.lit(name).alias("license"))
-        for k, name in enumerate(NOTICES)
-    ]
-    best = lengths.groupBy("path").agg(F.max(F.greatest(*scores)).alias("best")).filter(F.col("best.cosine") >= LEAST_COSINE)
+    text = F.lower("text")
+    for pattern, spelling in ALIKE:
+        text = F.regexp_replace(text, pattern, spelling.replace("{1}", "$1"))
+    terms = files.filter(F.col("text").rlike(NOTICE_TEXT)).select("path", F.regexp_extract_all(text, F.lit(f"({TERM})")).alias("terms"))
+    anchors = sorted({row["anchor"] for row in _ROWS})
+    places = F.filter(F.transform("terms", lambda term, i: F.when(term.isin(anchors), i)), lambda i: i.isNotNull())
+    # Only the words around an anchor travel on, not the whole text.
+    around = F.transform(
+        places,
+        lambda i: F.struct(
+            F.get("terms", i).alias("anchor"),
+            F.least(i, F.lit(REACH)).alias("at"),
+            F.slice("terms", F.greatest(i - REACH, F.lit(0)) + 1, F.lit(2 * REACH)).alias("words"),
+        ),
+    )
+    spots = terms.select("path", F.explode(F.array_distinct(around)).alias("spot")).select("path", "spot.*")
+    notices = F.from_json(F.lit(json.dumps(_ROWS)), f"array<struct<{_ROW_TYPE.replace(' ', ':').replace(',:', ',')}>>")
+    laid = spots.select("path", "at", "words", F.explode(F.filter(notices, lambda row: row["anchor"] == F.col("anchor"))).alias("notice"))
+    begin = F.greatest(F.col("at") - F.col("notice.before"), F.lit(0))
+    first = F.greatest(begin - NEAR, F.lit(0))
+    near = F.slice("words", first + 1, begin - first + F.col("notice.size") + NEAR)
+    laid = laid.select("path", "notice", F.slice("words", begin + 1, F.col("notice.size")).alias("window"), near.alias("near"))
+    versions = F.exists("near", lambda term: term.rlike(r"^\d(\.\d)?$"))
+    fits = (F.size(F.array_except("notice.needs", "near")) == 0) & ~(F.col("notice.bare") & versions)
+    scored = laid.filter(fits).select("path", _cosine(F.col("window"), F.col("notice.weights")).alias("cosine"), "notice.rank", "notice.license")
+    best = scored.filter(F.col("cosine") >= LEAST_COSINE).groupBy("path").agg(F.max(F.struct("cosine", "rank", "license")).alias("best"))
     return best.select("path", "best.license", "best.cosine")
 
 
