@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from weblens.llm import substrings
 from weblens.llm.decontamination import drop_leaks, find_leaks
 from weblens.llm.substrings import remove_repeated_passages
 
@@ -75,3 +76,22 @@ def test_repeated_passages_match_brute_force(spark, prose, texts):
     key = lambda row: (row[0] is None, row[0] or 0, row[1:])
     assert sorted(found, key=key) == sorted(removed(rows), key=key)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_no_task_holds_all_strings_around_a_common_footer(spark, prose, monkeypatch):
+    """Footers too short to be removed, and longer ones, each time with other words around them."""
+    short, long = prose(35), prose(70)
+    rows = [(i, " ".join([*prose(60), *(long if i % 5 == 0 else short), *prose(60)])) for i in range(80)]
+    search = substrings._first_documents
+
+    def few_strings(batches):
+        batches = list(batches)
+        if sum(batch.num_rows for batch in batches) > 40:
+            raise MemoryError("too many strings in one task")
+        yield from search(batches)
+
+    monkeypatch.setattr(substrings, "_first_documents", few_strings)
+    monkeypatch.setattr(substrings, "CROWDED", 8, raising=False)
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == sorted(removed(rows))
+    assert any(row.n_removed for row in found)

@@ -4,7 +4,8 @@ Every run of 50 consecutive words is a window. A window's minimiser is the least
 hash among its eight-word parts, so equal windows have equal minimisers, and
 neighbouring windows mostly share one. Such neighbours travel together as one
 packed string to the bucket of their minimiser, where sorting brings equal
-windows together and finds the first document of each.
+windows together and finds the first document of each. Strings of a minimiser
+that very many runs share are dealt out, and their windows are grouped by hash.
 """
 
 from __future__ import annotations
@@ -26,8 +27,11 @@ LONGEST_RUN = 256
 # Size of the bitmap that tells tasks which minimisers occur in several documents. Unshared
 # minimisers that fall on a set bit are shipped in vain, so a larger corpus wants a larger one.
 FILTER_BITS = 26
+# A minimiser of more runs than this is too much for one task's memory.
+CROWDED = 4096
 
-RUNS = "doc_id long, mark long, first int, minimiser long, packed string"
+DIGEST = "digest struct<a:long,b:long>"
+RUNS = "doc_id long, mark long, first int, minimiser long, crowded boolean, packed string"
 
 
 def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -61,18 +65,26 @@ def _minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["doc_id"].take(pa.array(owners)), pa.array(least.view(np.int64))], ["doc_id", "minimiser"])
 
 
-def _shared_filter(rows: DataFrame) -> np.ndarray:
-    """A bitmap of the minimisers that occur in more than one document, of a fixed size whatever the corpus holds."""
+def _shared_filter(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap of the minimisers that occur in more than one document, and the places in it of crowded ones.
+
+    Both have a fixed size at most, whatever the corpus holds.
+    """
     seen = rows.select("doc_id", "text").mapInArrow(_minimisers, "doc_id long, minimiser long")
-    shared = seen.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    shared = seen.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+    shared = shared.filter("low < high")
     bit = F.col("minimiser").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    cells = shared.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(minimiser & 63))")).alias("bits")
-    )
+    one = F.expr("shiftleft(1L, int(minimiser & 63))")
+    crowded = F.when(F.col("n") > CROWDED, one).otherwise(F.lit(0).cast("long"))
+    cells = shared.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(one).alias("bits"), F.bit_or(crowded).alias("crowded"))
     table = cells.toArrow()
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bitmap[table["cell"].to_numpy()] = table["bits"].to_numpy()
-    return np.unpackbits(bitmap.astype("<i8").view(np.uint8), bitorder="little").view(bool)
+
+    def bitmap(column: str) -> np.ndarray:
+        words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+        words[table["cell"].to_numpy()] = table[column].to_numpy()
+        return np.unpackbits(words.astype("<i8").view(np.uint8), bitorder="little").view(bool)
+
+    return bitmap("bits"), np.flatnonzero(bitmap("crowded")).astype(U64)
 
 
 def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +109,28 @@ def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     )
 
 
+def _string_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of each string by two hashes, a chunk of strings at a time."""
+    for batch in in_chunks(batches, "packed"):
+        words = Words(batch["packed"])
+        one, at = words.windows(WINDOW)
+        two, _ = words.windows(WINDOW, step=BYTE_STEP ^ WORD_STEP | 1)
+        owners = np.searchsorted(words.bounds, at, side="right") - 1
+        place = pa.array((at - words.bounds[owners]).astype(np.int32))
+        hashes = [pa.array(x.view(np.int64)) for x in (one, two)]
+        rows = pa.array(owners)
+        yield pa.record_batch([batch["digest"].take(rows), place, *hashes, batch["low"].take(rows)], ["digest", "at", "one", "two", "low"])
+
+
+def _first_documents_of_crowded(strings: DataFrame) -> DataFrame:
+    """What ``_first_documents`` finds, for strings that no task could hold together."""
+    windows = strings.select("digest", "packed", "low").mapInArrow(_string_windows, f"{DIGEST}, at int, one long, two long, low long")
+    least = windows.groupBy("one", "two").agg(F.min("low").alias("first"), F.max("low").alias("last")).filter("first < last")
+    found = windows.join(stage(least.drop("last"), "crowded_windows"), ["one", "two"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("at", F.coalesce("first", "low").alias("first"))))  # a string has few windows
+    return found.groupBy("digest").agg(in_order.alias("windows")).select("digest", F.col("windows.first").alias("firsts"))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_chunks(batches, "text"):
         out = []
@@ -124,7 +158,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     named = rows.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_shared_filter(named))
+    shared, crowded = _shared_filter(named)
+    bitmap, crowds = (docs.sparkSession.sparkContext.broadcast(x) for x in (shared, crowded))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text"):
@@ -141,17 +176,20 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                     batch["mark"].take(pa.array(owners)),
                     pa.array((starts - words.bounds[owners]).astype(np.int32)),
                     pa.array(least.view(np.int64)),
+                    pa.array(np.isin(least & U64((1 << FILTER_BITS) - 1), crowds.value)),
                     pa.array(packed, pa.binary()).cast(pa.string()),
                 ],
-                ["doc_id", "mark", "first", "minimiser", "packed"],
+                ["doc_id", "mark", "first", "minimiser", "crowded", "packed"],
             )
 
     marked = named.withColumn("mark", F.xxhash64("text"))
     digest = F.struct(F.xxhash64("packed").alias("a"), F.xxhash64(F.lit(1), "packed").alias("b"))
     runs = stage(marked.mapInArrow(pack, RUNS).withColumn("digest", digest), "passages")
     # Copies of a string collapse before they travel, so a passage that a third of all documents share is one row.
-    strings = runs.groupBy("minimiser", "digest", "packed").agg(F.min("doc_id").alias("low"))
-    firsts = strings.repartition("minimiser").mapInArrow(_first_documents, "digest struct<a:long,b:long>, firsts array<long>")
+    strings = runs.groupBy("minimiser", "crowded", "digest", "packed").agg(F.min("doc_id").alias("low"))
+    firsts = strings.filter("NOT crowded").repartition("minimiser").mapInArrow(_first_documents, f"{DIGEST}, firsts array<long>")
+    if len(crowded):
+        firsts = firsts.union(_first_documents_of_crowded(strings.filter("crowded")))
     placed = runs.select("doc_id", "mark", "first", "digest").join(firsts, "digest")
     windows = F.filter(
         F.transform("firsts", lambda low, i: F.when(low < F.col("doc_id"), F.col("first") + i)), lambda at: at.isNotNull()
