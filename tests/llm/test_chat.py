@@ -62,3 +62,17 @@ def test_repairs_are_legal_and_keep_all_texts(spark, monkeypatch):
         assert legal(re.findall(r"<\|im_start\|>(\w+)\n", joined)) and joined.count("<|im_end|>") == joined.count("<|im_start|>")
         assert costs(group) == costs([whole[conv_id]])
     assert repair_conversations(table.limit(0)).count() == 0
+
+
+def test_turns_that_share_their_numbers_are_cut_into_parts(spark, monkeypatch):
+    """Made-up turns without a conversation id, as many of them with the numbers 0 and 1."""
+    monkeypatch.setattr(chat, "TURNS_PER_PART", 10)
+    rows = [(None, i % 2, ("user", "assistant")[i % 3 % 2], f"text {i:03}") for i in range(95)]
+    rows += [(1, 0, "user", "text a"), (1, 1, "assistant", "text b")]
+    table = spark.createDataFrame([*rows, *rows[:20]], "conv_id long, turn long, role string, text string").repartition(3)
+    found = sorted(repair_conversations(table).collect(), key=lambda row: (row.conv_id or 0, row.part))
+    assert [row.n_turns for row in found] == [10] * 9 + [5, 2] and [row.part for row in found] == [*range(10), 0]
+    joined = "".join(row.rendered for row in found[:-1])
+    assert legal(re.findall(r"<\|im_start\|>(\w+)\n", joined)) and joined.count("<|im_end|>") == joined.count("<|im_start|>")
+    in_order = sorted(rows[:95], key=lambda row: (row[1], NAMES.index(row[2]), row[3]))
+    assert re.findall(r"text \d+", joined) == [row[3] for row in in_order]
