@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from weblens.llm import jaccard
 from weblens.llm.components import connected_components
 from weblens.llm.jaccard import jaccard_components
@@ -55,6 +57,21 @@ def test_groups_match_all_pairs(spark, texts, monkeypatch):
     assert {tuple(row) for row in jaccard_components(docs).collect()} == expected
 
 
+@pytest.mark.parametrize("partitions", ["1", "200"])
+def test_tables_without_links(spark, partitions):
+    """Unlike texts share no shingle, and whole batches may hold no word at all."""
+    unlike = [(i, " ".join(f"{i}w{k}" for k in range(20))) for i in range(5)]
+    wordless = [(i, [None, "", " \n"][i % 3]) for i in range(100, 106)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for rows in (unlike, wordless, unlike + wordless):
+            docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+            assert {tuple(row) for row in jaccard_components(docs).collect()} == groups(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (2, text), (9, None)], "doc_id long, text string")

@@ -32,6 +32,8 @@ SHINGLE = 5
 DROPPED_BITS = U64(8)
 # A shingle in this share of all documents is frequent; sets of n shingles allow at most 100 n such ones.
 FREQUENT = 0.01
+# Shingles that one task counts at once; more of them only make more buckets.
+SHINGLES_PER_BUCKET = 1 << 22
 # Documents of one family searched together; a larger family is searched block against block.
 BLOCK = 4096
 # Weight of probing against merging when DivideSkip chooses how many lists are long.
@@ -48,6 +50,13 @@ def _unpack(column: pa.ChunkedArray, gaps: bool = False) -> np.ndarray:
     return np.concatenate([np.cumsum(x, dtype=U64) for x in parts] if gaps else parts)
 
 
+def _runs(sorted_values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Begin and end of every run of equal values; none if there are no values."""
+    cuts = np.flatnonzero(sorted_values[1:] != sorted_values[:-1]) + 1
+    bounds = np.concatenate([[0], cuts, [len(sorted_values)]]) if len(sorted_values) else np.zeros(1, int)
+    return zip(bounds[:-1], bounds[1:], strict=True)
+
+
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     values, bounds = Words(texts, lower=True).shingle_sets(SHINGLE)
     return values >> DROPPED_BITS, bounds
@@ -66,16 +75,15 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["doc_id"], pa.array(np.diff(bounds)), lists], ["doc_id", "n_shingles", "frequent"])
 
 
-def _shared_lists(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _shared_lists(docs: DataFrame, frequent: np.ndarray, n_shingles: int) -> DataFrame:
     """``doc_id, shared``: each document's shingles that other documents have, those with short lists first."""
     spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_shingles // SHINGLES_PER_BUCKET)
     known = spark.sparkContext.broadcast(frequent)
     block = ["bucket", "values", "docs"]
 
     def cut(bucket: np.ndarray, values: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-        begin = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
-        for a, b in zip(begin, [*begin[1:], len(bucket)], strict=True):
+        for a, b in _runs(bucket):
             yield int(bucket[a]), _pack(np.diff(values[a:b], prepend=U64(0))), _pack(docs[a:b])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +110,7 @@ def _shared_lists(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         bucket = (ids % buckets).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         values, ids, lengths, bucket = values[order], ids[order], lengths[order], bucket[order]
-        begin = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
-        rows = [
-            (int(bucket[a]), _pack(values[a:b]), _pack(ids[a:b]), _pack(lengths[a:b]))
-            for a, b in zip(begin, [*begin[1:], len(bucket)], strict=True)
-        ]
+        rows = [(int(bucket[a]), _pack(values[a:b]), _pack(ids[a:b]), _pack(lengths[a:b])) for a, b in _runs(bucket)]
         types = pa.int64(), pa.binary(), pa.binary(), pa.binary()
         columns = zip(*rows, strict=True) if rows else ([], [], [], [])
         return pa.table([pa.array(x, t) for x, t in zip(columns, types, strict=True)], [*block, "lengths"])
@@ -187,12 +191,13 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     frequent_type = "array<struct<shingle:long,n:long>>"
     sizes = stage(rows.mapInArrow(_sizes, f"doc_id long, n_shingles long, frequent {frequent_type}"), "set_sizes")
     often = sizes.select(F.explode("frequent").alias("x")).groupBy("x.shingle").agg(F.sum("x.n").alias("n"))
-    frequent = often.filter(F.col("n") > FREQUENT * sizes.count()).select("shingle").toArrow()["shingle"].to_numpy().view(U64)
+    n_rows, n_shingles = sizes.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    frequent = often.filter(F.col("n") > FREQUENT * n_rows).select("shingle").toArrow()["shingle"].to_numpy().view(U64)
 
     named = rows.filter("doc_id IS NOT NULL")
     totals = sizes.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     needed = F.ceil(F.col("n_shingles") * 0.75)
-    candidates = _shared_lists(named, frequent).join(totals, "doc_id").filter(F.size("shared") >= needed)
+    candidates = _shared_lists(named, frequent, n_shingles).join(totals, "doc_id").filter(F.size("shared") >= needed)
     key = [F.xxhash64("n_shingles", "shared").alias("k1"), F.xxhash64("shared", "n_shingles").alias("k2")]
     candidates = stage(candidates.select("*", *key), "candidates")
 
