@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblens.llm.chat import repair_conversations
+from weblens.llm.chunks import round_trip
 from weblens.llm.decontamination import find_leaks
 from weblens.llm.jaccard import jaccard_components
 from weblens.llm.lines import remove_repeated_lines
@@ -38,6 +39,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return round_trip(_documents(spark, folder), default_tokenizer()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document's text and say which documents the quality rules keep."""
     columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
