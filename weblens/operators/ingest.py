@@ -7,17 +7,17 @@ upload in one task:
 
 1. Lines are cut into chunks of at most ``lines_per_chunk`` lines per file.
 2. A small summary (one row per chunk) records the last layout line of each
-   chunk; a window over this summary, per upload in arrival order, gives each
-   chunk the layout in effect at its start (its *carry-in*).
+   chunk; carried forward in upload order, it gives each chunk the layout in
+   effect at its start (its *carry-in*).
 3. A window per chunk, ordered by line number, takes the latest layout
-   inside the chunk and falls back to the carry-in.
-4. Row ids count surviving records per chunk, take a running offset over the
-   chunk summary, and add the row number inside the chunk.
+   inside the chunk, falls back to the carry-in, and counts the rows given.
+4. Row ids add that count to the number of rows in all earlier chunks.
 
-The only shuffle of raw lines is the one that groups them by chunk; all
-other exchanges move one row per chunk or per layout line. The result does
-not depend on the chunk size or on how the input is split (tests run with
-tiny chunks to prove it).
+A layout is compiled where it is declared: it becomes the positions of the
+known fields, so that a record only picks its tokens. The only shuffle of raw
+lines is the one that groups them by chunk; all other exchanges move one row
+per chunk or per layout line. The result does not depend on the chunk size or
+on how the input is split (tests run with tiny chunks to prove it).
 
 Upload order is ``upload_id``, then ``uploaded_at``, then ``file``, then
 ``line_no``. Layouts carry across files of one upload but never into
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions.text import ascii_lower, trim_chars
 from weblens.functions.time import log_day, parse_log_time
+from weblens.operators.running import last_before, sum_before
 from weblens.schema import KNOWN_FIELD_NAMES, W3C_FIELDS
 
 # Lines per chunk: bounds every per-chunk window and sets the parallelism of a
@@ -54,20 +55,14 @@ def scan_log_lines(lines: DataFrame, uploads: DataFrame, lines_per_chunk: int =
     """Every raw line with its upload, numbered 1..N in upload order.
 
     Lines of files missing from ``uploads`` keep NULL upload fields. ``seq``
-    comes from per-chunk line counts and a running offset over the chunk
-    summary, so no window ever spans a whole file.
+    comes from per-chunk line counts, summed over all earlier chunks.
     """
-    meta = uploads.select("file", "upload_id", "uploaded_at")
-    with_meta = lines.join(meta, "file", "left").withColumn(
-        "chunk", F.floor((F.col("line_no") - 1) / F.lit(lines_per_chunk)).cast("long")
-    )
-    per_chunk = with_meta.groupBy("file", "chunk", "upload_id", "uploaded_at").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(
-        F.col("uploaded_at").asc_nulls_first(), F.col("upload_id").asc_nulls_first(), "file", "chunk"
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select("file", "chunk", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("offset"))
+    chunked = lines.withColumn("chunk", chunk_of(lines_per_chunk))
+    sizes = chunked.groupBy("file", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    placed = sizes.join(uploads.select("file", "upload_id", "uploaded_at"), "file", "left")
+    offsets = sum_before(placed, ("uploaded_at", "upload_id", "file", "chunk"), "n", "offset")
     in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
-    return with_meta.join(offsets, ["file", "chunk"]).select(
+    return chunked.join(offsets, ["file", "chunk"]).select(
         (F.col("offset") + F.row_number().over(in_chunk)).alias("seq"),
         "file",
         "line_no",
@@ -77,6 +72,11 @@ def scan_log_lines(lines: DataFrame, uploads: DataFrame, lines_per_chunk: int =
     )
 
 
+def chunk_of(lines_per_chunk: int) -> Column:
+    """The chunk of its file that a line belongs to."""
+    return F.floor((F.col("line_no") - 1) / F.lit(lines_per_chunk)).cast("long")
+
+
 def text_uploads(uploads: DataFrame) -> DataFrame:
     """Files sent as plain text (exact, case-sensitive type), with their upload order."""
     return uploads.where(F.col("mime_type") == F.lit(TEXT_MIME)).select("file", "upload_id", "uploaded_at")
@@ -129,6 +129,47 @@ def extract_field_layouts(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def field_positions(fields: Column) -> Column:
+    """A layout compiled for use: for each known field the last position of its exact name, 0 if it is missing.
+
+    An empty layout, which clears the one before it, gives an empty array.
+    """
+    known = F.array(*[F.lit(name) for name in KNOWN_FIELD_NAMES])
+    from_end = lambda name: F.array_position(F.reverse(fields), name)
+    place = lambda name: F.when(from_end(name) > 0, F.size(fields) + 1 - from_end(name)).otherwise(0)
+    places = F.transform(known, place).cast("array<int>")
+    return F.when(F.size(fields) > 0, places).when(fields.isNotNull(), F.array().cast("array<int>"))
+
+
+def chunk_layouts(
+    lines: DataFrame, uploads: DataFrame, lines_per_chunk: int, initial_layouts: DataFrame | None = None
+) -> DataFrame:
+    """One row per chunk of the accepted files, with the layout in effect at its start.
+
+    Columns: ``upload_id, uploaded_at, file, chunk, carry_fields``, and
+    ``carry_anchor``, the latest ``#Fields:`` line earlier in the same file.
+    """
+    chunk = chunk_of(lines_per_chunk).alias("chunk")
+    layout_lines = lines.where(F.contains("line", F.lit("#"))).select("file", chunk, "line_no", line_text().alias("text"))
+    layout_lines = layout_lines.where(line_kind() == "fields").select("file", "chunk", "line_no", field_list().alias("fields"))
+    last_line = layout_lines.groupBy("file", "chunk").agg(F.max("line_no").alias("line_no"))
+    last = layout_lines.join(last_line, ["file", "chunk", "line_no"])
+
+    chunks = lines.select("file", chunk).distinct().join(text_uploads(uploads), "file").join(last, ["file", "chunk"], "left")
+    found = F.when(F.col("line_no").isNotNull(), F.struct("upload_id", "file", "line_no", "fields"))
+    marked = chunks.select("upload_id", "uploaded_at", "file", "chunk", found.alias("layout"))
+    carried = last_before(marked, ("upload_id", "uploaded_at", "file", "chunk"), "layout", "carried")
+    same_upload = F.coalesce(F.col("carried.upload_id") == F.col("upload_id"), F.lit(False))
+    carry_fields = F.when(same_upload, F.col("carried.fields"))
+    if initial_layouts is not None:
+        carried = carried.join(initial_layouts.select("upload_id", F.col("fields").alias("initial")), "upload_id", "left")
+        carry_fields = carry_fields.otherwise(F.col("initial"))
+    return carried.select(
+        "upload_id", "uploaded_at", "file", "chunk", carry_fields.alias("carry_fields"),
+        F.when(F.col("carried.file") == F.col("file"), F.col("carried.line_no")).alias("carry_anchor"),
+    )
+
+
 def resolve_layouts(
     lines: DataFrame,
     uploads: DataFrame,
@@ -142,53 +183,21 @@ def resolve_layouts(
     arrive over several streaming batches.
 
     Columns: ``upload_id, uploaded_at, file, chunk, line_no, line, text, kind,
-    fields`` (layout in effect, NULL when none), ``anchor`` (line number of
-    the latest ``#Fields:`` line earlier in the same file, NULL when the
-    layout came from before the file) and ``drop_reason`` (NULL for a record that
-    gives a row, else why it gives none; NULL for non-records too).
+    fields`` (layout in effect, NULL when none), ``positions`` (the same,
+    compiled), ``anchor`` (line number of the latest ``#Fields:`` line earlier in
+    the same file, NULL when the layout came from before the file),
+    ``drop_reason`` (NULL for a record that gives a row, else why it gives none;
+    NULL for non-records too) and ``row_in_chunk`` (rows given by the chunk up to
+    this line).
     """
-    accepted = lines.join(text_uploads(uploads), "file").withColumn(
-        "chunk", F.floor((F.col("line_no") - 1) / F.lit(lines_per_chunk)).cast("long")
-    )
-    classified = accepted.withColumn("text", line_text()).withColumn("kind", line_kind())
+    chunks = chunk_layouts(lines, uploads, lines_per_chunk, initial_layouts)
+    chunks = chunks.withColumn("carry_positions", field_positions(F.col("carry_fields")))
+    classified = lines.select("file", chunk_of(lines_per_chunk).alias("chunk"), "line_no", "line", line_text().alias("text"))
+    classified = classified.withColumn("kind", line_kind())
     is_fields = F.col("kind") == "fields"
-
-    # One row per chunk (read from file and line number only), with the last
-    # layout line inside it taken from the few layout lines.
-    chunk_list = accepted.select("upload_id", "uploaded_at", "file", "chunk").distinct()
-    layout_lines = classified.where(is_fields).select("file", "chunk", "line_no", field_list().alias("layout"))
-    last_in_chunk = layout_lines.groupBy("file", "chunk").agg(
-        F.max("line_no").alias("last_fields_line"), F.max_by("layout", "line_no").alias("chunk_layout")
-    )
-    chunks = chunk_list.join(last_in_chunk, ["file", "chunk"], "left")
-
-    # Carry-in per chunk: the last layout of any earlier chunk of the upload,
-    # and the last layout line of any earlier chunk of the same file.
-    in_upload = Window.partitionBy("upload_id").orderBy("uploaded_at", "file", "chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    in_file = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    layout_struct = F.when(F.col("last_fields_line").isNotNull(), F.struct(F.col("chunk_layout").alias("f")))
-    carried = F.last(layout_struct, ignorenulls=True).over(in_upload)
-    if initial_layouts is not None:
-        chunks = chunks.join(
-            F.broadcast(initial_layouts.select("upload_id", F.col("fields").alias("initial_layout"))), "upload_id", "left"
-        )
-        carry_layout = F.when(carried.isNotNull(), carried["f"]).otherwise(F.col("initial_layout"))
-    else:
-        carry_layout = carried["f"]
-    carry = chunks.select(
-        "file",
-        "chunk",
-        carry_layout.alias("carry_layout"),
-        F.last("last_fields_line", ignorenulls=True).over(in_file).alias("carry_anchor"),
-    )
-
-    # Within a chunk: the latest layout line so far, else the carry-in.
-    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
-    own_layout = F.last(F.when(is_fields, F.struct(field_list().alias("f"))), ignorenulls=True).over(in_chunk)
-    own_anchor = F.last(F.when(is_fields, F.col("line_no")), ignorenulls=True).over(in_chunk)
-    resolved = classified.join(carry, ["file", "chunk"], "left").select(
+    so_far = Window.partitionBy("file", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = lambda value: F.last(F.when(is_fields, value), ignorenulls=True).over(so_far)
+    resolved = classified.join(chunks, ["file", "chunk"]).select(
         "upload_id",
         "uploaded_at",
         "file",
@@ -197,16 +206,18 @@ def resolve_layouts(
         "line",
         "text",
         "kind",
-        F.when(own_layout.isNotNull(), own_layout["f"]).otherwise(F.col("carry_layout")).alias("fields"),
-        F.coalesce(own_anchor, F.col("carry_anchor")).alias("anchor"),
+        F.coalesce(latest(field_list()), "carry_fields").alias("fields"),
+        F.coalesce(latest(field_positions(field_list())), "carry_positions").alias("positions"),
+        F.coalesce(latest(F.col("line_no")), "carry_anchor").alias("anchor"),
     )
-    known = F.array(*[F.lit(n) for n in KNOWN_FIELD_NAMES])
-    status = (
+    reason = (
         F.when(F.col("kind") != "record", F.lit(None).cast("string"))
-        .when(F.col("fields").isNull() | (F.size("fields") == 0), F.lit(NO_LAYOUT))
-        .when(~F.arrays_overlap(F.col("fields"), known), F.lit(NO_KNOWN_FIELD))
+        .when(F.col("positions").isNull() | (F.size("positions") == 0), F.lit(NO_LAYOUT))
+        .when(F.array_max("positions") == 0, F.lit(NO_KNOWN_FIELD))
     )
-    return resolved.withColumn("drop_reason", status)
+    resolved = resolved.withColumn("drop_reason", reason)
+    gives_row = (F.col("kind") == "record") & F.col("drop_reason").isNull()
+    return resolved.withColumn("row_in_chunk", F.count_if(gives_row).over(so_far))
 
 
 def attach_field_layout(resolved: DataFrame) -> DataFrame:
@@ -219,23 +230,15 @@ def attach_field_layout(resolved: DataFrame) -> DataFrame:
 def map_fields(records: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns plus one raw token column per known field.
 
-    A field's value is the token at the last position of its exact,
-    case-sensitive name in ``fields``; ``-`` when the line is too short; NULL
-    when the layout lacks the name. The line is split once and the reversed
-    layout built once per row (as their own columns, which Spark does not
-    re-inline), then each field is a cheap array lookup.
+    A field's value is the token at its position in the layout; ``-`` when the
+    line is too short; NULL when the layout lacks it. One pass over the positions
+    picks all tokens of a line, which is split once.
     """
-    pre = records.select(
-        *keep,
-        F.split(F.col("text"), r"\s+").alias("_tokens"),
-        F.reverse(F.col("fields")).alias("_rfields"),
-        F.size(F.col("fields")).alias("_nfields"),
-    )
-    values = []
-    for name, column in W3C_FIELDS:
-        p = F.array_position(F.col("_rfields"), F.lit(name))
-        values.append(F.when(p > 0, F.coalesce(F.get(F.col("_tokens"), F.col("_nfields") - p), F.lit("-"))).alias(column))
-    return pre.select(*keep, *values)
+    pick = lambda tokens: lambda p: F.when(p > 0, F.coalesce(F.get(tokens, p - 1), F.lit("-")))
+    split = F.array(F.split("text", r"\s+"))  # in an array, so that the inner function does not split anew for each field
+    tokens = F.get(F.transform(split, lambda tokens: F.transform("positions", pick(tokens))), F.lit(0))
+    picked = records.select(*keep, tokens.alias("_tokens"))
+    return picked.select(*keep, *[F.get("_tokens", F.lit(i)).alias(column) for i, (_, column) in enumerate(W3C_FIELDS)])
 
 
 def map_log_fields(resolved: DataFrame) -> DataFrame:
@@ -309,26 +312,24 @@ def conform_log_schema(mapped: DataFrame) -> DataFrame:
     return conform(mapped, "file", "line_no")
 
 
-ORDER_COLUMNS = ("upload_id", "uploaded_at", "file", "chunk", "line_no")
+ORDER_COLUMNS = ("upload_id", "uploaded_at", "file", "chunk", "line_no", "row_in_chunk")
 
 
 def number_rows(rows: DataFrame, per_upload: bool = False) -> DataFrame:
     """Add ``id`` 1..N in upload order to rows carrying :data:`ORDER_COLUMNS`; ``per_upload`` restarts at 1 for each.
 
-    Rows are counted per chunk (one small row each); a running sum over the
-    chunk summary in upload order gives each chunk's first id, and the row
-    number inside the chunk finishes it. The global window holds one row per
-    chunk only. ``rows`` is read twice (counts, then ids), so pass a stored
-    table -- see ``weblens.plans.ingest.stage`` -- rather than a long lineage.
+    A row's place in its chunk is known already; the rows of all earlier chunks
+    are added to it. ``rows`` is read twice (counts, then ids), so pass a stored
+    table -- see ``weblens.staging.stage`` -- rather than a long lineage.
     """
-    counts = rows.groupBy("upload_id", "uploaded_at", "file", "chunk").agg(F.count(F.lit(1)).alias("n"))
-    uploads = Window.partitionBy("upload_id") if per_upload else Window
-    before = uploads.orderBy("upload_id", "uploaded_at", "file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("id_offset"))
-    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
-    return rows.join(offsets, ["file", "chunk"]).withColumn(
-        "id", F.col("id_offset") + F.row_number().over(in_chunk)
-    ).drop("id_offset")
+    order = ("upload_id", "uploaded_at", "file", "chunk")
+    counts = rows.groupBy(*order).agg(F.max("row_in_chunk").alias("n"))
+    offsets = sum_before(counts, order, "n", "id_offset")
+    if per_upload:
+        first = F.min("id_offset").over(Window.partitionBy("upload_id"))
+        offsets = offsets.withColumn("id_offset", F.col("id_offset") - first)
+    numbered = rows.join(offsets.select("file", "chunk", "id_offset"), ["file", "chunk"])
+    return numbered.withColumn("id", F.col("id_offset") + F.col("row_in_chunk")).drop("id_offset")
 
 
 def typed_rows(resolved: DataFrame) -> DataFrame:

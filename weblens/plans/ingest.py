@@ -17,6 +17,7 @@ from weblens.plans.store import LogStore
 from weblens.schema import KNOWN_FIELD_NAMES, W3C_FIELDS
 from weblens.session import fresh_dir
 from weblens.sources.tables import lines_in, logs_in, uploads_in
+from weblens.staging import stage, temporary_tables
 
 
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,15 +64,9 @@ def conform_log_schema(spark: SparkSession, folder: str) -> DataFrame:
     return I.conform_log_schema(I.map_log_fields(_resolved(spark, folder)))
 
 
-def stage(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` once to ``folder`` and read them back, so later steps reread stored columns."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def staged_records(spark: SparkSession, lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """Every record of ``lines`` parsed once (with its drop reason) into a staging table."""
-    return stage(I.typed_records(I.resolve_layouts(lines, uploads)), fresh_dir(spark, "staging"))
+    return stage(I.typed_records(I.resolve_layouts(lines, uploads)), "records")
 
 
 def numbered_rows(spark: SparkSession, lines: DataFrame, uploads: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -104,10 +99,10 @@ def layout_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def load_into(store: LogStore, lines: DataFrame, uploads: DataFrame, allow_empty: bool = False) -> dict:
     """Parse ``lines`` and commit the rows and manifest as the store's new version."""
     spark = store.spark
-    records = staged_records(spark, lines, uploads)
-    rows = numbered_rows(spark, lines, uploads, records).select(*I.LOG_OUTPUT)
-    manifest = I.manifest_from_records(records, uploads)
-    return store.replace(rows, manifest, allow_empty=allow_empty)
+    with temporary_tables():
+        records = staged_records(spark, lines, uploads)
+        rows = numbered_rows(spark, lines, uploads, records).select(*I.LOG_OUTPUT)
+        return store.replace(rows, I.manifest_from_records(records, uploads), allow_empty=allow_empty)
 
 
 def load_text_logs(store: LogStore, paths, uploads: DataFrame | None = None, allow_empty: bool = False) -> dict:
@@ -121,9 +116,10 @@ def load_text_logs(store: LogStore, paths, uploads: DataFrame | None = None, all
     from weblens.sources.text_logs import read_text_logs, uploads_for_files
 
     spark = store.spark
-    lines = stage(read_text_logs(spark, paths), fresh_dir(spark, "lines"))
-    uploads = uploads if uploads is not None else uploads_for_files(spark, lines)
-    return load_into(store, lines, uploads, allow_empty=allow_empty)
+    with temporary_tables():
+        lines = stage(read_text_logs(spark, paths), "lines")
+        uploads = uploads if uploads is not None else uploads_for_files(spark, lines)
+        return load_into(store, lines, uploads, allow_empty=allow_empty)
 
 
 def ingest_w3c_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from weblens.plans.ingest import (
     INGEST_MANIFEST_SQL,
     LATEST_UPLOAD_ROWS_SQL,
     SCAN_LOG_TABLE_SQL,
-    stage,
     staged_records,
     upload_rows,
 )
@@ -25,6 +24,7 @@ from weblens.plans.sql_common import KEYS_SQL, LOGS_WITH_TS_SQL
 from weblens.plans.store import EmptyLoadError, LogStore
 from weblens.session import fresh_dir
 from weblens.sources.tables import lines_in, table_path, uploads_in
+from weblens.staging import stage
 
 OUTCOME_COLUMNS = ("upload_id", "seq", "files", "accepted_files", "rows", "outcome")
 
@@ -73,10 +73,10 @@ def replay_uploads(
     """
     spark = store.spark
     outcomes = I.upload_outcomes(I.resolve_layouts(lines, uploads), uploads).select(*OUTCOME_COLUMNS)
-    outcomes = stage(outcomes, fresh_dir(spark, "outcomes"))
+    outcomes = stage(outcomes, "outcomes")
     applied = lambda: store.commits().where("upload_id IS NOT NULL").select("upload_id")
     pending = outcomes.join(applied(), "upload_id", "left_anti").orderBy("seq")
-    pending = stage(pending if max_uploads is None else pending.limit(max_uploads), fresh_dir(spark, "pending"))
+    pending = stage(pending if max_uploads is None else pending.limit(max_uploads), "pending")
 
     mine = uploads.join(pending.select("upload_id"), "upload_id", "left_semi")
     records = staged_records(spark, lines.join(mine.select("file"), "file", "left_semi"), mine)
