@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from weblens.operators import ingest as I
 from weblens.plans.sql_common import LOG_TS_SQL
 from weblens.plans.store import LogStore
-from weblens.schema import KNOWN_FIELD_NAMES, W3C_FIELDS
+from weblens.schema import KNOWN_FIELD_NAMES, LOG_SCHEMA, SOURCE_SCHEMA, W3C_FIELDS
 from weblens.session import fresh_dir
 from weblens.sources.tables import lines_in, logs_in, uploads_in
+from weblens.sources.text_logs import read_text_logs, uploads_for_files
 from weblens.staging import stage, temporary_tables
 
 
@@ -96,12 +97,18 @@ def layout_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return I.layout_inventory(_resolved(spark, folder))
 
 
-def load_into(store: LogStore, lines: DataFrame, uploads: DataFrame, allow_empty: bool = False) -> dict:
-    """Parse ``lines`` and commit the rows and manifest as the store's new version."""
+def load_into(
+    store: LogStore, lines: DataFrame, uploads: DataFrame, allow_empty: bool = False, keep_source: bool = False
+) -> dict:
+    """Parse ``lines`` and commit the rows and manifest as the store's new version.
+
+    ``keep_source`` also stores the file and line number that each row came from.
+    """
     spark = store.spark
     with temporary_tables():
         records = staged_records(spark, lines, uploads)
-        rows = numbered_rows(spark, lines, uploads, records).select(*I.LOG_OUTPUT)
+        source = SOURCE_SCHEMA.names if keep_source else ()
+        rows = numbered_rows(spark, lines, uploads, records).select(*I.LOG_OUTPUT, *source)
         return store.replace(rows, I.manifest_from_records(records, uploads), allow_empty=allow_empty)
 
 
@@ -111,17 +118,30 @@ def load_text_logs(store: LogStore, paths, uploads: DataFrame | None = None, all
     The text is read once: its numbered lines are staged as Parquet in the
     shared folder, and every later step (layout carry, numbering, manifest)
     rereads only the columns it needs. Without ``uploads`` all files count
-    as one plain-text upload, ordered by path.
+    as one upload, ordered by path, and their content says which ones are logs.
     """
-    from weblens.sources.text_logs import read_text_logs, uploads_for_files
-
     spark = store.spark
     with temporary_tables():
         lines = stage(read_text_logs(spark, paths), "lines")
-        uploads = uploads if uploads is not None else uploads_for_files(spark, lines)
+        uploads = uploads if uploads is not None else uploads_for_files(lines)
         return load_into(store, lines, uploads, allow_empty=allow_empty)
 
 
+def load_raw_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored table by the logs among files that have no upload records.
+
+    ``log_lines`` stands for the files. Binary files and HTML pages are rejected
+    whole and listed so in the manifest; the others load as one upload in the
+    order of their names. Returns the stored rows with their file and line.
+    """
+    store = LogStore(spark, fresh_dir(spark, "raw-load"))
+    lines = lines_in(spark, folder)
+    with temporary_tables():
+        load_into(store, lines, stage(uploads_for_files(lines), "content_types"), allow_empty=True, keep_source=True)
+    first, *others = LOG_SCHEMA.names
+    return store.read(SOURCE_SCHEMA).select(first, *SOURCE_SCHEMA.names, *others)
+
+
 def ingest_w3c_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Load every accepted file into a new committed table version and return that table."""
     store = LogStore(spark, fresh_dir(spark, "ingest"))
@@ -267,6 +287,21 @@ FROM (SELECT file, line_no, anchor, CASE WHEN len(fields) > 0 THEN fields END AS
 GROUP BY file, anchor, layout
 """
 
+# The same load over files without upload records, whose types come from their content.
+_CONTENT_TYPES = """
+SELECT file, 1 AS upload_id, TIMESTAMP '1970-01-01' AS uploaded_at,
+       CASE WHEN bool_or(regexp_matches(line, '[\\x00-\\x06\\x0E-\\x19]')) THEN 'application/octet-stream'
+            WHEN regexp_matches(arg_min(text, line_no) FILTER (WHERE text <> ''), '^(<!doctype html|<html)', 'i') THEN 'text/html'
+            ELSE 'text/plain' END AS mime_type
+FROM ({classified}) GROUP BY file
+"""
+LOAD_RAW_LOG_FILES_SQL = f"""
+WITH uploads AS ({_CONTENT_TYPES.format(classified=CLASSIFIED_SQL)})
+SELECT row_number() OVER (ORDER BY file, line_no) AS id, file, line_no, date, server, method, request, param,
+       port, "user", client, agent, referer, status, substatus, win32, duration, ts, log_day
+FROM ({CONFORMED_SQL})
+"""
+
 SCAN_LOG_TABLE_SQL = (
     f"SELECT *, {LOG_TS_SQL} AS ts, "
     "CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN left(date, 10) END AS log_day FROM request_log"

@@ -24,8 +24,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from weblens.schema import LOG_SCHEMA, MANIFEST_SCHEMA, ROLLUP_SCHEMA
+from weblens.schema import LOG_SCHEMA, MANIFEST_SCHEMA, ROLLUP_SCHEMA, SOURCE_SCHEMA
 from weblens.sources.tables import scan_log_table
 
 COMMIT_SCHEMA = (
@@ -92,16 +93,18 @@ class LogStore:
 
     # -- reads --------------------------------------------------------------
 
-    def read(self) -> DataFrame:
-        """The committed request table with its explicit schema."""
-        parts = [self._read_part(part) for part in self._require_current()["parts"]]
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], LOG_SCHEMA)
+    def read(self, extra: StructType | None = None) -> DataFrame:
+        """The committed request table with its explicit schema; ``extra`` columns are NULL where a load kept none."""
+        schema = StructType([*LOG_SCHEMA.fields, *(extra.fields if extra else ())])
+        parts = [self._read_part(part, schema) for part in self._require_current()["parts"]]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
-    def _read_part(self, part: dict) -> DataFrame:
+    def _read_part(self, part: dict, schema: StructType = LOG_SCHEMA) -> DataFrame:
         if part["external"]:
-            rows = scan_log_table(self.spark, part["path"]).select(*LOG_SCHEMA.names)
+            missing = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema.fields[len(LOG_SCHEMA) :]]
+            rows = scan_log_table(self.spark, part["path"]).select(*LOG_SCHEMA.names, *missing)
         else:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(part["path"])
+            rows = self.spark.read.schema(schema).parquet(part["path"])
         return rows.where(~_day().isin(part["replaced_days"])) if part["replaced_days"] else rows
 
     def read_manifest(self) -> DataFrame:
@@ -125,7 +128,8 @@ class LogStore:
         path = f"{self.root}/versions/{version}/table"
         # Rebalance lets adaptive execution split a heavy day over several
         # writers and merge light days, instead of one task per day.
-        rows.select(*LOG_SCHEMA.names).hint("rebalance", "log_day").write.partitionBy("log_day").parquet(path)
+        names = [name for name in [*LOG_SCHEMA.names, *SOURCE_SCHEMA.names] if name in rows.columns]
+        rows.select(*names).hint("rebalance", "log_day").write.partitionBy("log_day").parquet(path)
         part = {"path": path, "external": False, "replaced_days": []}
         return part, self._read_part(part)
 

@@ -48,6 +48,9 @@ LOG_SCHEMA = StructType(
     + [StructField("ts", TimestampNTZType()), StructField("log_day", StringType())]
 )
 
+# Where a stored row came from, for loads that keep it.
+SOURCE_SCHEMA = StructType([StructField("file", StringType()), StructField("line_no", LongType())])
+
 # Raw lines of uploaded files, as kept in a table.
 LOG_LINES_SCHEMA = StructType(
     [

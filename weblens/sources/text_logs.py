@@ -17,6 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weblens.functions.text import ascii_lower
+from weblens.operators.ingest import line_text
+
+# Characters that no text log holds.
+CONTROL_CHARACTERS = r"[\x00-\x06\x0E-\x19]"
+
 
 def read_text_logs(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of the log files at ``paths`` as ``file, line_no, line``.
@@ -48,16 +54,33 @@ def read_text_logs(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     )
 
 
-def uploads_for_files(spark: SparkSession, lines: DataFrame, upload_id: int = 1) -> DataFrame:
-    """An ``uploads`` frame treating every file of ``lines`` as plain text of one upload.
+def content_types(lines: DataFrame) -> DataFrame:
+    """``file, mime_type`` of every file of ``lines``, judged by its content alone.
+
+    A control character anywhere makes a file ``application/octet-stream``; a
+    first non-blank line that opens an HTML page makes it ``text/html``; any other
+    is ``text/plain``. Each input split adds its part of the evidence.
+    """
+    text = line_text()
+    opens_page = ascii_lower(F.substring(text, 1, 14)).rlike("^(<!doctype html|<html)")
+    evidence = lines.groupBy("file").agg(
+        F.bool_or(F.col("line").rlike(CONTROL_CHARACTERS)).alias("binary"),
+        F.min(F.when(text != "", F.col("line_no"))).alias("first"),
+        F.min(F.when(opens_page, F.col("line_no"))).alias("page"),
+    )
+    kind = F.when(F.col("binary"), "application/octet-stream").when(F.col("page") == F.col("first"), "text/html")
+    return evidence.select("file", kind.otherwise("text/plain").alias("mime_type"))
+
+
+def uploads_for_files(lines: DataFrame, upload_id: int = 1) -> DataFrame:
+    """An ``uploads`` frame for files without upload records: one upload, types judged by content.
 
     Files are ordered by path within the upload, standing in for arrival order.
     """
-    files = lines.select("file").distinct()
-    return files.select(
+    return content_types(lines).select(
         "file",
         F.lit(upload_id).cast("long").alias("upload_id"),
         F.regexp_extract("file", r"([^/]*)$", 1).alias("client_name"),
-        F.lit("text/plain").alias("mime_type"),
+        "mime_type",
         F.lit("1970-01-01 00:00:00").cast("timestamp_ntz").alias("uploaded_at"),
     )
