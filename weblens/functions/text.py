@@ -76,16 +76,6 @@ def matches_search(term: str, request: Column | str = "request", param: Column |
     )
 
 
-def matches_search_col(folded_term: Column, request: Column | str = "request", param: Column | str = "param") -> Column:
-    """Like :func:`matches_search` for a term held in a column (already trimmed and folded)."""
-    has_wildcard = folded_term.contains("%") | folded_term.contains("_")
-    pattern = like_contains_pattern_col(folded_term)
-    r, p = ascii_lower(request), ascii_lower(param)
-    plain = F.coalesce(r.contains(folded_term), F.lit(False)) | F.coalesce(p.contains(folded_term), F.lit(False))
-    wild = F.coalesce(F.like(r, pattern), F.lit(False)) | F.coalesce(F.like(p, pattern), F.lit(False))
-    return F.when(folded_term == "", F.lit(True)).when(has_wildcard, wild).otherwise(plain)
-
-
 def parse_status_arg(value: str | None) -> int | None:
     """A status argument as a number: trimmed, optional sign and ASCII digits; else None."""
     text = trim_text(value)

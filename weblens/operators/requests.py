@@ -4,26 +4,22 @@ Bulk answers run every valid logged request against the table in one job.
 Drill-downs and charts join the requests to rollup rows on equality keys
 (endpoint plus the period as a fixed-length prefix of the raw time text), so
 many requests for one hot endpoint touch its pre-aggregated minutes, never
-its raw rows. Overview searches are matched against the distinct endpoints
-of the monthly aggregate, with the term table broadcast only after its size
-is checked.
+its raw rows. Overview searches are looked up in an index of the distinct
+endpoints of the monthly aggregate.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblens.functions.text import STATUS_ARG_PATTERN, ascii_lower, matches_search_col, trim_arg, trim_chars
+from weblens.functions.text import STATUS_ARG_PATTERN, ascii_lower, trim_arg, trim_chars
 from weblens.functions.time import GRAINS, period_grain, time_bucket
 from weblens.operators.reports import OVERVIEW_LIMIT, chronological, newest_first, series_arrays
 from weblens.operators.rollup import DETAIL_FROM_MINUTE, period_prefix, rollup_mean
+from weblens.operators.search_index import match_terms
 from weblens.schema import KEYS
-
-# Most distinct search terms matched in one broadcast; more are matched in batches.
-MAX_TERMS_PER_BROADCAST = 4096
+from weblens.staging import stage
 
 
 def request_periods(requests: DataFrame) -> DataFrame:
@@ -94,33 +90,27 @@ def month_groups(logs: DataFrame) -> DataFrame:
     )
 
 
-def _term_batches(terms: DataFrame) -> list[DataFrame]:
-    n = terms.count()
-    if n <= MAX_TERMS_PER_BROADCAST:
-        return [terms]
-    parts = -(-n // MAX_TERMS_PER_BROADCAST)
-    bucket = F.abs(F.xxhash64("term")) % parts
-    return [terms.where(bucket == i) for i in range(parts)]
+def endpoints_matching(pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term, request, param``: the endpoints whose path or query string contains each folded term (not empty)."""
+    either = F.array(ascii_lower("request"), ascii_lower("param"))
+    folded = pairs.select("request", "param", F.explode(either).alias("text")).where("text IS NOT NULL")
+    return folded.join(match_terms(terms, folded.select("text").distinct()), "text").select("term", "request", "param").distinct()
 
 
-def overview_reports(logs: DataFrame, terms: DataFrame, limit: int = OVERVIEW_LIMIT) -> DataFrame:
-    """Ranked overview rows for each distinct folded search term in ``terms`` (column ``term``).
+def overview_reports(groups: DataFrame, terms: DataFrame, limit: int = OVERVIEW_LIMIT) -> DataFrame:
+    """Ranked overview rows of :func:`month_groups` for each distinct folded search term in ``terms`` (column ``term``).
 
     Returns ``term, rank, datetime, keys…, duration, number``, at most
     ``limit`` rows per term. Ranking filters ``row_number() <= limit``, which
     Spark evaluates as a partial per-partition limit before its shuffle.
     """
-    groups = month_groups(logs)
-    pairs = groups.select("request", "param").distinct()
-    matched = []
-    for batch in _term_batches(terms):
-        matched.append(pairs.join(F.broadcast(batch), matches_search_col(F.col("term"))))
-    matches = reduce(DataFrame.unionByName, matched)
+    matches = endpoints_matching(groups.select("request", "param").distinct(), terms.where("term != ''"))
     g, m = groups.alias("g"), matches.alias("m")
-    joined = g.join(
-        m, F.col("g.request").eqNullSafe(F.col("m.request")) & F.col("g.param").eqNullSafe(F.col("m.param"))
-    ).select("m.term", "g.datetime", *[F.col(f"g.{k}").alias(k) for k in KEYS], "g.dsum", "g.dcount", "g.number")
-    report = joined.select(
+    same = F.col("g.request").eqNullSafe(F.col("m.request")) & F.col("g.param").eqNullSafe(F.col("m.param"))
+    found = g.join(m, same).select("g.*", "m.term")
+    if not terms.where("term = ''").isEmpty():  # it keeps every row, also those without path and query string
+        found = found.unionByName(groups.withColumn("term", F.lit("")))
+    report = found.select(
         "term", "datetime", *KEYS, F.when(F.col("dcount") > 0, F.col("dsum") / F.col("dcount")).alias("duration"), "number"
     )
     ranked = report.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(*newest_first())))
@@ -131,7 +121,7 @@ def answer_overview_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
     """Every logged overview request with its ranked report rows."""
     asked = requests.where(F.col("route") == "/").select("req_id", ascii_lower(trim_arg("search")).alias("term"))
     terms = asked.select("term").distinct()
-    reports = overview_reports(logs, terms)
+    reports = overview_reports(stage(month_groups(logs), "month_groups"), terms)
     return asked.join(reports, "term").select(
         "req_id", F.col("rank").cast("int").alias("rank"), "datetime", *KEYS, "duration", "number"
     )
