@@ -10,7 +10,9 @@ endpoints of the monthly aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions.text import STATUS_ARG_PATTERN, ascii_lower, trim_arg, trim_chars
@@ -132,8 +134,8 @@ def answer_overview_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def grain_rows(rollup: DataFrame) -> DataFrame:
-    """Rollup rows re-aggregated to every grain's detail bucket in one pass.
+def grain_rows(rollup: DataFrame, buckets: dict[str, Callable[[Column], Column]] = DETAIL_FROM_MINUTE) -> DataFrame:
+    """Rollup rows re-aggregated to a bucket of every grain in one pass (by default its detail bucket).
 
     Each rollup row is expanded into three (grain, period prefix, bucket)
     keys -- month, day and hour -- and grouped once, so all three grains
@@ -146,7 +148,7 @@ def grain_rows(rollup: DataFrame) -> DataFrame:
                 F.struct(
                     F.lit(g).alias("grain"),
                     period_prefix(g).alias("prefix"),
-                    DETAIL_FROM_MINUTE[g](F.col("minute")).alias("datetime"),
+                    buckets[g](F.col("minute")).alias("datetime"),
                 )
                 for g in GRAINS
             ]

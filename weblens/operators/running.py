@@ -16,9 +16,16 @@ from weblens.staging import stage
 RANGE = "range_no"
 
 
+def ordered_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``range_no``: ranges of ``rows`` that follow each other in ``order``, each small enough for one task.
+
+    They are stored, since sorting again could cut them elsewhere.
+    """
+    return stage(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()), "ranges")
+
+
 def _carried(rows: DataFrame, order: Sequence[str], per_range, within, together) -> DataFrame:
-    # The ranges are stored, since sorting again could cut them elsewhere.
-    ranges = stage(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()), "ranges")
+    ranges = ordered_ranges(rows, order)
     before = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)  # a row per range
     totals = ranges.groupBy(RANGE).agg(per_range.alias("total")).select(RANGE, within(F.col("total")).over(before).alias("carried"))
     inside = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

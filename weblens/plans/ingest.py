@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.operators import ingest as I
+from weblens.operators.redundant_files import redundant_upload_files as find_redundant_files
 from weblens.plans.sql_common import LOG_TS_SQL
 from weblens.plans.store import LogStore
 from weblens.schema import KNOWN_FIELD_NAMES, LOG_SCHEMA, SOURCE_SCHEMA, W3C_FIELDS
@@ -149,6 +150,11 @@ def ingest_w3c_logs(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def redundant_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded logs whose whole content another uploaded log begins with."""
+    return find_redundant_files(lines_in(spark, folder), uploads_in(spark, folder))
+
+
 def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write every rejected record line, with its reason, to its own table and return it."""
     lines, uploads = lines_in(spark, folder), uploads_in(spark, folder)
@@ -302,6 +308,16 @@ SELECT row_number() OVER (ORDER BY file, line_no) AS id, file, line_no, date, se
 FROM ({CONFORMED_SQL})
 """
 
+REDUNDANT_UPLOAD_FILES_SQL = """
+WITH f AS (SELECT l.file, list(l.line ORDER BY l.line_no) AS lines, any_value(u.uploaded_at) AS at
+           FROM log_lines l JOIN uploads u ON l.file = u.file WHERE u.mime_type = 'text/plain' GROUP BY l.file)
+SELECT a.file, len(a.lines) AS lines, arg_min(b.file, struct_pack(n := -len(b.lines), at := b.at, name := b.file)) AS covered_by,
+       max(len(b.lines)) - len(a.lines) AS more_lines
+FROM f a JOIN f b ON a.lines[1] = b.lines[1] AND b.lines[:len(a.lines)] = a.lines
+     AND (len(b.lines) > len(a.lines) OR (b.at, b.file) < (a.at, a.file))
+GROUP BY a.file, len(a.lines)
+"""
+
 SCAN_LOG_TABLE_SQL = (
     f"SELECT *, {LOG_TS_SQL} AS ts, "
     "CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN left(date, 10) END AS log_day FROM request_log"

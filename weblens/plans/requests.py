@@ -185,3 +185,37 @@ FROM (SELECT strftime(ts, '%Y-%m-%d') AS datetime, {KEYS_SQL}, count(*) AS numbe
       GROUP BY ALL)
 GROUP BY request, param, status
 """
+
+# Every distinct report of the valid requests, from raw rows.
+_SUMMARY = {"month": "strftime(ts, '%Y-%m')", "day": "strftime(ts, '%Y-%m-%d')", "hour": "strftime(ts, '%Y-%m-%d %H')"}
+
+
+def _reports(report: str, route: str, buckets: dict[str, str], order: str, status: str) -> str:
+    """Report rows of one kind, ranked; ``status`` is the requested status or NULL for any."""
+    asked = f"SELECT DISTINCT grain, request, param, period, {status} AS wanted FROM ({_VALID_SQL}) WHERE route = '{route}'"
+    rows = " UNION ALL ".join(
+        f"""SELECT q.period, q.wanted, {buckets[g]} AS datetime, l.method, l.request, l.param, l.port, l.status,
+       avg(l.duration) AS duration, count(*) AS number
+FROM ({asked}) q JOIN {_L} l ON q.grain = '{g}' AND l.request = q.request AND l.param = q.param
+     AND starts_with(l.date, q.period) AND {"TRUE" if status == "NULL" else "l.status = q.wanted"}
+GROUP BY q.period, q.wanted, {buckets[g]}, l.method, l.request, l.param, l.port, l.status"""
+        for g in ("month", "day", "hour")
+    )
+    return f"""SELECT '{report}' AS report, CAST(NULL AS VARCHAR) AS search, period,
+       CAST(row_number() OVER (PARTITION BY request, param, period, wanted ORDER BY {order}) AS INTEGER) AS rank,
+       datetime, {KEYS_SQL}, duration, number FROM ({rows})"""
+
+
+_STATUS = "TRY_CAST(status AS BIGINT)"
+REPORT_CACHE_SQL = f"""
+WITH asked AS (SELECT DISTINCT search, {_FOLD.format(x="search")} AS term FROM ({VALIDATED_SQL}) WHERE route = '/'),
+g AS (SELECT strftime(ts, '%Y-%m') AS datetime, {KEYS_SQL}, avg(duration) AS duration, count(*) AS number FROM {_L} GROUP BY ALL),
+m AS (SELECT t.search, g.* FROM asked t JOIN g ON t.term = ''
+        OR coalesce({_FOLD.format(x='g.request')} LIKE {_PATTERN}, FALSE)
+        OR coalesce({_FOLD.format(x='g.param')} LIKE {_PATTERN}, FALSE)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY search ORDER BY {_NEWEST}) AS INTEGER) AS rank FROM m)
+SELECT 'overview' AS report, search, CAST(NULL AS VARCHAR) AS period, rank, datetime, {KEYS_SQL}, duration, number FROM r WHERE rank <= 500
+UNION ALL {_reports("drilldown", "/search", _DETAIL, _NEWEST, "NULL")}
+UNION ALL {_reports("timeseries", "/chart", _DETAIL, _OLDEST, _STATUS)}
+UNION ALL SELECT * FROM ({_reports("summary", "/chart", _SUMMARY, _OLDEST, _STATUS)}) WHERE rank = 1
+"""

@@ -7,11 +7,16 @@ a reader of the committed store sees.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.operators import ingest as I
 from weblens.operators import rollup as U
+from weblens.operators.pseudonyms import pseudonymise
+from weblens.operators.report_cache import report_cache
 from weblens.plans.ingest import (
     INGEST_MANIFEST_SQL,
     LATEST_UPLOAD_ROWS_SQL,
@@ -20,11 +25,12 @@ from weblens.plans.ingest import (
     upload_rows,
 )
 from weblens.plans.reports import REQUEST_DRILLDOWN_DAY_SQL, REQUEST_OVERVIEW_SQL, STANDARD_PARAM, STANDARD_REQUEST
+from weblens.plans.requests import REPORT_CACHE_SQL
 from weblens.plans.sql_common import KEYS_SQL, LOGS_WITH_TS_SQL
 from weblens.plans.store import EmptyLoadError, LogStore
 from weblens.session import fresh_dir
-from weblens.sources.tables import lines_in, table_path, uploads_in
-from weblens.staging import stage
+from weblens.sources.tables import lines_in, read_request_log, requests_in, table_path, uploads_in
+from weblens.staging import stage, temporary_tables
 
 OUTCOME_COLUMNS = ("upload_id", "seq", "files", "accepted_files", "rows", "outcome")
 
@@ -114,14 +120,53 @@ def materialize_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return _with_rollup(spark, folder).read_rollup()
 
 
+# Stores with a rollup, by application, table and state of its files.
+_rolled_up: dict[tuple, LogStore] = {}
+
+
+def current_rollup(spark: SparkSession, folder: str) -> LogStore:
+    """A store of ``request_log`` and its rollup, built once for as long as the table's files stay the same."""
+    context, path = spark.sparkContext, table_path(folder, "request_log")
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(context._jsc.hadoopConfiguration())
+    content = files.getContentSummary(place)
+    state = content.getFileCount(), content.getLength(), files.getFileStatus(place).getModificationTime()
+    key = (context.applicationId, path, *state)
+    if key not in _rolled_up:
+        _rolled_up[key] = _with_rollup(spark, folder)
+    return _rolled_up[key]
+
+
 def overview_from_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly overview read from the stored rollup."""
-    return U.overview_from_rollup(_with_rollup(spark, folder).read_rollup())
+    return U.overview_from_rollup(current_rollup(spark, folder).read_rollup())
+
+
+def report_cache_from_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every distinct logged report request from the stored rollup, and store the answers with the table's version."""
+    store = current_rollup(spark, folder)
+    with temporary_tables():
+        store.write_reports(report_cache(requests_in(spark, folder), store.read_rollup()))
+    return store.read_reports()
+
+
+def pseudonymise_log_table(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Write a copy of ``request_log`` without client addresses and user names, and return it.
+
+    Without ``key`` it is taken from the environment variable
+    ``WEBLENS_PSEUDONYM_KEY``; without that, a new one is drawn and forgotten, so
+    that this copy's pseudonyms cannot be linked to those of any other.
+    """
+    key = key or os.environ.get("WEBLENS_PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+    path = fresh_dir(spark, "pseudonymised")
+    logs = read_request_log(spark, table_path(folder, "request_log"))
+    pseudonymise(logs, key).write.parquet(path)
+    return read_request_log(spark, path)
 
 
 def drilldown_from_rollup_day(spark: SparkSession, folder: str) -> DataFrame:
     """The standard day drill-down read from the stored rollup."""
-    rollup = _with_rollup(spark, folder).read_rollup()
+    rollup = current_rollup(spark, folder).read_rollup()
     return U.drilldown_from_rollup(rollup, STANDARD_REQUEST, STANDARD_PARAM, "2024-02-14")
 
 
@@ -146,6 +191,8 @@ FROM {LOGS_WITH_TS_SQL} GROUP BY ALL
 OVERVIEW_FROM_ROLLUP_SQL = REQUEST_OVERVIEW_SQL
 DRILLDOWN_FROM_ROLLUP_DAY_SQL = REQUEST_DRILLDOWN_DAY_SQL
 
+REPORT_CACHE_FROM_ROLLUP_SQL = REPORT_CACHE_SQL
+
 REPLACE_LOG_TABLE_SQL = LATEST_UPLOAD_ROWS_SQL
 
 DAILY_PARTITION_UPSERT_SQL = f"""

@@ -5,6 +5,7 @@ Layout under a store root (any Hadoop-compatible path)::
     versions/<seq>-<uuid>/table     request rows that one write added
     versions/<seq>-<uuid>/manifest  per-file ingest manifest of a load
     versions/<seq>-<uuid>/rollup    minute rollup of the whole table
+    versions/<seq>-<uuid>/reports   answers to report requests
     commits/<seq>.json              one record per committed state of the table
 
 Files are never changed once written. A commit record names the folders that
@@ -31,7 +32,7 @@ from weblens.sources.tables import scan_log_table
 
 COMMIT_SCHEMA = (
     "seq long, version string, parts array<struct<path: string, external: boolean, replaced_days: array<string>>>, "
-    "rollup string, rows long, upload_id long, committed_at timestamp_ntz, note string"
+    "rollup string, reports string, rows long, upload_id long, committed_at timestamp_ntz, note string"
 )
 
 
@@ -79,9 +80,11 @@ class LogStore:
 
     def commit(self, previous: dict | None, **changes) -> dict:
         """Make ``previous`` with ``changes`` the table's new state; fails if another writer came first."""
-        state = previous or {"seq": 0, "version": None, "parts": [], "rollup": None, "rows": 0}
+        state = previous or {"seq": 0, "version": None, "parts": [], "rollup": None, "reports": None, "rows": 0}
         record = state | {"upload_id": None, "note": "", "committed_at": _dt.datetime.now().isoformat()} | changes
         record["seq"] = state["seq"] + 1
+        if "parts" in changes:  # reports answer for the rows that they were made from
+            record["reports"] = None
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/{record['seq']:08d}.json")
         out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path, False)
@@ -119,6 +122,13 @@ class LogStore:
             raise FileNotFoundError(f"the table under {self.root} has no rollup of its current rows")
         return self.spark.read.schema(ROLLUP_SCHEMA).parquet(path)
 
+    def read_reports(self) -> DataFrame:
+        """The stored reports of the committed table; an error when the table changed since they were made."""
+        path = self._require_current()["reports"]
+        if path is None:
+            raise FileNotFoundError(f"the table under {self.root} has no reports of its current rows")
+        return self.spark.read.parquet(path)
+
     # -- writes -------------------------------------------------------------
 
     def _new_version(self, previous: dict | None) -> str:
@@ -173,6 +183,13 @@ class LogStore:
         cur = self._require_current()
         return self.commit(cur, rollup=self._write_rollup(rollup, self._new_version(cur)))
 
+    def write_reports(self, reports: DataFrame) -> dict:
+        """Store reports made from the current table."""
+        cur = self._require_current()
+        path = f"{self.root}/versions/{self._new_version(cur)}/reports"
+        reports.write.parquet(path)
+        return self.commit(cur, reports=path)
+
     def upsert_days(self, rows: DataFrame) -> dict:
         """Replace the days present in ``rows``; other days keep their files.
 
