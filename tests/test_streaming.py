@@ -68,6 +68,17 @@ def test_rollup_stream_equals_batch_rollup_with_late_rows(spark, sf_mid, tmp_pat
     _same(rollup.read_rollup(spark, root), materialize_rollup(logs_in(spark, sf_mid)))
 
 
+def test_rollup_parts_stay_few(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollup, "FAN", 3)
+    logs = spark.read.schema(STORED_LOG_SCHEMA).parquet(f"{sf_small}/request_log.parquet").limit(400).toArrow()
+    root, batches = str(tmp_path), [logs.slice(i * 30, 30) for i in range(14)]
+    for i, batch in enumerate(batches):
+        rollup.add_batch(spark.createDataFrame(batch, STORED_LOG_SCHEMA), root, i)
+    rollup.add_batch(spark.createDataFrame(batches[-1], STORED_LOG_SCHEMA), root, 13)  # replayed after a stop
+    assert [part["batches"] for part in rollup.current_state(spark, root)["parts"]] == [9, 3, 1, 1]
+    _same(rollup.read_rollup(spark, root), materialize_rollup(with_log_time(spark.createDataFrame(logs, STORED_LOG_SCHEMA))))
+
+
 def test_alert_stream_keeps_final_counts(spark, tmp_path):
     # Made-up request rows for the test: bursts of 5xx, a late row, NULL paths and unreadable dates.
     schema = STORED_LOG_SCHEMA

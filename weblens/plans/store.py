@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weblens.schema import LOG_SCHEMA, MANIFEST_SCHEMA, ROLLUP_SCHEMA, SOURCE_SCHEMA
+from weblens.session import write_new_file
 from weblens.sources.tables import scan_log_table
 
 COMMIT_SCHEMA = (
@@ -85,13 +86,7 @@ class LogStore:
         record["seq"] = state["seq"] + 1
         if "parts" in changes:  # reports answer for the rows that they were made from
             record["reports"] = None
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/{record['seq']:08d}.json")
-        out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path, False)
-        try:
-            out.write(bytearray(json.dumps(record, default=str).encode()))
-        finally:
-            out.close()
+        write_new_file(self.spark, f"{self.commits_path}/{record['seq']:08d}.json", json.dumps(record, default=str))
         return record
 
     # -- reads --------------------------------------------------------------

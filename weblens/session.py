@@ -56,3 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/weblens/{job}/{uuid.uuid4().hex}"
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create ``path`` with ``text``; an error if it exists, so of two writers only one succeeds."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    out = place.getFileSystem(context._jsc.hadoopConfiguration()).create(place, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
