@@ -1,9 +1,10 @@
-"""Jobs over ``request_log`` about neighbours in time: next steps of visitors and load at one moment."""
+"""Jobs over ``request_log`` about visits, routes and load at one moment."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weblens.operators import routes
 from weblens.operators import visits as V
 from weblens.plans.sql_common import LOGS_WITH_TS_SQL
 from weblens.sources.tables import logs_in
@@ -19,6 +20,11 @@ def peak_concurrency_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return V.peak_concurrency_hourly(logs_in(spark, folder))
 
 
+def route_template_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and mean latency per month and route template found from the traffic."""
+    return routes.route_template_stats(logs_in(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), used by tests.
 # ---------------------------------------------------------------------------
