@@ -64,6 +64,15 @@ def test_repairs_are_legal_and_keep_all_texts(spark, monkeypatch):
     assert repair_conversations(table.limit(0)).count() == 0
 
 
+def test_turn_numbers_may_be_far_apart(spark):
+    """Made-up turns numbered by time or not at all stay one conversation, and a lone turn is the user's."""
+    rows = [(1, 3, "assistant", "b"), (1, -5, "user", "a"), (1, 1 << 61, "user", "c"), (1, None, "assistant", "d"), (2, 0, None, "alone")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {row.conv_id: row for row in repair_conversations(table).collect()}
+    assert found[1].n_turns == 4 and re.findall(r"\n(\w)<", found[1].rendered) == ["a", "b", "c", "d"]
+    assert len(found) == 2 and found[2].rendered == "<|im_start|>user\nalone<|im_end|>\n"
+
+
 def test_turns_that_share_their_numbers_are_cut_into_parts(spark, monkeypatch):
     """Made-up turns without a conversation id, as many of them with the numbers 0 and 1."""
     monkeypatch.setattr(chat, "TURNS_PER_PART", 10)

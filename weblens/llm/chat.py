@@ -24,6 +24,7 @@ ROLES = ("system", "user", "assistant")
 FOLLOWS = {0: (1, 2), 1: (2,), 2: (3,), 3: (2,)}
 MERGE, RELABEL, INSERT, NAME = 1.0, 2.0, 3.0, 0.5
 TURNS_PER_PART = 4096
+TURN_ORDER = ("late", "turn", "rank", "role", "text")
 
 OPEN, CLOSE = "<|im_start|>{role}\n", "<|im_end|>\n"
 
@@ -48,6 +49,9 @@ def _choices() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 COST, INSERTED, MERGED = _choices()
+# Among equally cheap repairs, a first turn without a role is not taken for a system turn.
+CHOICE = COST.copy()
+CHOICE[0, 0, 1] += 1e-6
 
 
 def _codes(turns: list[dict]) -> list[int]:
@@ -55,11 +59,11 @@ def _codes(turns: list[dict]) -> list[int]:
     return [names.get((turn["role"] or "").strip().lower(), 0) for turn in turns]
 
 
-def part_costs(codes: list[int]) -> np.ndarray:
+def part_costs(codes: list[int], cost: np.ndarray = COST) -> np.ndarray:
     """Least cost of a run of turns from each state to each state."""
     total = np.where(np.eye(4, dtype=bool), 0.0, np.inf)
     for code in codes:
-        total = (total[:, :, None] + COST[code]).min(axis=1)
+        total = (total[:, :, None] + cost[code]).min(axis=1)
     return total
 
 
@@ -79,7 +83,7 @@ def cheapest_states(steps: list[np.ndarray], start: int, end: int | None = None)
 def repair_part(turns: list[dict], start: int, end: int, last: bool) -> dict:
     """Render one part of a conversation between two known states and count its repairs."""
     codes = _codes(turns)
-    states = cheapest_states([COST[code] for code in codes], start, end)
+    states = cheapest_states([CHOICE[code] for code in codes], start, end)
     out, counts = [], {"n_merged": 0, "n_relabelled": 0, "n_inserted": 0}
     for turn, code, before, after in zip(turns, codes, states, states[1:], strict=False):
         text, extra = turn["text"] or "", int(INSERTED[code, before, after])
@@ -97,56 +101,50 @@ def repair_part(turns: list[dict], start: int, end: int, last: bool) -> dict:
 
 
 def _cut_by_rows(turns: DataFrame) -> DataFrame:
-    """Add ``cut``, which counts the parts of ``TURNS_PER_PART`` rows within each ``conv_id, part``.
+    """Add ``cut``, which counts the parts of ``TURNS_PER_PART`` rows within each conversation.
 
     Turns are sorted across tasks and numbered from the counts of the ranges
     before, so no task needs to hold a whole conversation.
     """
-    order = ["turn", "rank", "role", "text"]
-    ranges = turns.repartitionByRange("conv_id", "part", *order).withColumn("range", F.spark_partition_id())
+    ranges = turns.repartitionByRange("conv_id", *TURN_ORDER).withColumn("range", F.spark_partition_id())
     ranges = stage(ranges, "crowded_turns")
-    group = ["conv_id", "part"]
-    earlier = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # a row per range
-    counts = ranges.groupBy(*group, "range").agg(F.count("*").alias("n"))
-    starts = counts.select(
-        F.col("conv_id").alias("c"), F.col("part").alias("p"), F.col("range").alias("r"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")
-    )
-    same = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p")) & (F.col("range") == F.col("r"))
-    within = F.row_number().over(Window.partitionBy(*group, "range").orderBy(*order)) - 1
-    numbered = ranges.withColumn("within", within).join(F.broadcast(starts), same)
+    earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # a row per range
+    counts = ranges.groupBy("conv_id", "range").agg(F.count("*").alias("n"))
+    starts = counts.select(F.col("conv_id").alias("c"), F.col("range").alias("r"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    same = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("range") == F.col("r"))
+    within = F.row_number().over(Window.partitionBy("conv_id", "range").orderBy(*TURN_ORDER)) - 1
+    numbered = ranges.withColumn("within", within).join(starts, same)
     return numbered.select(*turns.columns, F.floor((F.col("start") + F.col("within")) / TURNS_PER_PART).alias("cut"))
 
 
 def repair_conversations(conversations: DataFrame) -> DataFrame:
     """``conv_id, part, n_turns, n_merged, n_relabelled, n_inserted, rendered`` from ``conv_id, turn, role, text``.
 
-    A conversation gives one row, or one per part of 4096 turn numbers and at
-    most 4096 turns; its parts joined in order are the rendered conversation. Turns are taken by
-    number, missing numbers last; turns of one number go user first, then by
-    text. A turn delivered several times (equal in all four columns) counts
-    once. A missing or unknown role is named as the sequence needs, a null text
-    is an empty turn, and turns without a ``conv_id`` form one conversation.
+    A conversation gives one row, or one per 4096 turns if it has more; its parts
+    joined in order are the rendered conversation. Turns are taken by number,
+    missing numbers last; turns of one number go user first, then by text. A turn
+    delivered several times (equal in all four columns) counts once. A missing or
+    unknown role is named as the sequence needs, a null text is an empty turn, and
+    turns without a ``conv_id`` form one conversation.
     """
     rank = F.coalesce(F.array_position(F.array(*map(F.lit, ROLES)), F.col("role")), F.lit(0))
     turns = conversations.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text")
-    late = F.lit(1 << 60) + F.pmod(F.xxhash64("role", "text"), F.lit(64))  # numberless turns, spread over parts
-    parts = turns.withColumn("part", F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), late))
-    # Many turns may share few numbers, above all where ids are missing or used again.
-    sizes = parts.groupBy("conv_id", "part").agg(F.count("*").alias("n")).filter(F.col("n") > TURNS_PER_PART)
-    crowded = stage(sizes.select(F.col("conv_id").alias("c"), F.col("part").alias("p")), "crowded_parts")
-    same = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p"))
-    marked = parts.join(F.broadcast(crowded), same, "left").withColumn("crowded", F.col("p").isNotNull()).drop("c", "p")
-    once = marked.distinct().withColumn("rank", rank)
-    cut = once.filter("NOT crowded").withColumn("cut", F.lit(0).cast("long"))
-    if not crowded.isEmpty():
-        cut = cut.unionByName(_cut_by_rows(once.filter("crowded")))
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "rank", "role", "text")))
-    grouped = stage(cut.groupBy("conv_id", "part", "cut").agg(ordered.alias("turns")), "conversations")
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n")).filter(F.col("n") > TURNS_PER_PART)
+    crowded = stage(sizes.select(F.col("conv_id").alias("c")), "crowded")
+    once = turns.distinct().withColumns({"late": F.col("turn").isNull(), "rank": rank})
+    same = F.col("conv_id").eqNullSafe(F.col("c"))
+    if crowded.isEmpty():
+        cut = once.withColumn("cut", F.lit(0).cast("long"))
+    else:
+        cut = once.join(crowded, same, "left_anti").withColumn("cut", F.lit(0).cast("long"))
+        cut = cut.unionByName(_cut_by_rows(once.join(crowded, same, "left_semi")))
+    ordered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
+    grouped = stage(cut.groupBy("conv_id", "cut").agg(ordered.alias("turns")), "conversations")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            costs = [part_costs(_codes(turns)).ravel() for turns in batch["turns"].to_pylist()]
-            yield pa.record_batch([batch["conv_id"], batch["part"], batch["cut"], pa.array(costs)], ["conv_id", "part", "cut", "costs"])
+            costs = [part_costs(_codes(turns), CHOICE).ravel() for turns in batch["turns"].to_pylist()]
+            yield pa.record_batch([batch["conv_id"], batch["cut"], pa.array(costs)], ["conv_id", "cut", "costs"])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,9 +152,9 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
             for conv_id, parts in zip(batch["conv_id"].to_pylist(), batch["parts"].to_pylist(), strict=True):
                 states = cheapest_states([np.reshape(part["costs"], (4, 4)) for part in parts], 0)
                 for k, part in enumerate(parts):
-                    rows.append((conv_id, part["part"], part["cut"], k, states[k], states[k + 1], k == len(parts) - 1))
-            types = batch.schema.field("conv_id").type, pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()
-            names = ["conv_id", "part", "cut", "number", "start", "end", "last"]
+                    rows.append((conv_id, part["cut"], k, states[k], states[k + 1], k == len(parts) - 1))
+            types = batch.schema.field("conv_id").type, pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()
+            names = ["conv_id", "cut", "number", "start", "end", "last"]
             columns = zip(*rows, strict=True) if rows else [[]] * len(names)
             yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names)
 
@@ -168,10 +166,10 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
                 yield pa.record_batch([batch["conv_id"], batch["number"], *found.columns], ["conv_id", "part", *found.schema.names])
 
     kind = conversations.schema["conv_id"].dataType.simpleString()
-    costs = grouped.mapInArrow(summarise, f"conv_id {kind}, part long, cut long, costs array<double>")
-    whole = costs.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "cut", "costs"))).alias("parts"))
-    routes = whole.mapInArrow(route, f"conv_id {kind}, part long, cut long, number long, start int, end int, last boolean")
-    routes = routes.withColumnsRenamed({"conv_id": "c", "part": "p", "cut": "k"})
+    costs = grouped.mapInArrow(summarise, f"conv_id {kind}, cut long, costs array<double>")
+    whole = costs.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("cut", "costs"))).alias("parts"))
+    routes = whole.mapInArrow(route, f"conv_id {kind}, cut long, number long, start int, end int, last boolean")
+    routes = routes.withColumnsRenamed({"conv_id": "c", "cut": "k"})
     same = same & (F.col("cut") == F.col("k"))
     joined = grouped.join(routes, same)
     counts = "n_turns long, n_merged long, n_relabelled long, n_inserted long, rendered string"
