@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from weblens.llm import substrings
+from weblens.llm import decontamination, substrings
 from weblens.llm.decontamination import drop_leaks, find_leaks
 from weblens.llm.substrings import remove_repeated_passages
 
@@ -95,3 +96,13 @@ def test_no_task_holds_all_strings_around_a_common_footer(spark, prose, monkeypa
     found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, found)) == sorted(removed(rows))
     assert any(row.n_removed for row in found)
+
+
+@pytest.mark.parametrize("span", [64, 1 << 15])
+def test_leaks_in_long_texts_do_not_depend_on_the_stretches(prose, monkeypatch, span):
+    """Made-up items at many places of one text, some across the ends of stretches."""
+    monkeypatch.setattr(decontamination, "SPAN", span)
+    items = [prose(8 + k) for k in range(50)]
+    text = " ".join(word for k, item in enumerate(items) for word in [*prose(5 + 3 * k), *item])
+    index = decontamination.ItemIndex([" ".join(item) for item in items])
+    assert {item for _, item, _ in index.search(pa.array([text]))} == set(range(50))

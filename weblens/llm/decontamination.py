@@ -25,6 +25,8 @@ HASHES = 64
 # Items held by a task at once; a larger benchmark takes more passes over the documents.
 ITEMS_PER_PASS = 20_000
 FILTER_BITS = 20
+# Shingles of a document hashed at a time, so that a long text needs little more than a short one.
+SPAN = 1 << 15
 
 STEPS = mix(np.arange(1, HASHES + 1, dtype=U64)) | U64(1)
 SALTS = mix(np.arange(1001, 1001 + HASHES, dtype=U64))
@@ -52,15 +54,19 @@ class ItemIndex:
 
     def candidates(self, values: np.ndarray) -> np.ndarray:
         """Items whose signature meets that of some block of a document's shingles."""
-        hashed = values * STEPS[:, None]
         found = []
-        for size, keys, members in self.classes:
-            blocks = np.minimum.reduceat(hashed, np.arange(0, len(values), size), axis=1)
-            if blocks.shape[1] > 1:
-                blocks = np.minimum(blocks[:, :-1], blocks[:, 1:])
-            wanted = np.unique(blocks ^ SALTS[:, None])
-            low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, side="right")
-            found += [members[a:b] for a, b in zip(low[high > low], high[high > low], strict=True)]
+        widest = max([size for size, _, _ in self.classes], default=0)
+        span = max(SPAN, widest)
+        for begin in range(0, len(values), span):
+            hashed = values[begin : begin + span + widest] * STEPS[:, None]
+            for size, keys, members in self.classes:
+                own = hashed[:, : span + size]  # up to the first block of the next stretch
+                blocks = np.minimum.reduceat(own, np.arange(0, own.shape[1], size), axis=1)
+                if blocks.shape[1] > 1:
+                    blocks = np.minimum(blocks[:, :-1], blocks[:, 1:])
+                wanted = np.unique(blocks ^ SALTS[:, None])
+                low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, side="right")
+                found += [members[a:b] for a, b in zip(low[high > low], high[high > low], strict=True)]
         return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:

@@ -17,7 +17,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     document id and then by place, stays; the lines of all later ones go, in the
     same document too. Shorter repeats, blank lines and texts of fewer than
     three lines stay. Rows that repeat both id and text are one document. Rows
-    with a null id come last; a null text has no lines and is kept as empty.
+    with a null id come last; a null text counts as an empty one, which is one blank line.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text")).select(
