@@ -37,7 +37,7 @@ def test_content_decides_whatever_the_splits(spark):
         assert {row.file: row.mime_type for row in content_types(lines.repartition(partitions)).collect()} == expected
 
     store = LogStore(spark, fresh_dir(spark, "raw-test"))
-    P.load_into(store, lines, uploads_for_files(lines), keep_source=True)
+    P.load_into(store, lines, uploads_for_files(spark, lines), keep_source=True)
     loaded = store.read(P.SOURCE_SCHEMA).orderBy("id").select("id", "file", "line_no", "request").collect()
     # The layout of a.log carries on over the rejected files.
     assert [tuple(row) for row in loaded] == [(1, "a.log", 2, "/a"), (2, "c.log", 1, "/c"), (3, "c.log", 2, "fine"), (4, "e.log", 2, "/e")]
@@ -51,5 +51,5 @@ def test_no_staged_table_is_left(spark):
     staging = os.path.dirname(os.path.dirname(fresh_dir(spark, "staging/records")))
     folders = lambda: {os.path.join(a, x) for a, b, _ in os.walk(staging) for x in b if len(x) == 32}
     before = folders()
-    P.load_into(store, lines, uploads_for_files(lines))
+    P.load_into(store, lines, uploads_for_files(spark, lines))
     assert folders() == before

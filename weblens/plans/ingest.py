@@ -124,7 +124,7 @@ def load_text_logs(store: LogStore, paths, uploads: DataFrame | None = None, all
     spark = store.spark
     with temporary_tables():
         lines = stage(read_text_logs(spark, paths), "lines")
-        uploads = uploads if uploads is not None else uploads_for_files(lines)
+        uploads = uploads if uploads is not None else uploads_for_files(spark, lines)
         return load_into(store, lines, uploads, allow_empty=allow_empty)
 
 
@@ -138,7 +138,7 @@ def load_raw_log_files(spark: SparkSession, folder: str) -> DataFrame:
     store = LogStore(spark, fresh_dir(spark, "raw-load"))
     lines = lines_in(spark, folder)
     with temporary_tables():
-        load_into(store, lines, stage(uploads_for_files(lines), "content_types"), allow_empty=True, keep_source=True)
+        load_into(store, lines, stage(uploads_for_files(spark, lines), "content_types"), allow_empty=True, keep_source=True)
     first, *others = LOG_SCHEMA.names
     return store.read(SOURCE_SCHEMA).select(first, *SOURCE_SCHEMA.names, *others)
 
