@@ -5,9 +5,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import same_rows
-from weblens.operators.search_index import match_terms
+from weblens.operators.search_index import match_terms, required_sequences
 from weblens.plans import requests as P
 
 
@@ -34,3 +35,9 @@ def test_overview_answers(spark, data_root, folder):
     answers = P.answer_overview_requests(spark, path)
     assert "NestedLoop" not in answers._jdf.queryExecution().executedPlan().toString()
     same_rows(answers, path, P.ANSWER_OVERVIEW_REQUESTS_SQL)
+
+
+def test_terms_are_looked_up_under_their_longest_sequences(spark):
+    terms = {"cart": {"car", "art"}, "a%bc_d": {"bc"}, "%_": {""}, "_é": {"é"}}
+    rows = spark.createDataFrame([(x,) for x in terms], "term string").select("term", required_sequences(F.col("term"))).collect()
+    assert {term: set(found) for term, found in rows} == terms

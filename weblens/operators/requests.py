@@ -96,7 +96,7 @@ def endpoints_matching(pairs: DataFrame, terms: DataFrame) -> DataFrame:
     """``term, request, param``: the endpoints whose path or query string contains each folded term (not empty)."""
     either = F.array(ascii_lower("request"), ascii_lower("param"))
     folded = pairs.select("request", "param", F.explode(either).alias("text")).where("text IS NOT NULL")
-    return folded.join(match_terms(terms, folded.select("text").distinct()), "text").select("term", "request", "param").distinct()
+    return folded.join(match_terms(terms, folded.select("text")), "text").select("term", "request", "param").distinct()
 
 
 def overview_reports(groups: DataFrame, terms: DataFrame, limit: int = OVERVIEW_LIMIT) -> DataFrame:
