@@ -70,11 +70,14 @@ def test_notices_are_found_whatever_stands_around_them(spark):
         "This tool is small. Released under the MIT License. Have fun with it.": "MIT",
         f"Permission is hereby granted, free of charge, {mit} without restriction": "MIT",
         "# SPDX-License-Identifier: MIT": "MIT",
+        f"{apache}\nBundled parts are released under the MIT License.": "Apache-2.0",
         "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
         "# SPDX-License-Identifier: Zlib": None,
         "licensed under the GNU General Public License, version 2": "GPL-2.0",
         "licensed under the GNU General Public License, version 4": None,
-        "licensed under the GNU General Public License": "GPL-3.0",
+        "licensed under the GNU General Public License": "GPL",
+        "This file is not licensed under the MIT License.": None,
+        "It is no longer under the GNU General Public License, version 2, but released under the MIT License.": "MIT",
         f"/* you can redistribute it {lesser} the License": "LGPL-2.1",
         "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",

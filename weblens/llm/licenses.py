@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Names that follow "under the" in notices, by SPDX identifier; of each name without its version the last one counts.
+# Names that follow "under the" in notices, by SPDX identifier.
 NAMES = {
     "AGPL-3.0": "GNU Affero General Public License, version 3",
     "Apache-1.1": "Apache Software License, Version 1.1",
@@ -63,6 +63,11 @@ PASSAGES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    (
+        "PSF-2.0",
+        "This License Agreement is between the Python Software Foundation (PSF), and the Individual or Organization (Licensee) "
+        "accessing and otherwise using this software (Python) in source or binary form and its associated documentation",
+    ),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 NOTICE_TEXT = r"(?i)licen[sc]e|permission|redistribution|creative commons|\bunder\b.{0,20}(?:\bcc\b|gpl|mpl|apache)|public domain"
@@ -82,6 +87,9 @@ ALIKE = [
 ]
 # A version may stand this many terms before or after the words that are compared.
 NEAR = 4
+# Words that turn a notice into its opposite when one of the few terms before it.
+DENIALS = ["not", "never", "nor", "neither", "isn", "wasn", "aren", "longer"]
+DENIED = 3
 
 
 def _terms(text: str) -> list[str]:
@@ -104,7 +112,7 @@ def _notices() -> list[tuple[str, list[str], list[str], bool]]:
         found += [(name, _terms(text), versions(_terms(text)), False) for text in texts]
         unversioned = re.sub(r",? (?:(?i:version|v\.) )?\d\.?\d?$", "", title)
         if unversioned != title:
-            bare[unversioned] = name
+            bare[unversioned] = re.sub(r"-[\d.]+$", "", name)
     found += [(name, _terms(text), versions(_terms(text)), False) for name, text in PASSAGES]
     found += [(name, [TAG, *_terms(name)], [TAG], False) for name in sorted({name for name, *_ in found})]
     return found + [(name, _terms(under(title)), [], True) for title, name in bare.items()]
@@ -153,9 +161,11 @@ def match_notices(files: DataFrame) -> DataFrame:
 
     Each notice is laid on the text wherever its rarest term occurs, whatever
     the line breaks, and compared with as many words by the cosine of their
-    sparse TF-IDF vectors. A version that a notice names must be near, and a
-    notice without one stands for the licence's last version. The closest pair
-    decides; ties go to the identifier that sorts first.
+    sparse TF-IDF vectors. A version that a notice names must be near; without
+    one the identifier has no version either (``GPL``). A notice right after a
+    denial ("not licensed under") does not count. The closest pair decides; ties
+    go to the notice that comes first, as a file's own licence stands before those
+    of bundled parts, then to the longer one and the identifier that sorts first.
     """
     text = F.lower("text")
     for pattern, spelling in ALIKE:
@@ -172,17 +182,20 @@ def match_notices(files: DataFrame) -> DataFrame:
             F.slice("terms", F.greatest(i - REACH, F.lit(0)) + 1, F.lit(2 * REACH)).alias("words"),
         ),
     )
-    spots = terms.select("path", F.explode(F.array_distinct(around)).alias("spot")).select("path", "spot.*")
+    spots = terms.select("path", F.posexplode(F.array_distinct(around)).alias("place", "spot")).select("path", "place", "spot.*")
     notices = F.from_json(F.lit(json.dumps(_ROWS)), f"array<struct<{_ROW_TYPE.replace(' ', ':').replace(',:', ',')}>>")
-    laid = spots.select("path", "at", "words", F.explode(F.filter(notices, lambda row: row["anchor"] == F.col("anchor"))).alias("notice"))
+    laid = spots.select("path", "place", "at", "words", F.explode(F.filter(notices, lambda row: row["anchor"] == F.col("anchor"))).alias("notice"))
     begin = F.greatest(F.col("at") - F.col("notice.before"), F.lit(0))
     first = F.greatest(begin - NEAR, F.lit(0))
     near = F.slice("words", first + 1, begin - first + F.col("notice.size") + NEAR)
-    laid = laid.select("path", "notice", F.slice("words", begin + 1, F.col("notice.size")).alias("window"), near.alias("near"))
+    since = F.greatest(begin - DENIED, F.lit(0))
+    denied = F.arrays_overlap(F.slice("words", since + 1, begin - since), F.array(*map(F.lit, DENIALS)))
+    laid = laid.filter(~denied).select("path", "place", "notice", F.slice("words", begin + 1, F.col("notice.size")).alias("window"), near.alias("near"))
     versions = F.exists("near", lambda term: term.rlike(r"^\d(\.\d)?$"))
     fits = (F.size(F.array_except("notice.needs", "near")) == 0) & ~(F.col("notice.bare") & versions)
-    scored = laid.filter(fits).select("path", _cosine(F.col("window"), F.col("notice.weights")).alias("cosine"), "notice.rank", "notice.license")
-    best = scored.filter(F.col("cosine") >= LEAST_COSINE).groupBy("path").agg(F.max(F.struct("cosine", "rank", "license")).alias("best"))
+    cosine = _cosine(F.col("window"), F.col("notice.weights")).alias("cosine")
+    scored = laid.filter(fits).select("path", cosine, (-F.col("place")).alias("early"), "notice.size", "notice.rank", "notice.license")
+    best = scored.filter(F.col("cosine") >= LEAST_COSINE).groupBy("path").agg(F.max(F.struct("cosine", "early", "size", "rank", "license")).alias("best"))
     return best.select("path", "best.license", "best.cosine")
 
 
