@@ -43,12 +43,22 @@ def stored_log_table(spark: SparkSession, folder: str) -> LogStore:
 
 
 def latest_upload_rows(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Rows the most recent upload gives on its own; ``EmptyLoadError`` when no upload gives a row."""
-    outcomes = I.upload_outcomes(I.resolve_layouts(lines, uploads), uploads)
-    latest = I.latest_loaded_upload(outcomes)
-    if latest is None:
-        raise EmptyLoadError("no upload gives a row; the stored table is unchanged")
-    return upload_rows(lines.sparkSession, lines, uploads, latest)
+    """Rows the most recent upload gives on its own; ``EmptyLoadError`` when no upload gives a row.
+
+    Uploads are tried from the newest backwards, twice as many each time, so
+    that the lines of old uploads are read only when all later ones are empty.
+    """
+    arrived = uploads.groupBy("upload_id").agg(F.max("uploaded_at").alias("last"))
+    newest = arrived.orderBy(F.col("last").desc(), F.col("upload_id").desc()).select("upload_id")
+    step = 1
+    while tried := [row.upload_id for row in newest.limit(step).collect()][step // 2 :]:
+        some = uploads.where(F.col("upload_id").isin(tried))
+        own_lines = lines.join(some.select("file"), "file", "left_semi")
+        latest = I.latest_loaded_upload(I.upload_outcomes(I.resolve_layouts(own_lines, some), some))
+        if latest is not None:
+            return upload_rows(lines.sparkSession, lines, uploads, latest)
+        step *= 2
+    raise EmptyLoadError("no upload gives a row; the stored table is unchanged")
 
 
 def replace_log_table(spark: SparkSession, folder: str) -> DataFrame:
