@@ -17,7 +17,6 @@ from weblens.llm.substrings import remove_repeated_passages
 from weblens.llm.token_counts import count_tokens
 from weblens.llm.token_files import id_checksums, read_token_files, write_token_files
 from weblens.llm.tokens import default_tokenizer
-from weblens.session import shared_dir
 
 END_OF_DOCUMENT = 2
 TOKEN_LIMIT = 512
@@ -34,13 +33,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return id_checksums(read_token_files(spark, path))
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+def token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context of a small model.
 
-    The cache lies in the cluster's shared folder and stays there, so a later
-    run encodes only texts that no earlier one has met.
+    Name a ``cache`` folder to keep the counts, so that later runs encode only
+    texts that no earlier one has met; without one, every run starts anew.
     """
-    counts = count_tokens(_documents(spark, folder), f"{shared_dir(spark)}/weblens/token_cache", default_tokenizer())
+    counts = count_tokens(_documents(spark, folder), cache or scratch_path(spark, "token_cache"), default_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
