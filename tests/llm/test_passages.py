@@ -98,6 +98,29 @@ def test_no_task_holds_all_strings_around_a_common_footer(spark, prose, monkeypa
     assert any(row.n_removed for row in found)
 
 
+def test_a_task_searches_few_buckets_at_a_time(prose, monkeypatch):
+    """Sorted strings of many minimisers, some with more strings than one batch holds."""
+    texts = [" ".join(prose(55)) for _ in range(40)]
+    rows = [(m, texts[m], 10 * m + k) for m in range(40) for k in range(30 if m % 7 == 0 else 2)]
+    digests = [{"a": m, "b": low} for m, _, low in rows]
+    table = pa.table({
+        "minimiser": [m for m, _, _ in rows], "packed": [text for _, text, _ in rows],
+        "digest": pa.array(digests, pa.struct([("a", pa.int64()), ("b", pa.int64())])), "low": [low for _, _, low in rows],
+    })
+    whole, held = substrings.Words, []
+
+    def words(packed):
+        held.append(len(packed))
+        return whole(packed)
+
+    monkeypatch.setattr(substrings, "Words", words)
+    monkeypatch.setattr(substrings.in_chunks, "__defaults__", (2000,))
+    found = pa.Table.from_batches(list(substrings._first_documents(iter(table.to_batches(max_chunksize=9)))))
+    assert found["digest"].to_pylist() == digests
+    assert found["firsts"].to_pylist() == [[10 * m] * 6 for m, _, _ in rows]
+    assert sum(held) == len(rows) and max(held) < 45
+
+
 @pytest.mark.parametrize("span", [64, 1 << 15])
 def test_leaks_in_long_texts_do_not_depend_on_the_stretches(prose, monkeypatch, span):
     """Made-up items at many places of one text, some across the ends of stretches."""

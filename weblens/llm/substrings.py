@@ -87,11 +87,29 @@ def _shared_filter(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return bitmap("bits"), np.flatnonzero(bitmap("crowded")).astype(U64)
 
 
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut strings sorted by minimiser into tables of about a chunk's text, each with all strings of its minimisers."""
+    waiting: list[pa.RecordBatch] = []  # strings of one minimiser, of which more may come
+    for batch in in_chunks(batches, "packed"):
+        minimisers = batch["minimiser"].to_numpy()
+        if not len(minimisers):
+            continue
+        last = int(np.searchsorted(minimisers, minimisers[-1]))
+        if last or (waiting and waiting[0]["minimiser"][0].as_py() != minimisers[0]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the strings of whole buckets: the least document of every window of each string."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
-        return
+    """For strings sorted by minimiser, with all of each one: the least document of every window of each string."""
+    for table in _whole_buckets(batches):
+        yield _first_in_buckets(table)
+
+
+def _first_in_buckets(table: pa.Table) -> pa.RecordBatch:
     words = Words(table["packed"].combine_chunks())
     one, at = words.windows(WINDOW)
     two, _ = words.windows(WINDOW, step=BYTE_STEP ^ WORD_STEP | 1)
@@ -104,7 +122,7 @@ def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     first = np.empty(len(order), np.int64)
     first[order] = np.repeat(documents[order][begin], np.diff(np.append(begin, len(order))))
     bounds = np.searchsorted(owners, np.arange(table.num_rows + 1)).astype(np.int32)
-    yield pa.record_batch(
+    return pa.record_batch(
         [table["digest"].combine_chunks(), pa.ListArray.from_arrays(pa.array(bounds), pa.array(first))], ["digest", "firsts"]
     )
 
@@ -187,7 +205,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     runs = stage(marked.mapInArrow(pack, RUNS).withColumn("digest", digest), "passages")
     # Copies of a string collapse before they travel, so a passage that a third of all documents share is one row.
     strings = runs.groupBy("minimiser", "crowded", "digest", "packed").agg(F.min("doc_id").alias("low"))
-    firsts = strings.filter("NOT crowded").repartition("minimiser").mapInArrow(_first_documents, f"{DIGEST}, firsts array<long>")
+    # Sorted, a partition's buckets are searched a few at a time, so that a task's memory does not grow with its partition.
+    buckets = strings.filter("NOT crowded").repartition("minimiser").sortWithinPartitions("minimiser")
+    firsts = buckets.mapInArrow(_first_documents, f"{DIGEST}, firsts array<long>")
     if len(crowded):
         firsts = firsts.union(_first_documents_of_crowded(strings.filter("crowded")))
     placed = runs.select("doc_id", "mark", "first", "digest").join(firsts, "digest")
