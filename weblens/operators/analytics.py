@@ -142,9 +142,24 @@ def endpoint_case_variants(logs: DataFrame) -> DataFrame:
     return grouped.where(F.size("variants") >= 2)
 
 
+def row_digest(*columns: str) -> Column:
+    """SHA-256 of some columns' values, equal for rows that group together: NULL equals NULL, and -0.0 equals 0.0."""
+
+    def part(name: str) -> Column:
+        value = F.col(name)
+        text = F.when(value == 0, F.lit("0")).otherwise(value.cast("string")) if name == "duration" else value.cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))  # no two rows give one text
+
+    return F.unhex(F.sha2(F.concat(*[part(name) for name in columns]), 256))
+
+
 def duplicate_request_rows(logs: DataFrame, columns: list[str]) -> DataFrame:
-    """Groups of stored rows equal in every column but ``id`` (NULL equals NULL)."""
-    grouped = logs.groupBy(*columns).agg(
+    """Groups of stored rows equal in every column but ``id`` (NULL equals NULL).
+
+    Only ids and digests of the rows travel, not their texts.
+    """
+    rows = logs.select("id", row_digest(*columns).alias("digest"))
+    grouped = rows.repartition("digest").groupBy("digest").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("id")).alias("ids")
     )
     return grouped.where(F.col("copies") >= 2).select("first_id", "copies", "ids")
