@@ -239,47 +239,49 @@ def late_rows_report(logs: DataFrame, block_rows: int = 1 << 20, tolerance_secon
 def client_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits per (client, agent): a gap of more than ``gap_minutes`` starts a new one.
 
-    Rows are first counted per visitor, time and path, so that windows run over
-    a visitor's distinct times, in hourly blocks. A block's first visit
-    continues the previous block's last one when the gap between them is small,
-    which a window over one summary row per block resolves.
+    Each visitor's hour is split into visits on its own, so a busy visitor is
+    shared out. An hour's first visit continues the last one before it when the
+    gap between them is small, which a window over one short row per hour finds.
+    Only visits that reach over an hour's end are put together from their parts.
+    Visitors are told apart by a digest, so their long texts travel once.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    visitor = ["client", "agent"]
+    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
     rows = logs.where(F.col("client").isNotNull() & F.col("ts").isNotNull())
-    paths = rows.groupBy(*visitor, "ts", "request").agg(F.count(F.lit(1)).alias("hits"))
-    times = paths.groupBy(*visitor, "ts").agg(F.collect_list(F.struct("request", "hits")).alias("paths"))
-    times = times.withColumn("block", time_bucket("ts", "hour"))
-    in_block = Window.partitionBy(*visitor, "block").orderBy("ts")
-    local = times.withColumn("prev", F.lag("ts").over(in_block)).withColumn(
-        "starts", (F.col("prev").isNull() | (F.col("ts") > F.col("prev") + gap)).cast("int")
-    ).withColumn("local_no", F.sum("starts").over(in_block.rangeBetween(Window.unboundedPreceding, 0)))
-    blocks = local.groupBy(*visitor, "block").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.max("local_no").alias("n_local")
-    )
-    by_block = Window.partitionBy(*visitor).orderBy("block")
-    blocks = blocks.withColumn("prev_last", F.lag("last_ts").over(by_block)).withColumn(
-        "cont", (F.col("prev_last").isNotNull() & (F.col("first_ts") <= F.col("prev_last") + gap)).cast("int")
+    rows = rows.select(row_digest("client", "agent").alias("visitor"), hour.alias("hour"), "client", "agent", "ts", "request")
+    in_hour = Window.partitionBy("visitor", "hour").orderBy("ts")
+    opens = F.coalesce(F.col("ts") > F.lag("ts").over(in_hour) + gap, F.lit(True))
+    opened = rows.repartition("visitor", "hour").withColumn("opens", opens.cast("int"))
+    local = opened.withColumn("local_no", F.sum("opens").over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    parts = local.groupBy("visitor", "hour", "local_no").agg(
+        F.first("client").alias("client"), F.first("agent").alias("agent"), F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("hits"), F.collect_set("request").alias("paths"),
     )
-    blocks = blocks.withColumn("new_sessions", F.col("n_local") - F.col("cont")).withColumn(
-        "offset",
-        F.coalesce(F.sum("new_sessions").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    hours = local.groupBy("visitor", "hour").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.max("local_no").alias("n_local")
     )
-    numbered = local.alias("l").join(
-        blocks.select(*visitor, "block", "offset", "cont").alias("b"),
-        [F.col(f"l.{c}").eqNullSafe(F.col(f"b.{c}")) for c in visitor] + [F.col("l.block") == F.col("b.block")],
-    ).select(
-        *[F.col(f"l.{c}").alias(c) for c in visitor],
-        F.col("l.ts").alias("ts"),
-        F.explode("l.paths").alias("path"),
-        (F.col("b.offset") + F.col("l.local_no") - F.col("b.cont")).cast("int").alias("session_no"),
+    by_hour = Window.partitionBy("visitor").orderBy("hour")
+    continues = F.coalesce(F.col("first_ts") <= F.lag("last_ts").over(by_hour) + gap, F.lit(False))
+    hours = hours.withColumn("continues", continues.cast("int"))
+    earlier = F.sum(F.col("n_local") - F.col("continues")).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select(
+        "visitor", "hour", "n_local", "continues", (F.coalesce(earlier, F.lit(0)) - F.col("continues")).alias("offset"),
+        F.coalesce(F.lead("continues").over(by_hour), F.lit(0)).alias("goes_on"),
     )
-    return numbered.groupBy(*visitor, "session_no").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.sum("path.hits").alias("hits"),
-        F.count_distinct("path.request").alias("endpoints"),
+    is_part = ((F.col("local_no") == 1) & (F.col("continues") == 1)) | ((F.col("local_no") == F.col("n_local")) & (F.col("goes_on") == 1))
+    numbered = parts.join(hours, ["visitor", "hour"]).withColumn("session_no", (F.col("offset") + F.col("local_no")).cast("int"))
+    columns = ["client", "agent", "session_no", "session_start", "session_end", "hits"]
+    whole = numbered.where(~is_part).select(*columns, F.size("paths").cast("long").alias("endpoints"))
+    pieces = numbered.where(is_part).select("visitor", *columns, F.posexplode_outer("paths").alias("place", "path"))
+    once = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("hits"))  # a part's hits stand in each of its rows
+    joined = pieces.withColumn("hits", once).groupBy("visitor", "session_no", "path").agg(
+        F.first("client").alias("client"), F.first("agent").alias("agent"), F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"), F.sum("hits").alias("hits"),
+    ).groupBy("visitor", "session_no").agg(
+        F.first("client").alias("client"), F.first("agent").alias("agent"), F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"), F.sum("hits").alias("hits"), F.count("path").alias("endpoints"),
     )
+    return whole.unionByName(joined.drop("visitor"))
 
 
 def latency_spike_hours(logs: DataFrame, min_hits: int = 20, min_hours: int = 3, sigmas: float = 3.0) -> DataFrame:
