@@ -21,11 +21,20 @@ from weblens.schema import KEYS
 ROLLUP_KEYS = ("date_hour", "minute") + KEYS
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring equal keys together over all tasks; Spark does not join the parts into fewer and larger ones."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def materialize_rollup(logs: DataFrame) -> DataFrame:
-    """Hits, duration sum and duration count per raw hour prefix, minute and endpoint keys."""
-    return logs.groupBy(
-        F.substring("date", 1, 13).alias("date_hour"), time_bucket("ts", "minute").alias("minute"), *KEYS
-    ).agg(
+    """Hits, duration sum and duration count per raw hour prefix, minute and endpoint keys.
+
+    Most groups hold a row or two. Rows are therefore dealt out by their keys
+    before they are grouped: grouped where they are read, a task would hold
+    the groups of a whole input split at once.
+    """
+    rows = logs.select(F.substring("date", 1, 13).alias("date_hour"), time_bucket("ts", "minute").alias("minute"), *KEYS, "duration")
+    return dealt_out(rows, *ROLLUP_KEYS).groupBy(*ROLLUP_KEYS).agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum("duration").alias("duration_sum"),
         F.count("duration").alias("duration_count"),
@@ -37,7 +46,7 @@ def merge_rollups(*rollups: DataFrame) -> DataFrame:
     union = rollups[0]
     for r in rollups[1:]:
         union = union.unionByName(r)
-    return union.groupBy(*ROLLUP_KEYS).agg(
+    return dealt_out(union, *ROLLUP_KEYS).groupBy(*ROLLUP_KEYS).agg(
         F.sum("hits").cast("long").alias("hits"),
         F.sum("duration_sum").alias("duration_sum"),
         F.sum("duration_count").cast("long").alias("duration_count"),
