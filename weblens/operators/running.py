@@ -19,9 +19,11 @@ RANGE = "range_no"
 def ordered_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``range_no``: ranges of ``rows`` that follow each other in ``order``, each small enough for one task.
 
-    They are stored, since sorting again could cut them elsewhere.
+    They are stored, since sorting again could cut them elsewhere. With their
+    number given, Spark does not join short rows into ranges of many millions.
     """
-    return stage(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()), "ranges")
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stage(rows.repartitionByRange(ranges, *order).withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
 def _carried(rows: DataFrame, order: Sequence[str], per_range, within, together) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions.time import time_bucket
+from weblens.operators.rollup import dealt_out
 from weblens.operators.running import RANGE, ordered_ranges, sum_before
 
 # Requests that took longer than this many milliseconds (a thousand years) began before any log and are left out.
@@ -72,7 +73,9 @@ def peak_concurrency_hourly(logs: DataFrame) -> DataFrame:
         F.struct((F.col("ts") - length).alias("at"), F.lit(1).alias("starts"), F.lit(1).alias("change")),
         F.struct(F.col("ts").alias("at"), F.lit(0).alias("starts"), F.lit(-1).alias("change")),
     )).alias("event"))
-    moments = events.groupBy("server", "event.at").agg(F.sum("event.starts").alias("starts"), F.sum("event.change").alias("change"))
+    # Few events share a moment, so they are dealt out before they are grouped: a task would else hold a whole input split.
+    events = dealt_out(events.select("server", "event.*"), "server", "at")
+    moments = events.groupBy("server", "at").agg(F.sum("starts").alias("starts"), F.sum("change").alias("change"))
     # Every request of a server ends, so the changes of the servers before it add up to zero.
     running = sum_before(moments, ("server", "at"), "change", "before").withColumn("running", F.col("before") + F.col("change"))
     return running.where("starts > 0").groupBy("server", time_bucket("at", "hour").alias("hour")).agg(
