@@ -247,7 +247,7 @@ def period_summary_all_endpoints(logs: DataFrame) -> DataFrame:
     its first group in chronological order.
     """
     rows = logs.where(F.col("request").isNotNull() & F.col("param").isNotNull() & F.col("status").isNotNull())
-    rows = rows.withColumn("period", F.substring("date", 1, 7)).join(months_present(logs), "period", "left_semi")
+    rows = rows.withColumn("period", F.substring("date", 1, 7)).join(F.broadcast(months_present(logs)), "period", "left_semi")
     groups = rows.groupBy("period", time_bucket("ts", "month").alias("datetime"), *KEYS).agg(
         F.count(F.lit(1)).alias("number"), F.avg("duration").alias("average")
     )
