@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions.text import ascii_lower
 from weblens.operators.reports import chronological, newest_first
-from weblens.operators.requests import grain_rows, overview_reports, validate_report_arguments
+from weblens.operators.requests import grain_rows, overview_reports, requested_minutes, validate_report_arguments
 from weblens.operators.rollup import SUMMARY_FROM_MINUTE
 from weblens.schema import KEYS
 from weblens.staging import stage
@@ -41,9 +41,11 @@ def report_cache(requests: DataFrame, rollup: DataFrame) -> DataFrame:
     """
     asked = stage(validate_report_arguments(requests).where("valid").drop("req_id").distinct(), "reports_asked")
     endpoint = ["grain", "request", "param", "period"]
-    details = grain_rows(rollup).withColumnsRenamed({"prefix": "period", "mean": "duration"})
-    totals = grain_rows(rollup, SUMMARY_FROM_MINUTE).withColumnsRenamed({"prefix": "period", "mean": "duration"})
     named = asked.where("request != '' AND param != ''")
+    wanted = named.where("route IN ('/search', '/chart')").withColumnRenamed("period", "prefix")
+    minutes = stage(requested_minutes(rollup, wanted), "requested_minutes")
+    details = grain_rows(minutes).withColumnsRenamed({"prefix": "period", "mean": "duration"})
+    totals = grain_rows(minutes, SUMMARY_FROM_MINUTE).withColumnsRenamed({"prefix": "period", "mean": "duration"})
     searched = named.where("route = '/search'").select(*endpoint).distinct()
     charted = named.where("route = '/chart'").select(*endpoint, F.col("status").try_cast("int").alias("status")).distinct()
     parts = [

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from weblens.functions.text import STATUS_ARG_PATTERN, ascii_lower, trim_arg, trim_chars
 from weblens.functions.time import GRAINS, period_grain, time_bucket
 from weblens.operators.reports import OVERVIEW_LIMIT, chronological, newest_first, series_arrays
-from weblens.operators.rollup import DETAIL_FROM_MINUTE, period_prefix, rollup_mean
+from weblens.operators.rollup import DETAIL_FROM_MINUTE, dealt_out, period_prefix, rollup_mean
 from weblens.operators.search_index import match_terms
 from weblens.schema import KEYS
 from weblens.staging import stage
 
+REPORT = ["grain", "request", "param", "prefix"]
+
 
 def request_periods(requests: DataFrame) -> DataFrame:
     """``req_id, period, grain``: the trimmed period argument (NULL kept) and its grain."""
@@ -134,30 +136,29 @@ def answer_overview_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def grain_rows(rollup: DataFrame, buckets: dict[str, Callable[[Column], Column]] = DETAIL_FROM_MINUTE) -> DataFrame:
-    """Rollup rows re-aggregated to a bucket of every grain in one pass (by default its detail bucket).
+def requested_minutes(rollup: DataFrame, reports: DataFrame) -> DataFrame:
+    """Rollup rows under every period (``grain, prefix``) for which ``reports`` asks of their endpoint.
 
-    Each rollup row is expanded into three (grain, period prefix, bucket)
-    keys -- month, day and hour -- and grouped once, so all three grains
-    share one scan and one shuffle. Output: ``grain, prefix, datetime,
-    keys…, mean, number``, joinable on (grain, request, param, prefix).
+    A row belongs to one month, day and hour; only those that some report
+    covers are kept, before anything is grouped. ``reports`` has the columns
+    :data:`REPORT` and may repeat. It is stored, so that Spark knows its size
+    and sends it to the rows if it is small.
     """
-    keys = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(g).alias("grain"),
-                    period_prefix(g).alias("prefix"),
-                    buckets[g](F.col("minute")).alias("datetime"),
-                )
-                for g in GRAINS
-            ]
-        )
-    ).alias("g")
-    exploded = rollup.select(keys, *KEYS, "hits", "duration_sum", "duration_count")
-    return exploded.groupBy(
-        F.col("g.grain").alias("grain"), F.col("g.prefix").alias("prefix"), F.col("g.datetime").alias("datetime"), *KEYS
-    ).agg(rollup_mean().alias("mean"), F.sum("hits").cast("long").alias("number"))
+    periods = F.array(*[F.struct(F.lit(g).alias("grain"), period_prefix(g).alias("prefix")) for g in GRAINS])
+    rows = rollup.select(F.inline(periods), "minute", *KEYS, "hits", "duration_sum", "duration_count")
+    return rows.join(stage(reports.select(*REPORT).distinct(), "reports_asked"), REPORT, "left_semi")
+
+
+def grain_rows(minutes: DataFrame, buckets: dict[str, Callable[[Column], Column]] = DETAIL_FROM_MINUTE) -> DataFrame:
+    """:func:`requested_minutes` grouped by a bucket of their grain (by default its detail bucket), all grains in one pass.
+
+    Output: ``grain, prefix, datetime, keys…, mean, number``, joinable on :data:`REPORT`.
+    """
+    bucket = F.coalesce(*[F.when(F.col("grain") == g, buckets[g](F.col("minute"))) for g in GRAINS])
+    keys = ["grain", "prefix", "datetime", *KEYS]
+    return dealt_out(minutes.withColumn("datetime", bucket), *keys).groupBy(*keys).agg(
+        rollup_mean().alias("mean"), F.sum("hits").cast("long").alias("number")
+    )
 
 
 def requested_endpoint_rows(requests: DataFrame, logs: DataFrame) -> DataFrame:
@@ -170,7 +171,7 @@ def requested_endpoint_rows(requests: DataFrame, logs: DataFrame) -> DataFrame:
     wanted = v.where(
         F.col("route").isin("/search", "/chart") & F.col("valid") & (F.col("request") != "") & (F.col("param") != "")
     ).select("request", "param").distinct()
-    return logs.join(wanted, ["request", "param"], "left_semi")
+    return logs.join(stage(wanted, "endpoints_asked"), ["request", "param"], "left_semi")
 
 
 def _valid(requests: DataFrame, route: str) -> DataFrame:
@@ -180,20 +181,30 @@ def _valid(requests: DataFrame, route: str) -> DataFrame:
 
 def answer_drilldown_requests(requests: DataFrame, rollup: DataFrame) -> DataFrame:
     """Every valid logged drill-down request with its report rows."""
+    return _drilldown_rows(requests, rollup).select("req_id", "datetime", *KEYS, "duration", "number")
+
+
+def _drilldown_rows(requests: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Report rows of every drill-down request, numbered once per report and not per request."""
     asked = _valid(requests, "/search").select("req_id", "grain", "request", "param", F.col("period").alias("prefix"))
-    return asked.join(grain_rows(rollup), ["grain", "request", "param", "prefix"]).select(
-        "req_id", "datetime", *KEYS, F.col("mean").alias("duration"), "number"
+    rows = grain_rows(requested_minutes(rollup, asked))
+    rows = rows.withColumn("row_no", F.row_number().over(Window.partitionBy(*REPORT).orderBy(*newest_first())))
+    return asked.join(rows, REPORT).select(
+        "req_id", "grain", "row_no", "datetime", *KEYS, F.col("mean").alias("duration"), "number"
     )
 
 
 def _chart_rows(requests: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Report rows of every chart request, numbered once per report and not per request."""
     asked = _valid(requests, "/chart").select(
         "req_id", "grain", "request", "param", F.col("status").try_cast("long").alias("status_no"),
         F.col("period").alias("prefix"),
     )
-    rows = grain_rows(rollup).withColumn("status_no", F.col("status").cast("long"))
-    return asked.join(rows, ["grain", "request", "param", "status_no", "prefix"]).select(
-        "req_id", "grain", "datetime", *KEYS, "number", F.col("mean").alias("average")
+    report = [*REPORT, "status_no"]
+    rows = grain_rows(requested_minutes(rollup, asked)).withColumn("status_no", F.col("status").cast("long"))
+    rows = rows.withColumn("row_no", F.row_number().over(Window.partitionBy(*report).orderBy(*chronological())))
+    return asked.join(rows, report).select(
+        "req_id", "grain", "row_no", "datetime", *KEYS, "number", F.col("mean").alias("average")
     )
 
 
@@ -214,16 +225,11 @@ def answer_report_requests(requests: DataFrame, logs: DataFrame, rollup: DataFra
         "req_id", F.lit("/").alias("route"), F.lit("month").alias("grain"), F.col("rank").alias("row_no"),
         "datetime", *KEYS, "duration", "number",
     )
-    grains = _valid(requests, "/search").select("req_id", "grain")
-    drill = answer_drilldown_requests(requests, rollup).join(grains, "req_id")
-    drill = drill.select(
-        "req_id", F.lit("/search").alias("route"), "grain",
-        F.row_number().over(Window.partitionBy("req_id").orderBy(*newest_first())).alias("row_no"),
-        "datetime", *KEYS, "duration", "number",
+    drill = _drilldown_rows(requests, rollup).select(
+        "req_id", F.lit("/search").alias("route"), "grain", "row_no", "datetime", *KEYS, "duration", "number",
     )
     chart = _chart_rows(requests, rollup).select(
-        "req_id", F.lit("/chart").alias("route"), "grain",
-        F.row_number().over(Window.partitionBy("req_id").orderBy(*chronological())).alias("row_no"),
+        "req_id", F.lit("/chart").alias("route"), "grain", "row_no",
         "datetime", *KEYS, F.col("average").alias("duration"), "number",
     )
     return overview.unionByName(drill).unionByName(chart)
@@ -244,7 +250,8 @@ def period_summary_all_endpoints(logs: DataFrame) -> DataFrame:
 
     Rows join the months present on the raw ``date`` prefix (an equality on
     the first seven characters); each (month, endpoint, status) then keeps
-    its first group in chronological order.
+    its first group in chronological order. The months go to the rows: joined
+    by a shuffle, all rows of a month would meet in one task.
     """
     rows = logs.where(F.col("request").isNotNull() & F.col("param").isNotNull() & F.col("status").isNotNull())
     rows = rows.withColumn("period", F.substring("date", 1, 7)).join(F.broadcast(months_present(logs)), "period", "left_semi")
