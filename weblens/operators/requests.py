@@ -23,6 +23,8 @@ from weblens.operators.search_index import match_terms
 from weblens.schema import KEYS
 from weblens.staging import stage
 
+# The requests for one report are dealt out over this many copies of it, so that a popular one is not joined in one task.
+REPORT_COPIES = 128
 REPORT = ["grain", "request", "param", "prefix"]
 
 
@@ -126,7 +128,9 @@ def answer_overview_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
     asked = requests.where(F.col("route") == "/").select("req_id", ascii_lower(trim_arg("search")).alias("term"))
     terms = asked.select("term").distinct()
     reports = overview_reports(stage(month_groups(logs), "month_groups"), terms)
-    return asked.join(reports, "term").select(
+    dealt = asked.withColumn("copy", F.pmod(F.xxhash64("req_id"), F.lit(REPORT_COPIES)))
+    copies = stage(reports, "overviews").join(dealt.select("term", "copy").distinct(), "term")
+    return dealt.join(copies, ["term", "copy"]).select(
         "req_id", F.col("rank").cast("int").alias("rank"), "datetime", *KEYS, "duration", "number"
     )
 
