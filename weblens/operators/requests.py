@@ -225,6 +225,7 @@ def answer_report_requests(requests: DataFrame, logs: DataFrame, rollup: DataFra
     drill-down rows are numbered newest first and chart rows oldest first, as
     their pages list them. Chart rows carry the bucket mean as ``duration``.
     """
+    rollup = stage(rollup, "endpoint_minutes")
     overview = answer_overview_requests(requests, logs).select(
         "req_id", F.lit("/").alias("route"), F.lit("month").alias("grain"), F.col("rank").alias("row_no"),
         "datetime", *KEYS, "duration", "number",
