@@ -24,7 +24,7 @@ def _either(folder: str, table: str) -> str:
 def stream_ingest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``log_lines`` into an appended, day-partitioned table and return it."""
     root = fresh_dir(spark, "stream-ingest")
-    source = ingest.lines_stream_of(spark, _either(folder, "log_lines"))
+    source = ingest.lines_stream_of(spark, _either(folder, "log_lines"), files_per_batch=None)
     ingest.start_ingest_stream(source, uploads_in(spark, folder), root, f"{root}/_checkpoint")
     return ingest.read_ingested(spark, root)
 
@@ -32,7 +32,7 @@ def stream_ingest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``request_log`` into the minute rollup and return the stored rollup."""
     root = fresh_dir(spark, "stream-rollup")
-    source = rollup.log_stream_of(spark, _either(folder, "request_log"))
+    source = rollup.log_stream_of(spark, _either(folder, "request_log"), files_per_batch=None)
     rollup.start_rollup_stream(source, root, f"{root}/_checkpoint")
     return rollup.read_rollup(spark, root)
 
@@ -40,7 +40,7 @@ def stream_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_error_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``request_log`` through the per-minute error alerting and return the alert table."""
     root = fresh_dir(spark, "stream-alerts")
-    source = rollup.log_stream_of(spark, _either(folder, "request_log"))
+    source = rollup.log_stream_of(spark, _either(folder, "request_log"), files_per_batch=None)
     alerts.start_alert_stream(source, root, f"{root}/_checkpoint")
     return alerts.read_alerts(spark, root)
 

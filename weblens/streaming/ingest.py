@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from weblens.operators import ingest as I
 from weblens.schema import LOG_LINES_SCHEMA, LOG_SCHEMA
-from weblens.streaming.common import read_batches, run, write_batch
+from weblens.streaming.common import files_arriving, read_batches, run, write_batch
 
 STATE_SCHEMA = "upload_id long, fields array<string>, batch_id long"
 TABLE_SCHEMA = StructType(
@@ -69,11 +69,8 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{root}/table", TABLE_SCHEMA).select(*ROW_COLUMNS)
 
 
-def lines_stream_of(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def lines_stream_of(
+    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = 1
+) -> DataFrame:
     """Parquet files of raw lines arriving in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(LOG_LINES_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    return files_arriving(spark, LOG_LINES_SCHEMA, folder, pattern, files_per_batch)

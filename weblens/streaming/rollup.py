@@ -24,7 +24,7 @@ from weblens.operators.rollup import materialize_rollup, merge_rollups
 from weblens.schema import ROLLUP_SCHEMA, STORED_LOG_SCHEMA
 from weblens.session import write_new_file
 from weblens.sources.tables import with_log_time
-from weblens.streaming.common import run
+from weblens.streaming.common import files_arriving, run
 
 FAN = 8
 STATE_SCHEMA = "batch_id long, parts array<struct<path: string, batches: long>>"
@@ -74,11 +74,8 @@ def read_rollup(spark: SparkSession, root: str) -> DataFrame:
     return merge_rollups(*parts) if parts else spark.createDataFrame([], ROLLUP_SCHEMA)
 
 
-def log_stream_of(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def log_stream_of(
+    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = 1
+) -> DataFrame:
     """Parquet files of stored request rows arriving in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(STORED_LOG_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    return files_arriving(spark, STORED_LOG_SCHEMA, folder, pattern, files_per_batch)
