@@ -45,6 +45,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     Rows of one folder come together first; else every task would write a file
     to almost every folder, and report each of them to Spark's driver.
     """
+    df = df.hint("rebalance", *partition_by) if partition_by else df
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
