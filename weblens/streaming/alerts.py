@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weblens.functions.time import time_bucket
 from weblens.sources.tables import with_log_time
-from weblens.streaming.common import read_batches, run, write_batch
+from weblens.streaming.common import read_batches, run, state_on_disk, write_batch
 
 ALERT_SCHEMA = "minute string, request string, errors long, hits long, batch_id long"
 
@@ -38,7 +38,8 @@ def start_alert_stream(
         write_batch(batch.where(F.col("errors") >= threshold), f"{root}/alerts", batch_id)
 
     writer = minute_error_counts(logs_stream).writeStream.outputMode("update").foreachBatch(process)
-    return run(writer, checkpoint, available_now)
+    with state_on_disk(logs_stream.sparkSession):  # it holds every minute and path ever seen
+        return run(writer, checkpoint, available_now)
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
