@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import struct
 import zlib
+from types import SimpleNamespace
 
 import pytest
 
@@ -31,6 +32,23 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer, whole):
         assert encoder.encode(batch) == [struct.pack(f"<{len(ids)}I", *ids) for ids in map(whole, batch)]
 
 
+def test_every_character_splits_words_as_in_whole_texts(tokenizer, whole):
+    characters = [chr(x) for x in range(1, 0x20000, 3) if not 0xD800 <= x < 0xE000]
+    samples = [f"a{x}b {x}{x} {x}1 '{x}s" for x in characters]
+    assert Encoder(tokenizer).encode(samples) == [struct.pack(f"<{len(ids)}I", *ids) for ids in map(whole, samples)]
+
+
+def test_a_known_word_is_not_encoded_again_beside_punctuation(tokenizer, whole):
+    encoder = Encoder(tokenizer)
+    encoder.encode(["some words"])
+    model, asked = encoder.model, []
+    encoder.model = SimpleNamespace(tokenize=lambda word: asked.append(word) or model.tokenize(word))
+    text = "some words, words. words"
+    ids = whole(text)
+    assert encoder.encode([text]) == [struct.pack(f"<{len(ids)}I", *ids)]
+    assert asked == [",", "."]
+
+
 def test_files_hold_every_id_in_document_order(spark, documents, texts, tokenizer, whole, tmp_path):
     write_token_files(documents.repartition(5, "text"), str(tmp_path / "files"), tokenizer, end_id=2)
     files = read_token_files(spark, str(tmp_path / "files"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weblens.llm.tokens import Encoder, encoder
+from weblens.llm.tokens import Encoder, byte_letters, encoder
 from weblens.llm.words import U64, in_chunks, mix, text_bytes
 
 # Bytes that the rolling hash sees, and the average and the least length of a chunk.
@@ -129,7 +129,7 @@ class Decoder:
             spec = json.load(file)
         self.tokens: list[bytes] | None = None
         if (spec.get("decoder") or {}).get("type") == "ByteLevel":
-            letters = _byte_letters()
+            letters = byte_letters()
             special = {x["id"]: x["content"].encode() for x in spec.get("added_tokens") or []}
             size = self.library.get_vocab_size(with_added_tokens=True)
             spelled = ((i, self.library.id_to_token(i) or "") for i in range(size))
@@ -144,13 +144,6 @@ class Decoder:
         return raw.decode(errors="replace").encode()
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: visible ones as they are, others from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [x for x in range(256) if x not in visible]
-    return {chr(x): x for x in visible} | {chr(256 + i): x for i, x in enumerate(others)}
-
-
 @lru_cache(maxsize=2)
 def _worker(path: str) -> tuple[ChunkEncoder, Decoder]:
     """One encoder and decoder per vocabulary and Python process, kept between tasks."""
