@@ -83,6 +83,16 @@ def test_replay_resumes_without_repeats(spark, sf_mid, expected):
     assert [tuple(r) for r in resumed.read().orderBy("id").collect()] == latest_rows
 
 
+def test_resumed_replay_needs_only_the_lines_of_pending_uploads(spark, sf_mid):
+    lines, uploads = lines_in(spark, sf_mid), uploads_in(spark, sf_mid)
+    whole = P.replay_uploads(LogStore(spark, fresh_dir(spark, "test-replay-c")), lines, uploads).orderBy("seq").collect()
+    store = LogStore(spark, fresh_dir(spark, "test-replay-d"))
+    first = [row.upload_id for row in P.replay_uploads(store, lines, uploads, max_uploads=2).collect()]
+    pending = uploads.where(~F.col("upload_id").isin(first))
+    rest = P.replay_uploads(store, lines.join(pending, "file", "left_semi"), uploads)
+    assert rest.orderBy("seq").collect() == whole
+
+
 def test_replay_stopped_between_two_uploads_keeps_the_first(spark, sf_mid, monkeypatch):
     lines, uploads = lines_in(spark, sf_mid), uploads_in(spark, sf_mid)
     store = LogStore(spark, fresh_dir(spark, "test-replay-stop"))

@@ -448,8 +448,13 @@ def upload_outcomes(resolved: DataFrame, uploads: DataFrame) -> DataFrame:
     Uploads are applied in order of their last arrival time (ties by id);
     an upload giving no row is ``refused``, any other ``replaced``.
     """
-    manifest = ingest_manifest(resolved, uploads).select("file", "accepted", "rows")
-    per_upload = uploads.join(manifest, "file").groupBy("upload_id").agg(
+    return manifest_outcomes(ingest_manifest(resolved, uploads), uploads)
+
+
+def manifest_outcomes(manifest: DataFrame, uploads: DataFrame) -> DataFrame:
+    """:func:`upload_outcomes` of the uploads whose files ``manifest`` describes."""
+    files = manifest.select("file", "accepted", "rows")
+    per_upload = uploads.join(files, "file").groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if("accepted").alias("accepted_files"),
         F.sum("rows").cast("long").alias("rows"),

@@ -32,8 +32,6 @@ from weblens.session import fresh_dir
 from weblens.sources.tables import lines_in, read_request_log, requests_in, table_path, uploads_in
 from weblens.staging import stage, temporary_tables
 
-OUTCOME_COLUMNS = ("upload_id", "seq", "files", "accepted_files", "rows", "outcome")
-
 
 def stored_log_table(spark: SparkSession, folder: str) -> LogStore:
     """A new store whose table is ``request_log`` of ``folder``, read where it lies."""
@@ -80,34 +78,38 @@ def replay_uploads(
 ) -> DataFrame:
     """Apply uploads in order as full replacements, resuming after the last committed one.
 
-    One job writes the rows of all pending uploads, a folder for each. Then
-    every upload is committed in its turn: its commit record switches readers
-    to its rows and marks it as applied in one step. A refused upload is marked
-    and leaves the table as it was. After a stop at any point the next run goes
-    on with the first upload without a mark. ``max_uploads`` applies only so
-    many in this run. Returns the outcome of every upload applied so far.
+    Only the lines of pending uploads are read, and parsed once. One job writes
+    their rows, a folder for each upload. Then every upload is committed in its
+    turn: its commit record switches readers to its rows and marks it as applied,
+    with its outcome, in one step. A refused upload is marked and leaves the
+    table as it was. After a stop at any point the next run goes on with the
+    first upload without a mark. ``max_uploads`` applies only so many in this
+    run. Returns the outcome of every upload applied so far.
     """
     spark = store.spark
-    outcomes = I.upload_outcomes(I.resolve_layouts(lines, uploads), uploads).select(*OUTCOME_COLUMNS)
-    outcomes = stage(outcomes, "outcomes")
-    applied = lambda: store.commits().where("upload_id IS NOT NULL").select("upload_id")
-    pending = outcomes.join(applied(), "upload_id", "left_anti").orderBy("seq")
-    pending = stage(pending if max_uploads is None else pending.limit(max_uploads), "pending")
+    applied = store.commits().where("upload_id IS NOT NULL")
+    done = applied.count()
+    arrived = uploads.groupBy("upload_id").agg(F.max("uploaded_at").alias("last"))
+    pending = arrived.join(applied.select("upload_id"), "upload_id", "left_anti").orderBy("last", "upload_id")
+    pending = stage((pending if max_uploads is None else pending.limit(max_uploads)).select("upload_id"), "pending")
 
-    mine = uploads.join(pending.select("upload_id"), "upload_id", "left_semi")
+    mine = uploads.join(pending, "upload_id", "left_semi")
     records = staged_records(spark, lines.join(mine.select("file"), "file", "left_semi"), mine)
+    outcomes = stage(I.manifest_outcomes(I.manifest_from_records(records, mine), mine), "outcomes")
     rows = I.number_rows(records.where("drop_reason IS NULL"), per_upload=True).select("upload_id", *I.LOG_OUTPUT)
     path = fresh_dir(spark, "uploads")
     rows.hint("rebalance", "upload_id").write.partitionBy("upload_id").parquet(path)
 
     state = store.current()
-    for upload in pending.orderBy("seq").toLocalIterator():
+    for upload in outcomes.orderBy("seq").toLocalIterator():
         change = {}
         if upload["outcome"] == "replaced":
             part = {"path": f"{path}/upload_id={upload['upload_id']}", "external": False, "replaced_days": []}
             change = {"parts": [part], "rows": upload["rows"], "rollup": None}
-        state = store.commit(state, upload_id=upload["upload_id"], note=upload["outcome"], **change)
-    return outcomes.join(applied(), "upload_id", "left_semi").select(*OUTCOME_COLUMNS)
+        counts = {name: upload[name] for name in ("files", "accepted_files", "rows")} | {"seq": done + upload["seq"]}
+        state = store.commit(state, upload_id=upload["upload_id"], upload=counts, note=upload["outcome"], **change)
+    marks = store.commits().where("upload_id IS NOT NULL")
+    return marks.select("upload_id", "upload.seq", "upload.files", "upload.accepted_files", "upload.rows", F.col("note").alias("outcome"))
 
 
 def replay_uploads_after_restart(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,8 @@ from weblens.sources.tables import scan_log_table
 
 COMMIT_SCHEMA = (
     "seq long, version string, parts array<struct<path: string, external: boolean, replaced_days: array<string>>>, "
-    "rollup string, reports string, rows long, upload_id long, committed_at timestamp_ntz, note string"
+    "rollup string, reports string, rows long, upload_id long, "
+    "upload struct<seq: long, files: long, accepted_files: long, rows: long>, committed_at timestamp_ntz, note string"
 )
 
 
@@ -82,7 +83,8 @@ class LogStore:
     def commit(self, previous: dict | None, **changes) -> dict:
         """Make ``previous`` with ``changes`` the table's new state; fails if another writer came first."""
         state = previous or {"seq": 0, "version": None, "parts": [], "rollup": None, "reports": None, "rows": 0}
-        record = state | {"upload_id": None, "note": "", "committed_at": _dt.datetime.now().isoformat()} | changes
+        own = {"upload_id": None, "upload": None, "note": "", "committed_at": _dt.datetime.now().isoformat()}
+        record = state | own | changes
         record["seq"] = state["seq"] + 1
         if "parts" in changes:  # reports answer for the rows that they were made from
             record["reports"] = None

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import lru_cache
+from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for; `build_session` applies them and a
@@ -58,11 +61,17 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/weblens/{job}/{uuid.uuid4().hex}"
 
 
+@lru_cache(maxsize=1)
+def _file_access(context: SparkContext) -> tuple[Any, Any]:
+    """Hadoop's path class and settings, looked up once: every part of the name is a call to the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def write_new_file(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` with ``text``; an error if it exists, so of two writers only one succeeds."""
-    context = spark.sparkContext
-    place = context._jvm.org.apache.hadoop.fs.Path(path)
-    out = place.getFileSystem(context._jsc.hadoopConfiguration()).create(place, False)
+    new_path, settings = _file_access(spark.sparkContext)
+    place = new_path(path)
+    out = place.getFileSystem(settings).create(place, False)
     try:
         out.write(bytearray(text.encode()))
     finally:
