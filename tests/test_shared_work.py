@@ -1,7 +1,9 @@
 """Large tables: no task may hold a whole month, report or input split, and long texts travel once."""
 
+import re
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import functions as F
 
 from weblens.operators import analytics, requests, rollup, visits
@@ -38,6 +40,20 @@ def test_rows_are_dealt_out_before_fine_groups_are_made(spark, sf_small):
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
 
 
+@pytest.fixture
+def few_rows_a_task(monkeypatch):
+    monkeypatch.setattr(rollup, "ROWS_PER_TASK", 50)
+
+
+def most_parts(df):
+    """The largest number of parts that rows are dealt out into."""
+    return max(int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_of(df)))
+
+
+def test_more_rows_are_grouped_by_more_tasks(spark, sf_small, few_rows_a_task):
+    assert most_parts(rollup.materialize_rollup(logs_in(spark, sf_small).limit(600))) == 12
+
+
 def test_moments_are_dealt_out_before_they_are_grouped(spark, sf_small, monkeypatch):
     seen = []
     monkeypatch.setattr(visits, "sum_before", lambda rows, *rest: seen.append(plan_of(rows)) or rows.withColumn("before", F.lit(0)))

@@ -11,6 +11,8 @@ never averaged from means.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,19 @@ from weblens.schema import KEYS
 
 ROLLUP_KEYS = ("date_hour", "minute") + KEYS
 
+# A task gets about so many rows to group; one group takes up to 550 bytes of its memory.
+ROWS_PER_TASK = 500_000
+
 
 def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring equal keys together over all tasks; Spark does not join the parts into fewer and larger ones."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Bring equal keys together in parts of about :data:`ROWS_PER_TASK` rows, however many rows there are.
+
+    There are at least ``spark.sql.shuffle.partitions`` parts, and Spark does not
+    join them into fewer and larger ones. The rows are counted first, so they
+    should be stored, or come from stored rows without a shuffle.
+    """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, math.ceil(rows.count() / ROWS_PER_TASK)), *keys)
 
 
 def materialize_rollup(logs: DataFrame) -> DataFrame:
@@ -42,7 +53,7 @@ def materialize_rollup(logs: DataFrame) -> DataFrame:
 
 
 def merge_rollups(*rollups: DataFrame) -> DataFrame:
-    """Merge rollups by key: hits and counts add; sums add with NULL as absent."""
+    """Merge stored rollups by key: hits and counts add; sums add with NULL as absent."""
     union = rollups[0]
     for r in rollups[1:]:
         union = union.unionByName(r)
