@@ -1,5 +1,6 @@
 """Large tables: no task may hold a whole month, report or input split, and long texts travel once."""
 
+import math
 import re
 from contextlib import contextmanager
 
@@ -54,6 +55,11 @@ def test_more_rows_are_grouped_by_more_tasks(spark, sf_small, few_rows_a_task):
     assert most_parts(rollup.materialize_rollup(logs_in(spark, sf_small).limit(600))) == 12
 
 
+def test_larger_rollups_are_merged_by_more_tasks(spark, sf_small, few_rows_a_task):
+    minutes = rollup.materialize_rollup(logs_in(spark, sf_small).limit(600)).localCheckpoint()
+    assert most_parts(rollup.merge_rollups(minutes, minutes)) == math.ceil(2 * minutes.count() / 50)
+
+
 def test_moments_are_dealt_out_before_they_are_grouped(spark, sf_small, monkeypatch):
     seen = []
     monkeypatch.setattr(visits, "sum_before", lambda rows, *rest: seen.append(plan_of(rows)) or rows.withColumn("before", F.lit(0)))

@@ -186,7 +186,9 @@ def merge_rollup_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Add the latest upload to the stored table and merge its rollup into the stored one by key."""
     store = _with_rollup(spark, folder)
     new = latest_upload_rows(lines_in(spark, folder), uploads_in(spark, folder))
-    store.append(new, rollup=U.merge_rollups(store.read_rollup(), U.materialize_rollup(new)))
+    with temporary_tables():
+        minutes = stage(U.materialize_rollup(new), "new_minutes")
+        store.append(new, rollup=U.merge_rollups(store.read_rollup(), minutes))
     return store.read_rollup()
 
 

@@ -45,6 +45,12 @@ def _read_part(spark: SparkSession, part: dict) -> DataFrame:
     return spark.read.schema(ROLLUP_SCHEMA).parquet(part["path"])
 
 
+def _write_part(minutes: DataFrame, root: str, batches: int) -> dict:
+    path = f"{root}/parts/{uuid.uuid4().hex}"
+    minutes.write.parquet(path)
+    return {"path": path, "batches": batches}
+
+
 def add_batch(rows: DataFrame, root: str, batch_id: int) -> None:
     """Merge one micro-batch of stored request rows into the rollup, unless that was done before."""
     spark = rows.sparkSession
@@ -54,9 +60,9 @@ def add_batch(rows: DataFrame, root: str, batch_id: int) -> None:
     kept, merged, batches = state["parts"], [], 1
     while [part["batches"] for part in kept[1 - FAN :]] == [batches] * (FAN - 1):
         kept, merged, batches = kept[: 1 - FAN], merged + kept[1 - FAN :], batches * FAN
-    new = materialize_rollup(with_log_time(rows))
-    part = {"path": f"{root}/parts/{uuid.uuid4().hex}", "batches": batches}
-    (merge_rollups(new, *[_read_part(spark, old) for old in merged]) if merged else new).write.parquet(part["path"])
+    part = _write_part(materialize_rollup(with_log_time(rows)), root, 1)
+    if merged:
+        part = _write_part(merge_rollups(*[_read_part(spark, x) for x in [*merged, part]]), root, batches)
     write_new_file(spark, f"{root}/states/{batch_id:012d}.json", json.dumps({"batch_id": batch_id, "parts": [*kept, part]}))
 
 
