@@ -60,6 +60,17 @@ def test_larger_rollups_are_merged_by_more_tasks(spark, sf_small, few_rows_a_tas
     assert most_parts(rollup.merge_rollups(minutes, minutes)) == math.ceil(2 * minutes.count() / 50)
 
 
+@pytest.mark.parametrize("route, answer", [("/search", requests.answer_drilldown_requests)])
+def test_larger_answers_are_grouped_by_more_tasks(spark, sf_small, few_rows_a_task, route, answer):
+    minutes = rollup.materialize_rollup(logs_in(spark, sf_small).limit(600)).localCheckpoint()
+    asked = minutes.select(
+        F.monotonically_increasing_id().alias("req_id"), F.lit(route).alias("route"), F.lit("").alias("search"), "request", "param",
+        F.col("status").cast("string").alias("status"), F.substring("date_hour", 1, 10).alias("date"),
+    )
+    answers = answer(asked, minutes)
+    assert most_parts(answers) > 4 and answers.count() > 0
+
+
 def test_moments_are_dealt_out_before_they_are_grouped(spark, sf_small, monkeypatch):
     seen = []
     monkeypatch.setattr(visits, "sum_before", lambda rows, *rest: seen.append(plan_of(rows)) or rows.withColumn("before", F.lit(0)))

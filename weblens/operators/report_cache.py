@@ -43,7 +43,7 @@ def report_cache(requests: DataFrame, rollup: DataFrame) -> DataFrame:
     endpoint = ["grain", "request", "param", "period"]
     named = asked.where("request != '' AND param != ''")
     wanted = named.where("route IN ('/search', '/chart')").withColumnRenamed("period", "prefix")
-    minutes = stage(requested_minutes(rollup, wanted), "requested_minutes")
+    minutes = requested_minutes(rollup, wanted)
     details = grain_rows(minutes).withColumnsRenamed({"prefix": "period", "mean": "duration"})
     totals = grain_rows(minutes, SUMMARY_FROM_MINUTE).withColumnsRenamed({"prefix": "period", "mean": "duration"})
     searched = named.where("route = '/search'").select(*endpoint).distinct()

@@ -146,11 +146,13 @@ def requested_minutes(rollup: DataFrame, reports: DataFrame) -> DataFrame:
     A row belongs to one month, day and hour; only those that some report
     covers are kept, before anything is grouped. ``reports`` has the columns
     :data:`REPORT` and may repeat. It is stored, so that Spark knows its size
-    and sends it to the rows if it is small.
+    and sends it to the rows if it is small. The result is stored as well, to be
+    counted and grouped without building the rollup again.
     """
     periods = F.array(*[F.struct(F.lit(g).alias("grain"), period_prefix(g).alias("prefix")) for g in GRAINS])
     rows = rollup.select(F.inline(periods), "minute", *KEYS, "hits", "duration_sum", "duration_count")
-    return rows.join(stage(reports.select(*REPORT).distinct(), "reports_asked"), REPORT, "left_semi")
+    found = rows.join(stage(reports.select(*REPORT).distinct(), "reports_asked"), REPORT, "left_semi")
+    return stage(found, "requested_minutes")
 
 
 def grain_rows(minutes: DataFrame, buckets: dict[str, Callable[[Column], Column]] = DETAIL_FROM_MINUTE) -> DataFrame:
