@@ -60,7 +60,9 @@ def test_larger_rollups_are_merged_by_more_tasks(spark, sf_small, few_rows_a_tas
     assert most_parts(rollup.merge_rollups(minutes, minutes)) == math.ceil(2 * minutes.count() / 50)
 
 
-@pytest.mark.parametrize("route, answer", [("/search", requests.answer_drilldown_requests)])
+@pytest.mark.parametrize(
+    "route, answer", [("/search", requests.answer_drilldown_requests), ("/chart", requests.answer_chart_requests)]
+)
 def test_larger_answers_are_grouped_by_more_tasks(spark, sf_small, few_rows_a_task, route, answer):
     minutes = rollup.materialize_rollup(logs_in(spark, sf_small).limit(600)).localCheckpoint()
     asked = minutes.select(
