@@ -73,6 +73,34 @@ def test_larger_answers_are_grouped_by_more_tasks(spark, sf_small, few_rows_a_ta
     assert most_parts(answers) > 4 and answers.count() > 0
 
 
+@pytest.mark.parametrize("most_sent", [0, requests.ROWS_SENT])
+def test_rows_pass_by_the_requests_unsorted(spark, sf_small, monkeypatch, most_sent):
+    monkeypatch.setattr(requests, "ROWS_SENT", most_sent)
+    plans = []
+    monkeypatch.setattr(requests, "stage", lambda rows, job: plans.append(plan_of(rows)) or rows.localCheckpoint())
+    asked, logs = requests_in(spark, sf_small), logs_in(spark, sf_small)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        minutes = rollup.materialize_rollup(requests.requested_endpoint_rows(asked, logs))
+        plans += [plan_of(requests.answer_chart_requests(asked, minutes)), plan_of(requests.answer_drilldown_requests(asked, minutes))]
+    assert sum("HashJoin" in plan for plan in plans) >= 4 and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_a_chart_is_packed_once_for_all_its_requests(spark, monkeypatch):
+    minutes = spark.createDataFrame(
+        [("2024-01-02 03", f"2024-01-02 03:0{m}", "GET", "/a", "-", 80, status, 2, 30.0, 2) for m in (5, 4) for status in (200, 404)],
+        "date_hour string, minute string, method string, request string, param string, port int, status int, "
+        "hits long, duration_sum double, duration_count long",
+    )
+    asked = spark.range(50).selectExpr(
+        "id AS req_id", "'/chart' AS route", "'' AS search", "'/a' AS request", "'-' AS param", "'200' AS status", "'2024-01-02 03' AS date"
+    )
+    packed, pack = [], requests.series_arrays
+    monkeypatch.setattr(requests, "series_arrays", lambda rows, *a, **k: packed.append(pack(rows, *a, **k)) or packed[-1])
+    answers = requests.answer_chart_requests(asked, minutes)
+    assert packed[0].count() == 1 and answers.count() == 50
+    assert [tuple(row) for row in answers.drop("req_id").distinct().collect()] == [("hour", ["03:04", "03:05"], [2, 2], [15, 15])]
+
+
 def test_moments_are_dealt_out_before_they_are_grouped(spark, sf_small, monkeypatch):
     seen = []
     monkeypatch.setattr(visits, "sum_before", lambda rows, *rest: seen.append(plan_of(rows)) or rows.withColumn("before", F.lit(0)))

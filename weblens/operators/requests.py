@@ -26,6 +26,18 @@ from weblens.staging import stage
 # The requests for one report are dealt out over this many copies of it, so that a popular one is not joined in one task.
 REPORT_COPIES = 128
 REPORT = ["grain", "request", "param", "prefix"]
+CHART = [*REPORT, "status"]
+
+# A table of up to so many requests is sent to every task; it takes some 200 bytes a row there.
+ROWS_SENT = 200_000
+
+
+def held(asked: DataFrame) -> DataFrame:
+    """``asked`` marked for a join in which tasks hold its rows, whole or in part, and let those of the other table pass by.
+
+    The other table is then never sorted, so its size and its popular keys take no memory.
+    """
+    return asked.hint("broadcast" if asked.count() <= ROWS_SENT else "shuffle_hash")
 
 
 def request_periods(requests: DataFrame) -> DataFrame:
@@ -140,18 +152,17 @@ def answer_overview_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def requested_minutes(rollup: DataFrame, reports: DataFrame) -> DataFrame:
+def requested_minutes(rollup: DataFrame, reports: DataFrame, by: list[str] = REPORT) -> DataFrame:
     """Rollup rows under every period (``grain, prefix``) for which ``reports`` asks of their endpoint.
 
     A row belongs to one month, day and hour; only those that some report
     covers are kept, before anything is grouped. ``reports`` has the columns
-    :data:`REPORT` and may repeat. It is stored, so that Spark knows its size
-    and sends it to the rows if it is small. The result is stored as well, to be
-    counted and grouped without building the rollup again.
+    ``by`` (:data:`REPORT`, for charts :data:`CHART`) and may repeat. The result
+    is stored, to be counted and grouped without building the rollup again.
     """
     periods = F.array(*[F.struct(F.lit(g).alias("grain"), period_prefix(g).alias("prefix")) for g in GRAINS])
     rows = rollup.select(F.inline(periods), "minute", *KEYS, "hits", "duration_sum", "duration_count")
-    found = rows.join(stage(reports.select(*REPORT).distinct(), "reports_asked"), REPORT, "left_semi")
+    found = rows.join(held(stage(reports.select(*by).distinct(), "reports_asked")), by, "left_semi")
     return stage(found, "requested_minutes")
 
 
@@ -177,7 +188,7 @@ def requested_endpoint_rows(requests: DataFrame, logs: DataFrame) -> DataFrame:
     wanted = v.where(
         F.col("route").isin("/search", "/chart") & F.col("valid") & (F.col("request") != "") & (F.col("param") != "")
     ).select("request", "param").distinct()
-    return logs.join(stage(wanted, "endpoints_asked"), ["request", "param"], "left_semi")
+    return logs.join(held(stage(wanted, "endpoints_asked")), ["request", "param"], "left_semi")
 
 
 def _valid(requests: DataFrame, route: str) -> DataFrame:
@@ -185,39 +196,42 @@ def _valid(requests: DataFrame, route: str) -> DataFrame:
     return v.where((F.col("route") == route) & F.col("valid") & (F.col("request") != "") & (F.col("param") != ""))
 
 
-def answer_drilldown_requests(requests: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Every valid logged drill-down request with its report rows."""
-    return _drilldown_rows(requests, rollup).select("req_id", "datetime", *KEYS, "duration", "number")
-
-
-def _drilldown_rows(requests: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Report rows of every drill-down request, numbered once per report and not per request."""
+def _drilldowns(requests: DataFrame, rollup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every drill-down request, and the rows of each distinct report they ask for."""
     asked = _valid(requests, "/search").select("req_id", "grain", "request", "param", F.col("period").alias("prefix"))
-    rows = grain_rows(requested_minutes(rollup, asked))
-    rows = rows.withColumn("row_no", F.row_number().over(Window.partitionBy(*REPORT).orderBy(*newest_first())))
-    return asked.join(rows, REPORT).select(
-        "req_id", "grain", "row_no", "datetime", *KEYS, F.col("mean").alias("duration"), "number"
-    )
+    return asked, grain_rows(requested_minutes(rollup, asked)).withColumnRenamed("mean", "duration")
 
 
-def _chart_rows(requests: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Report rows of every chart request, numbered once per report and not per request."""
+def _charts(requests: DataFrame, rollup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every chart request, and the rows of each distinct chart they ask for."""
     asked = _valid(requests, "/chart").select(
-        "req_id", "grain", "request", "param", F.col("status").try_cast("long").alias("status_no"),
-        F.col("period").alias("prefix"),
-    )
-    report = [*REPORT, "status_no"]
-    rows = grain_rows(requested_minutes(rollup, asked)).withColumn("status_no", F.col("status").cast("long"))
-    rows = rows.withColumn("row_no", F.row_number().over(Window.partitionBy(*report).orderBy(*chronological())))
-    return asked.join(rows, report).select(
-        "req_id", "grain", "row_no", "datetime", *KEYS, "number", F.col("mean").alias("average")
+        "req_id", "grain", "request", "param", F.col("status").try_cast("int").alias("status"), F.col("period").alias("prefix")
     )
+    return asked, grain_rows(requested_minutes(rollup, asked, CHART)).withColumnRenamed("mean", "average")
+
+
+def _by_report(rows: DataFrame, report: list[str]) -> DataFrame:
+    """Report rows, each report in one place, in parts of bounded size."""
+    return dealt_out(stage(rows, "report_rows"), *report)
+
+
+def answer_drilldown_requests(requests: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Every valid logged drill-down request with its report rows."""
+    asked, rows = _drilldowns(requests, rollup)
+    return held(asked).join(rows, REPORT).select("req_id", "datetime", *KEYS, "duration", "number")
 
 
 def answer_chart_requests(requests: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Every valid logged chart request with its label, hit and mean arrays."""
-    series = _chart_rows(requests, rollup)
-    return series_arrays(series, F.col("grain"), group_by=("req_id", "grain"))
+    """Every valid logged chart request with its label, hit and mean arrays, packed once per chart and not per request."""
+    asked, rows = _charts(requests, rollup)
+    charts = series_arrays(_by_report(rows, CHART), F.col("grain"), group_by=tuple(CHART))
+    return held(asked).join(charts, CHART).select("req_id", "grain", "labels", "hits", "mean_ms")
+
+
+def _numbered(asked: DataFrame, rows: DataFrame, report: list[str], order: list[Column]) -> DataFrame:
+    """Every request with its report rows, numbered once per report and not per request."""
+    number = F.row_number().over(Window.partitionBy(*report).orderBy(*order))
+    return held(asked).join(_by_report(rows, report).withColumn("row_no", number), report)
 
 
 def answer_report_requests(requests: DataFrame, logs: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -232,10 +246,10 @@ def answer_report_requests(requests: DataFrame, logs: DataFrame, rollup: DataFra
         "req_id", F.lit("/").alias("route"), F.lit("month").alias("grain"), F.col("rank").alias("row_no"),
         "datetime", *KEYS, "duration", "number",
     )
-    drill = _drilldown_rows(requests, rollup).select(
+    drill = _numbered(*_drilldowns(requests, rollup), REPORT, newest_first()).select(
         "req_id", F.lit("/search").alias("route"), "grain", "row_no", "datetime", *KEYS, "duration", "number",
     )
-    chart = _chart_rows(requests, rollup).select(
+    chart = _numbered(*_charts(requests, rollup), CHART, chronological()).select(
         "req_id", F.lit("/chart").alias("route"), "grain", "row_no",
         "datetime", *KEYS, F.col("average").alias("duration"), "number",
     )
